@@ -118,3 +118,36 @@ def visible_rows(profiles: DataFrame, products: DataFrame, payment_methods: Data
     visible = (F.when(table.isin("products", "payment_methods") | adm, F.col("_rows"))
                .when(table == "profiles", F.lit(1)).otherwise(F.lit(0)))
     return joined.select("caller_id", "table_name", visible.cast("long").alias("visible_count"))
+
+
+# Reference SQL (DuckDB) of the reports above.
+
+ADMIN_FLAGS_SQL = """
+WITH a AS (SELECT actor_id FROM order_commands UNION SELECT actor_id FROM account_changes
+           UNION SELECT actor_id FROM product_changes)
+SELECT a.actor_id AS caller_id, p.id IS NOT NULL AS has_profile, coalesce(p.is_admin, false) AS is_admin
+FROM a LEFT JOIN profiles p ON p.id = a.actor_id WHERE a.actor_id IS NOT NULL
+"""
+
+AUTHORIZE_COMMANDS_SQL = """
+WITH r AS (
+  SELECT DISTINCT 'order_commands' AS feed, seq, actor_id, false AS self FROM order_commands
+  UNION ALL SELECT DISTINCT 'account_changes', seq, actor_id, kind = 'signup' FROM account_changes
+  UNION ALL SELECT DISTINCT 'product_changes', seq, actor_id, false FROM product_changes),
+f AS (SELECT r.*, r.self OR coalesce(p.is_admin, false) AS allowed
+      FROM r LEFT JOIN profiles p ON p.id = r.actor_id)
+SELECT feed, seq, actor_id, allowed, CASE WHEN NOT allowed THEN 'forbidden' END AS reason FROM f
+"""
+
+VISIBLE_ROWS_SQL = """
+WITH n AS (
+  SELECT 'products' AS t, count(*) AS c FROM products
+  UNION ALL SELECT 'payment_methods', count(*) FROM payment_methods
+  UNION ALL SELECT 'profiles', count(*) FROM profiles
+  UNION ALL SELECT 'order_status_log', count(*) FROM order_status_log
+  UNION ALL SELECT 'ledger', count(*) FROM ledger)
+SELECT p.id AS caller_id, n.t AS table_name,
+       (CASE WHEN n.t IN ('products', 'payment_methods') OR p.is_admin THEN n.c
+             WHEN n.t = 'profiles' THEN 1 ELSE 0 END)::BIGINT AS visible_count
+FROM profiles p CROSS JOIN n
+"""

@@ -99,3 +99,55 @@ def product_sales_ranking(order_items: DataFrame, orders: DataFrame) -> DataFram
 
     return (number_rows(per_product, order, "rank", base=1)
             .select("product_id", "units", "revenue", "order_count", F.col("rank").cast("int")))
+
+
+# Reference SQL (DuckDB) of the reports above with default parameters.
+
+SEARCH_PRODUCTS_SQL = """
+SELECT id, name, price, category, featured, created_at AT TIME ZONE 'UTC' AS created_at,
+       (row_number() OVER (ORDER BY created_at DESC, id) - 1)::BIGINT AS position
+FROM products
+"""
+
+LOOKUP_PRODUCTS_SQL = """
+WITH r AS (SELECT DISTINCT product_id FROM product_changes WHERE product_id IS NOT NULL)
+SELECT r.product_id, p.id IS NOT NULL AS found, p.name, p.price, p.category, p.stock
+FROM r LEFT JOIN products p ON p.id = r.product_id
+"""
+
+CATALOG_LISTING_SQL = """
+SELECT id,
+       coalesce(images[1], '') AS thumbnail,
+       coalesce(len(images), 0)::INT AS image_count,
+       '$' || CAST(price AS VARCHAR) AS price_label,
+       CASE WHEN stock <= 0 THEN 'Out of stock' ELSE CAST(stock AS VARCHAR) || ' in stock' END AS stock_label,
+       CASE WHEN featured THEN 'Best seller' END AS badge,
+       CASE WHEN description IS NULL OR description = '' THEN 'No description yet.' ELSE description END
+         AS description_text
+FROM products
+"""
+
+PRODUCT_CATEGORIES_SQL = """
+SELECT DISTINCT category FROM products WHERE category <> '' ORDER BY category
+"""
+
+FEATURED_PRODUCTS_SQL = """
+WITH f AS (
+  SELECT id, name, price, coalesce(images[1], '') AS thumbnail,
+         row_number() OVER (ORDER BY created_at DESC, id) AS r
+  FROM products WHERE featured)
+SELECT r::INT AS rank, r = 1 AS hero, id, name, price, thumbnail FROM f WHERE r <= 8 ORDER BY r
+"""
+
+PRODUCT_SALES_RANKING_SQL = """
+WITH i AS (
+  SELECT i.* FROM order_items i JOIN shop_orders o ON o.id = i.order_id
+  WHERE o.status <> 'cancelled' AND i.product_id IS NOT NULL),
+g AS (
+  SELECT product_id, sum(quantity)::BIGINT AS units, sum(quantity * price)::DECIMAL(38,2) AS revenue,
+         count(DISTINCT order_id) AS order_count
+  FROM i GROUP BY product_id)
+SELECT product_id, units, revenue, order_count,
+       (row_number() OVER (ORDER BY units DESC, revenue DESC, product_id))::INT AS rank
+FROM g
+"""

@@ -190,3 +190,75 @@ def status_notifications(validated: DataFrame, shop_name: str = "Shop") -> DataF
 
 def _fmt_escape(text: str) -> str:
     return text.replace("%", "%%")
+
+
+# Reference SQL (DuckDB) of the replay outputs.
+
+_ACCEPTED = """
+WITH c AS (SELECT DISTINCT * FROM order_commands),
+v AS (
+  SELECT c.*, o.status AS stored_status, o.total AS order_total, o.payment_method AS order_method,
+         o.email AS order_email, o.customer_name AS order_customer,
+         CASE WHEN c.actor_id IS NULL OR NOT coalesce(p.is_admin, false) THEN 'forbidden'
+              WHEN c.kind = 'status' AND (c.status IS NULL OR c.status NOT IN
+                   ('pending', 'processing', 'shipped', 'delivered', 'cancelled', 'refunded'))
+                THEN 'invalid status'
+              WHEN o.id IS NULL THEN 'order not found'
+              WHEN c.kind IN ('refund', 'payout') AND (c.amount IS NULL OR c.amount < 0)
+                THEN 'invalid amount' END AS reason
+  FROM c LEFT JOIN profiles p ON p.id = c.actor_id LEFT JOIN shop_orders o ON o.id = c.order_id),
+a AS (SELECT * FROM v WHERE reason IS NULL)
+"""
+
+APPLY_STATUS_CHANGES_SQL = _ACCEPTED + """
+SELECT order_id AS id, any_value(stored_status) AS previous_status, arg_max(status, seq) AS status,
+       count(*) AS change_count, arg_max(ts, seq) AT TIME ZONE 'UTC' AS updated_at
+FROM a WHERE kind = 'status' GROUP BY order_id
+"""
+
+APPEND_STATUS_LOG_SQL = _ACCEPTED + """
+SELECT seq, order_id, status, actor_id AS changed_by, ts AT TIME ZONE 'UTC' AS created_at
+FROM a WHERE kind = 'status'
+"""
+
+AUTO_PAYMENTS_SQL = _ACCEPTED + """
+SELECT order_id, min(seq) AS seq, any_value(order_total) AS amount, any_value(order_method) AS method,
+       'Auto-paid on delivery' AS note, arg_min(ts, seq) AT TIME ZONE 'UTC' AS created_at
+FROM a WHERE kind = 'status' AND status = 'delivered'
+  AND order_id NOT IN (SELECT order_id FROM ledger WHERE type = 'payment')
+GROUP BY order_id
+"""
+
+RECORD_REFUNDS_SQL = _ACCEPTED + """
+SELECT seq, order_id, amount, 'Refund' AS method, note, ts AT TIME ZONE 'UTC' AS created_at
+FROM a WHERE kind = 'refund'
+"""
+
+RECORD_PAYOUTS_SQL = _ACCEPTED + """
+SELECT seq, order_id, amount, 'Cash deposit' AS method, note, ts AT TIME ZONE 'UTC' AS created_at
+FROM a WHERE kind = 'payout'
+"""
+
+STATUS_NOTIFICATIONS_SQL = _ACCEPTED + """
+SELECT seq, order_email AS recipient,
+       'Your Shop order #' || substr(order_id, 1, 8) || ' is now ' || status AS subject,
+       'Hi ' || order_customer || E',\n\nYour order #' || substr(order_id, 1, 8) || ' is now: '
+         || status || E'.\n\nTotal: $'
+         || regexp_replace(regexp_replace(CAST(order_total AS VARCHAR), '(\\.[0-9]*?)0+$', '\\1'),
+                           '\\.$', '')
+         || E'\nPayment: ' || order_method || E'\n\nThank you,\nShop' AS body
+FROM a WHERE kind = 'status'
+"""
+
+REPLAY_ORDER_COMMANDS_SQL = _ACCEPTED + """,
+e AS (
+  SELECT order_id,
+         arg_max(status, seq) FILTER (WHERE kind = 'status') AS st,
+         arg_max(CASE WHEN kind = 'refund' THEN 'refunded' ELSE 'paid' END, seq)
+           FILTER (WHERE kind = 'refund' OR (kind = 'status' AND status = 'delivered')) AS ps,
+         arg_max(ts, seq) FILTER (WHERE kind IN ('status', 'refund')) AS ut
+  FROM a GROUP BY order_id)
+SELECT o.id, coalesce(e.st, o.status) AS status, coalesce(e.ps, o.payment_status) AS payment_status,
+       coalesce(e.ut, o.updated_at) AT TIME ZONE 'UTC' AS updated_at
+FROM shop_orders o LEFT JOIN e ON e.order_id = o.id
+"""

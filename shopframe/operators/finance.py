@@ -178,8 +178,8 @@ def revenue_share_of_peak(orders: DataFrame, period: str = "day", from_date=None
     (its size follows the date span, not the number of orders).
     """
     series = revenue_by_period(orders, period, from_date, to_date, tz)
-    peak = F.max("total").over(Window.partitionBy())
-    share = F.coalesce(F.try_divide(F.col("total") * F.lit(100), peak).cast("double"), F.lit(0.0))
+    peak = F.max("total").over(Window.partitionBy()).cast("double")
+    share = F.when(peak == 0, F.lit(0.0)).otherwise(F.col("total").cast("double") * 100.0 / peak)
     return series.select("key", "total", share.alias("share")).orderBy("key")
 
 
@@ -253,3 +253,118 @@ def order_balance_audit(orders: DataFrame, ledger: DataFrame) -> DataFrame:
         zero("deposited", "decimal(38,2)"), zero("payment_count", "bigint"),
         zero("refund_count", "bigint"), zero("payout_count", "bigint"),
         (F.coalesce(F.col("refunded"), F.lit(0)) > F.col("total")).alias("over_refunded"))
+
+
+# Reference SQL (DuckDB) of the reports above over the whole tables, UTC.
+
+_MISMATCH_CASE = """CASE
+  WHEN status = 'delivered' AND payment_status IS DISTINCT FROM 'paid' THEN 'Delivered but payment not paid'
+  WHEN status = 'cancelled' AND payment_status = 'paid' THEN 'Cancelled but payment paid (needs refund)'
+  WHEN status = 'refunded' AND payment_status IS DISTINCT FROM 'refunded' THEN 'Refunded but payment not marked refunded'
+END"""
+
+PENDING_PAYOUTS_SQL = """
+SELECT o.id, o.customer_name, o.status, o.total, o.created_at AT TIME ZONE 'UTC' AS created_at
+FROM shop_orders o
+WHERE o.payment_method = 'Cash on delivery' AND o.status IN ('shipped', 'delivered')
+  AND NOT EXISTS (SELECT 1 FROM ledger l WHERE l.type = 'payout' AND l.order_id = o.id)
+"""
+
+FINANCE_SUMMARY_SQL = f"""
+WITH o AS (
+  SELECT count(*) AS order_count,
+         coalesce(sum(total) FILTER (WHERE status <> 'cancelled'), 0) AS gross,
+         count(*) FILTER (WHERE ({_MISMATCH_CASE}) IS NOT NULL) AS mismatch_count
+  FROM shop_orders),
+l AS (
+  SELECT count(*) AS transaction_count,
+         coalesce(sum(amount) FILTER (WHERE type = 'refund'), 0) AS refunds
+  FROM ledger),
+p AS (SELECT count(*) AS pending_count, coalesce(sum(total), 0) AS pending_total
+      FROM ({PENDING_PAYOUTS_SQL}) x)
+SELECT order_count, transaction_count, gross::DECIMAL(38,2) AS gross,
+       refunds::DECIMAL(38,2) AS refunds, (gross - refunds)::DECIMAL(38,2) AS net,
+       pending_count, pending_total::DECIMAL(38,2) AS pending_total, mismatch_count
+FROM o, l, p
+"""
+
+GROSS_REVENUE_SQL = """
+SELECT coalesce(sum(total) FILTER (WHERE status <> 'cancelled'), 0)::DECIMAL(38,2) AS gross
+FROM shop_orders
+"""
+
+REFUNDS_TOTAL_SQL = """
+SELECT coalesce(sum(amount) FILTER (WHERE type = 'refund'), 0)::DECIMAL(38,2) AS refunds FROM ledger
+"""
+
+NET_REVENUE_SQL = f"""
+SELECT g.gross, r.refunds, (g.gross - r.refunds)::DECIMAL(38,2) AS net
+FROM ({GROSS_REVENUE_SQL}) g, ({REFUNDS_TOTAL_SQL}) r
+"""
+
+PENDING_PAYOUT_TOTALS_SQL = f"""
+SELECT count(*) AS pending_count, coalesce(sum(total), 0)::DECIMAL(38,2) AS pending_total
+FROM ({PENDING_PAYOUTS_SQL}) x
+"""
+
+PAYMENT_MISMATCHES_SQL = f"""
+SELECT id, status, payment_status, total, {_MISMATCH_CASE} AS reason
+FROM shop_orders WHERE ({_MISMATCH_CASE}) IS NOT NULL
+"""
+
+_PERIOD_KEYS = {
+    "day": "strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d')",
+    "week": "strftime(date_trunc('week', created_at AT TIME ZONE 'UTC'), '%Y-%m-%d')",
+    "month": "strftime(created_at AT TIME ZONE 'UTC', '%Y-%m')",
+}
+
+
+def _revenue_sql(period: str) -> str:
+    return f"""
+SELECT {_PERIOD_KEYS[period]} AS key, sum(total)::DECIMAL(38,2) AS total
+FROM shop_orders WHERE status <> 'cancelled' GROUP BY 1 ORDER BY 1
+"""
+
+
+REVENUE_BY_DAY_SQL = _revenue_sql("day")
+REVENUE_BY_WEEK_SQL = _revenue_sql("week")
+REVENUE_BY_MONTH_SQL = _revenue_sql("month")
+
+REVENUE_SHARE_OF_PEAK_SQL = f"""
+SELECT key, total,
+       CASE WHEN max(total) OVER () = 0 THEN 0.0
+            ELSE total::DOUBLE * 100.0 / (max(total) OVER ())::DOUBLE END AS share
+FROM ({REVENUE_BY_DAY_SQL}) s ORDER BY key
+"""
+
+SEARCH_TRANSACTIONS_SQL = """
+SELECT id, order_id, type, amount, method, note, created_at AT TIME ZONE 'UTC' AS created_at
+FROM ledger ORDER BY created_at DESC, id
+"""
+
+TRANSACTION_LEDGER_SQL = """
+SELECT l.id, l.order_id, l.type, l.amount, l.method, l.note,
+       l.created_at AT TIME ZONE 'UTC' AS created_at, o.customer_name
+FROM ledger l LEFT JOIN shop_orders o ON o.id = l.order_id
+"""
+
+ORDER_BALANCE_AUDIT_SQL = """
+WITH m AS (
+  SELECT order_id,
+         sum(amount) FILTER (WHERE type = 'payment') AS paid,
+         sum(amount) FILTER (WHERE type = 'refund') AS refunded,
+         sum(amount) FILTER (WHERE type = 'payout') AS deposited,
+         count(*) FILTER (WHERE type = 'payment') AS payment_count,
+         count(*) FILTER (WHERE type = 'refund') AS refund_count,
+         count(*) FILTER (WHERE type = 'payout') AS payout_count
+  FROM ledger GROUP BY order_id)
+SELECT o.id, o.status, o.payment_status, o.payment_method, o.total,
+       coalesce(m.paid, 0)::DECIMAL(38,2) AS paid,
+       coalesce(m.refunded, 0)::DECIMAL(38,2) AS refunded,
+       coalesce(m.deposited, 0)::DECIMAL(38,2) AS deposited,
+       coalesce(m.payment_count, 0)::BIGINT AS payment_count,
+       coalesce(m.refund_count, 0)::BIGINT AS refund_count,
+       coalesce(m.payout_count, 0)::BIGINT AS payout_count,
+       coalesce(m.refunded, 0) > o.total AS over_refunded
+FROM shop_orders o LEFT JOIN m ON m.order_id = o.id
+"""

@@ -245,3 +245,72 @@ def account_orders(profiles: DataFrame, orders: DataFrame) -> DataFrame:
     out_cols = ["profile_id", F.col("id").alias("order_id"), "status", "total", "created_at",
                 F.col("rank").cast("long").alias("rank")]
     return owned.select(*out_cols).unionByName(everything.select(*out_cols))
+
+
+# Reference SQL (DuckDB) of the reads above with default parameters.
+
+_ITEMS_LIST = """coalesce((SELECT list(struct_pack(id := i.id, product_id := i.product_id, name := i.name,
+                                   price := i.price, quantity := i.quantity) ORDER BY i.id)
+          FROM order_items i WHERE i.order_id = o.id), [])"""
+
+ORDERS_WITH_ITEMS_SQL = f"""
+SELECT o.id, o.customer_name, o.email, o.status, o.payment_status, o.payment_method, o.total,
+       o.created_at AT TIME ZONE 'UTC' AS created_at, {_ITEMS_LIST} AS items
+FROM shop_orders o
+"""
+
+SEARCH_ORDERS_SQL = f"""
+SELECT o.id, o.email, o.status, o.total, o.created_at AT TIME ZONE 'UTC' AS created_at,
+       (row_number() OVER (ORDER BY o.created_at DESC, o.id) - 1)::BIGINT AS position,
+       {_ITEMS_LIST} AS items
+FROM shop_orders o
+"""
+
+PAGINATE_SQL = """
+WITH n AS (SELECT id, created_at AT TIME ZONE 'UTC' AS created_at, total,
+                  (row_number() OVER (ORDER BY created_at DESC, id) - 1)::BIGINT AS position
+           FROM shop_orders)
+SELECT * FROM n WHERE position BETWEEN 0 AND 9
+"""
+
+ORDER_SUBTOTALS_SQL = """
+WITH s AS (SELECT order_id, count(*) AS n, sum(quantity) AS u, sum(quantity * price) AS st
+           FROM order_items GROUP BY order_id)
+SELECT o.id, o.total, coalesce(s.n, 0)::BIGINT AS item_count, coalesce(s.u, 0)::BIGINT AS units,
+       coalesce(s.st, 0)::DECIMAL(38,2) AS subtotal, coalesce(s.st, 0) = o.total AS matches
+FROM shop_orders o LEFT JOIN s ON s.order_id = o.id
+"""
+
+STATUS_TIMELINE_SQL = """
+SELECT l.order_id, l.id, l.status, l.created_at AT TIME ZONE 'UTC' AS created_at,
+       coalesce(p.email, 'admin') AS actor,
+       (row_number() OVER (PARTITION BY l.order_id ORDER BY l.created_at DESC, l.id))::INT AS position
+FROM order_status_log l LEFT JOIN profiles p ON p.id = l.changed_by
+WHERE l.order_id IN (SELECT id FROM shop_orders)
+"""
+
+ORDER_TRANSACTIONS_SQL = """
+SELECT order_id, id, type, amount, method, note, created_at AT TIME ZONE 'UTC' AS created_at,
+       (row_number() OVER (PARTITION BY order_id ORDER BY created_at DESC, id))::INT AS position
+FROM ledger WHERE order_id IN (SELECT id FROM shop_orders)
+"""
+
+ACCOUNT_ORDERS_SQL = """
+SELECT p.id AS profile_id, o.id AS order_id, o.status, o.total,
+       o.created_at AT TIME ZONE 'UTC' AS created_at,
+       (row_number() OVER (PARTITION BY p.id ORDER BY o.created_at DESC, o.id))::BIGINT AS rank
+FROM profiles p JOIN shop_orders o ON p.is_admin OR (p.email IS NOT NULL AND p.email = o.email)
+"""
+
+RECENT_ORDERS_PER_USER_SQL = """
+WITH r AS (
+  SELECT p.id AS profile_id, o.*,
+         row_number() OVER (PARTITION BY p.id ORDER BY o.created_at DESC, o.id) AS rk
+  FROM profiles p JOIN shop_orders o ON p.email IS NOT NULL AND p.email = o.email)
+SELECT r.profile_id, r.id AS order_id, r.rk::INT AS rank, r.total, r.status, r.payment_status,
+       r.payment_method, r.created_at AT TIME ZONE 'UTC' AS created_at,
+       coalesce((SELECT list(struct_pack(name := i.name, price := i.price, quantity := i.quantity)
+                             ORDER BY i.id)
+                 FROM order_items i WHERE i.order_id = r.id), []) AS items
+FROM r WHERE r.rk <= 20
+"""
