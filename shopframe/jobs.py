@@ -234,3 +234,113 @@ def status_notifications(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def load_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return table_profile(spark, store_dir)
+
+
+# Accounts --------------------------------------------------------------------
+
+def search_users(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    return accounts.search_users(_store(spark, store_dir).profiles)
+
+
+def user_directory(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    return accounts.user_directory(_store(spark, store_dir).profiles)
+
+
+def provision_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    s = _store(spark, store_dir)
+    return accounts.provision_profiles(s.account_changes, s.profiles)
+
+
+def apply_account_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    s = _store(spark, store_dir)
+    return accounts.apply_account_changes(s.account_changes, s.profiles, s.order_status_log)
+
+
+def set_admin_roles(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    s = _store(spark, store_dir)
+    return accounts.set_admin_roles(s.account_changes, s.profiles, s.order_status_log)
+
+
+def apply_profile_status(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    s = _store(spark, store_dir)
+    return accounts.apply_profile_status(s.account_changes, s.profiles, s.order_status_log)
+
+
+def update_profile_emails(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    s = _store(spark, store_dir)
+    return accounts.update_profile_emails(s.account_changes, s.profiles, s.order_status_log,
+                                          s.shop_orders)
+
+
+def purge_accounts(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import accounts
+
+    s = _store(spark, store_dir)
+    return accounts.purge_accounts(s.account_changes, s.profiles, s.order_status_log)
+
+
+# Carts and checkout ------------------------------------------------------------
+
+def fold_carts(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import carts
+
+    return carts.cart_lines(_store(spark, store_dir).cart_events)
+
+
+def cart_totals(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import carts
+
+    return carts.cart_totals(_store(spark, store_dir).cart_events)
+
+
+def parse_cart_snapshots(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import checkout
+
+    return checkout.parse_cart_snapshots(_store(spark, store_dir).checkouts)
+
+
+def validate_checkouts(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import checkout
+
+    return checkout.validate_checkouts(_store(spark, store_dir).checkouts)
+
+
+def payment_method_options(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import checkout
+
+    return checkout.payment_method_options(_store(spark, store_dir).payment_methods)
+
+
+def resolve_payment_method(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import checkout
+
+    s = _store(spark, store_dir)
+    return checkout.resolve_payment_method(s.checkouts, s.payment_methods)
+
+
+def place_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import checkout
+
+    s = _store(spark, store_dir)
+    return checkout.place_orders(s.checkouts, s.payment_methods)
+
+
+def combine_order_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import checkout
+
+    s = _store(spark, store_dir)
+    return checkout.combine_order_lines(s.order_items, s.checkouts)
