@@ -344,3 +344,154 @@ def combine_order_lines(spark: SparkSession, store_dir: str) -> DataFrame:
 
     s = _store(spark, store_dir)
     return checkout.combine_order_lines(s.order_items, s.checkouts)
+
+
+# Catalog maintenance -------------------------------------------------------------
+
+def image_manifest(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import products
+
+    return products.image_manifest(_store(spark, store_dir).product_changes)
+
+
+def validate_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import products
+
+    return products.validate_products(_store(spark, store_dir).product_changes)
+
+
+def upsert_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import products
+
+    s = _store(spark, store_dir)
+    return products.upsert_products(products.decide_changes(s.product_changes, s.profiles), s.products)
+
+
+def delete_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import products
+
+    s = _store(spark, store_dir)
+    return products.delete_products(s.product_changes, s.products, s.profiles, s.order_items)
+
+
+def apply_product_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Publish the new catalog and the rejected changes to a new run folder; return the catalog."""
+    from shopframe.plans import store as store_plans
+    from shopframe.plans.publish import published
+    from shopframe.session import new_run_dir
+
+    out = store_plans.apply_product_changes(spark, _store(spark, store_dir),
+                                            new_run_dir(spark, "product-changes"))
+    return published(spark, out, "products").select(
+        "id", "name", "price", "category", "stock", "featured", "images")
+
+
+def apply_account_changes_published(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Publish the new profiles and the rejected changes; return the profiles."""
+    from shopframe.plans import store as store_plans
+    from shopframe.plans.publish import published
+    from shopframe.session import new_run_dir
+
+    out = store_plans.apply_account_changes(spark, _store(spark, store_dir),
+                                            new_run_dir(spark, "account-changes"))
+    return published(spark, out, "profiles")
+
+
+# Feeds and data quality ----------------------------------------------------------
+
+def _change_feeds(s: Store) -> dict[str, DataFrame]:
+    from shopframe.operators.feeds import FEED_NAMES
+
+    return {name: s.table(name) for name in FEED_NAMES}
+
+
+def dedupe_feeds(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import feeds
+
+    return feeds.dedupe_feeds(_change_feeds(_store(spark, store_dir)))
+
+
+def late_event_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import feeds
+
+    return feeds.late_event_report(_change_feeds(_store(spark, store_dir)))
+
+
+def _store_tables(s: Store) -> dict[str, DataFrame]:
+    from shopframe.sources.schemas import STORE_TABLES
+
+    return {name: s.table(name) for name in STORE_TABLES}
+
+
+def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import quality
+
+    return quality.check_constraints(_store_tables(_store(spark, store_dir)))
+
+
+def ingest_store_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.plans import store as store_plans
+    from shopframe.session import new_run_dir
+
+    return store_plans.ingest_store_snapshot(spark, store_dir, new_run_dir(spark, "snapshot"))
+
+
+# Reports -----------------------------------------------------------------------
+
+def export_transactions(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import reports
+
+    s = _store(spark, store_dir)
+    return reports.export_transactions(s.ledger, s.shop_orders)
+
+
+def export_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import reports
+
+    return reports.export_revenue(_store(spark, store_dir).shop_orders, "day")
+
+
+def finance_exports(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.plans import store as store_plans
+    from shopframe.session import new_run_dir
+
+    s = _store(spark, store_dir)
+    return store_plans.finance_exports(spark, s.shop_orders, s.ledger,
+                                       new_run_dir(spark, "finance-exports"))
+
+
+def finance_dashboard(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import reports
+
+    s = _store(spark, store_dir)
+    return reports.finance_dashboard(s.shop_orders, s.ledger).summary
+
+
+def write_csv(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The ledger written as a CSV report and read back."""
+    from shopframe.session import new_run_dir
+    from shopframe.sources.csv_reports import read_csv, write_csv as write_report
+
+    ledger = _store(spark, store_dir).ledger
+    path = write_report(ledger, f"{new_run_dir(spark, 'csv')}/ledger")
+    return read_csv(spark, path, ledger.columns)
+
+
+# Order jobs that publish ------------------------------------------------------------
+
+def replay_order_commands(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.plans import orders as order_plans
+    from shopframe.session import new_run_dir
+
+    out = order_plans.replay_order_commands(spark, _store(spark, store_dir),
+                                            new_run_dir(spark, "order-commands"))
+    return order_plans.replayed_orders(spark, out)
+
+
+def checkout_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.plans import orders as order_plans
+    from shopframe.plans.publish import published
+    from shopframe.session import new_run_dir
+
+    out = order_plans.checkout_orders(spark, _store(spark, store_dir), new_run_dir(spark, "checkout"))
+    return published(spark, out, "receipts")

@@ -41,3 +41,26 @@ def last_value_before(df: DataFrame, keys: Sequence[str], seq: str, value: Colum
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     out = d.join(carried, cond + [F.col("_range") == F.col("_crange")], "left")
     return out.select(*df.columns, F.coalesce(F.col("_in"), F.col("_carry")).alias(name))
+
+
+def max_before(df: DataFrame, keys: Sequence[str], seq: str, value: Column, name: str,
+               span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among earlier rows (smaller seq) with the same keys.
+
+    Same seq-range scheme as ``last_value_before``: a bounded window inside
+    each range, plus the maximum of all earlier ranges of the key.
+    """
+    keys = list(keys)
+    d = df.withColumn("_v", value).withColumn("_range", F.floor(F.col(seq) / F.lit(span)))
+    within = (Window.partitionBy(*keys, "_range").orderBy(seq)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    d = d.withColumn("_in", F.max("_v").over(within))
+    ranges = d.groupBy(*keys, "_range").agg(F.max("_v").alias("_top"))
+    earlier = (Window.partitionBy(*keys).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = ranges.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                            F.col("_range").alias("_crange"),
+                            F.max("_top").over(earlier).alias("_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    out = d.join(carried, cond + [F.col("_range") == F.col("_crange")], "left")
+    return out.select(*df.columns, F.greatest(F.col("_in"), F.col("_carry")).alias(name))
