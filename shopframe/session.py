@@ -78,3 +78,29 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     path = os.path.join(local_root, f"{label}-{uuid.uuid4().hex}")
     os.makedirs(path, exist_ok=False)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python on executors (the per-cart stream state) need the
+    package there; this zips it and adds it like ``--py-files`` would.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="shopframe-pkg-"), "shopframe.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
