@@ -6,7 +6,7 @@ and position); setting a quantity <= 0 or null removes the line, a positive
 one replaces its quantity and does nothing without a line; a clear removes
 every line of the cart.
 
-The fold needs no per-event loop and no window over a cart. With
+The fold needs no per-event loop and no window over a cart's events. With
 ``r`` the last reset of a line (the cart's last clear or the product's last
 non-positive set) and ``s`` the product's last positive set:
 
@@ -17,53 +17,72 @@ non-positive set) and ``s`` the product's last positive set:
 
 ``r`` and ``s`` are per-key maxima, and ``a`` and the add count are per-key
 aggregates of the adds once ``r`` and ``s`` are known: each step is combined
-inside partitions before its shuffle, so a best seller or a busy cart does not
-land in one task.
+inside partitions before its shuffle, so a best seller or a busy cart's events
+do not land in one task. Only per-line rows (one per product in a cart) are
+ever grouped by cart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopframe.operators.paging import number_within
 from shopframe.sources.schemas import SUM_MONEY
 
 LINE_KEY = ["cart_id", "product_id"]
 
 
-def cart_lines(events: DataFrame) -> DataFrame:
-    """Current lines: cart_id, product_id, name, price, image, quantity, position."""
-    ev = events.dropDuplicates(["seq"])
+def line_bounds(events: DataFrame) -> DataFrame:
+    """Per (cart, product) that was ever added: last reset, last positive set and its quantity.
+
+    One aggregation over all events keyed by (cart, product); clears have no
+    product, so their group (cart, null) carries the cart's last clear, which
+    a window over the cart's aggregated keys (one row per product in the cart)
+    hands to every line. Repeated deliveries do not change maxima.
+    """
     kind, seq, qty = F.col("kind"), F.col("seq"), F.col("quantity")
-    clears = ev.where(kind == "clear").groupBy("cart_id").agg(F.max("seq").alias("clear_seq"))
-    lines = ev.where(kind.isin("add", "set_quantity") & F.col("product_id").isNotNull())
     is_set = kind == "set_quantity"
     positive = is_set & F.coalesce(qty > 0, F.lit(False))
-    sets = (lines.where(is_set).groupBy(*LINE_KEY).agg(
-        F.max(F.when(~positive, seq)).alias("reset_seq"),
+    keyed = events.select("cart_id", F.when(kind != "clear", F.col("product_id")).alias("product_id"),
+                          "kind", "seq", "quantity")
+    per_key = keyed.groupBy(*LINE_KEY).agg(
+        F.max(F.when(kind == "clear", seq)).alias("clear_seq"),
+        F.max(F.when(is_set & ~positive, seq)).alias("reset_seq"),
         F.max(F.when(positive, seq)).alias("set_seq"),
-        F.max_by(qty, F.when(positive, seq)).alias("set_qty")))
-    keys = lines.where(kind == "add").select(*LINE_KEY).distinct()
-    bounds = (keys.join(sets, LINE_KEY, "left").join(clears, "cart_id", "left")
-              .withColumn("reset", F.greatest("clear_seq", "reset_seq"))
-              .select(*LINE_KEY, "reset", "set_seq", "set_qty"))
-    adds = lines.where(kind == "add").join(bounds, LINE_KEY)
+        F.max_by(qty, F.when(positive, seq)).alias("set_qty"),
+        F.max((kind == "add").cast("int")).alias("has_add"))
+    cart_clear = F.max("clear_seq").over(Window.partitionBy("cart_id"))
+    return (per_key.withColumn("reset", F.greatest(cart_clear, F.col("reset_seq")))
+            .where(F.col("product_id").isNotNull() & (F.col("has_add") == 1))
+            .select(*LINE_KEY, "reset", "set_seq", "set_qty"))
+
+
+def cart_lines(events: DataFrame) -> DataFrame:
+    """Current lines: cart_id, product_id, name, price, image, quantity, position."""
+    kind, seq = F.col("kind"), F.col("seq")
+    adds = events.where((kind == "add") & F.col("product_id").isNotNull()).select(
+        *LINE_KEY, "seq", "name", "price", "image")
+    joined = adds.join(line_bounds(events), LINE_KEY)
     alive = F.col("reset").isNull() | (seq > F.col("reset"))
     counted = alive & (F.col("set_seq").isNull() | (seq > F.col("set_seq")))
-    folded = adds.groupBy(*LINE_KEY).agg(
+    # One row per (line, seq) first: repeated deliveries of an add count once.
+    once = joined.groupBy(*LINE_KEY, "seq").agg(
+        F.first("name").alias("name"), F.first("price").alias("price"),
+        F.first("image").alias("image"), F.first("reset").alias("reset"),
+        F.first("set_seq").alias("set_seq"), F.first("set_qty").alias("set_qty"))
+    folded = once.groupBy(*LINE_KEY).agg(
         F.min(F.when(alive, seq)).alias("created_seq"),
         F.min_by(F.struct("name", "price", "image"), F.when(alive, seq)).alias("first"),
         F.count_if(counted).alias("later_adds"),
         F.first("set_seq").alias("set_seq"), F.first("set_qty").alias("set_qty"))
     live = folded.where(F.col("created_seq").isNotNull())
     base = F.when(F.col("set_seq") > F.col("created_seq"), F.col("set_qty")).otherwise(F.lit(0))
-    current = live.select(*LINE_KEY, F.col("first.name").alias("name"),
-                          F.col("first.price").alias("price"), F.col("first.image").alias("image"),
-                          (base + F.col("later_adds")).cast("int").alias("quantity"), "created_seq")
-    numbered = number_within(current, ["cart_id"], [F.col("created_seq").asc()], "position")
-    return numbered.select(*LINE_KEY, "name", "price", "image", "quantity",
-                           F.col("position").cast("int").alias("position"))
+    # A cart has at most one line per product, so this window is bounded by the catalog.
+    position = F.row_number().over(Window.partitionBy("cart_id").orderBy("created_seq"))
+    return live.select(*LINE_KEY, F.col("first.name").alias("name"),
+                       F.col("first.price").alias("price"), F.col("first.image").alias("image"),
+                       (base + F.col("later_adds")).cast("int").alias("quantity"),
+                       position.cast("int").alias("position"))
 
 
 def cart_totals(events: DataFrame, lines: DataFrame | None = None) -> DataFrame:
@@ -72,7 +91,7 @@ def cart_totals(events: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     sums = lines.groupBy("cart_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("quantity").alias("units"),
         F.sum(F.col("quantity") * F.col("price")).alias("subtotal"))
-    carts = events.select("cart_id").distinct()
+    carts = events.groupBy("cart_id").agg(F.count(F.lit(1)).alias("_events"))
     return (carts.join(sums, "cart_id", "left")
             .select("cart_id",
                     F.coalesce(F.col("line_count"), F.lit(0)).cast("int").alias("line_count"),
