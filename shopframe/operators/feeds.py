@@ -47,6 +47,9 @@ def late_event_report(feeds: dict[str, DataFrame],
     per_feed = with_prior.groupBy("feed").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(late).alias("late_events"),
-        F.coalesce(F.max(F.when(late, F.floor(lag / F.lit(1_000_000)))), F.lit(0))
-        .cast("long").alias("max_lag_seconds"))
-    return per_feed
+        F.max(F.when(late, F.floor(lag / F.lit(1_000_000)))).alias("max_lag_seconds"))
+    names = events.sparkSession.createDataFrame([(n,) for n in FEED_NAMES], "feed string")
+    # Every feed gets a row, an empty one included.
+    return names.join(per_feed, "feed", "left").select(
+        "feed", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                  for c in ("events", "late_events", "max_lag_seconds")])
