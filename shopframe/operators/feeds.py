@@ -53,3 +53,30 @@ def late_event_report(feeds: dict[str, DataFrame],
     return names.join(per_feed, "feed", "left").select(
         "feed", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                   for c in ("events", "late_events", "max_lag_seconds")])
+
+
+# Reference SQL (DuckDB) of the feed reports.
+
+_FEEDS = """
+WITH f AS (
+  SELECT 'order_commands' AS feed, seq, ts FROM order_commands
+  UNION ALL SELECT 'cart_events', seq, ts FROM cart_events
+  UNION ALL SELECT 'account_changes', seq, ts FROM account_changes
+  UNION ALL SELECT 'product_changes', seq, ts FROM product_changes)
+"""
+
+DEDUPE_FEEDS_SQL = _FEEDS + """
+SELECT feed, seq, count(*) AS deliveries, any_value(ts) AT TIME ZONE 'UTC' AS ts
+FROM f GROUP BY feed, seq
+"""
+
+LATE_EVENT_REPORT_SQL = _FEEDS + """,
+d AS (SELECT DISTINCT feed, seq, ts FROM f),
+p AS (SELECT d.*, max(ts) OVER (PARTITION BY feed ORDER BY seq
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM d),
+l AS (SELECT p.*, prior IS NOT NULL AND prior - ts > INTERVAL 1 HOUR AS late,
+             epoch_us(prior) - epoch_us(ts) AS lag_us FROM p)
+SELECT feed, count(*) AS events, count(*) FILTER (WHERE late) AS late_events,
+       coalesce(max(lag_us // 1000000) FILTER (WHERE late), 0)::BIGINT AS max_lag_seconds
+FROM l GROUP BY feed
+"""

@@ -96,3 +96,17 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     return (keyed.join(starts, list(group))
             .withColumn(name, (F.col("_global") - F.col("_first") + F.lit(base)).cast("long"))
             .drop("_global", "_first"))
+
+
+# Reference SQL (DuckDB) of the listing counts.
+
+MATCH_COUNTS_SQL = """
+WITH n AS (
+  SELECT 'products' AS listing, count(*) AS c, 12 AS size FROM products
+  UNION ALL SELECT 'orders', count(*), 10 FROM shop_orders
+  UNION ALL SELECT 'users', count(*), 10 FROM profiles WHERE deleted_at IS NULL
+  UNION ALL SELECT 'transactions', count(*), 15 FROM ledger)
+SELECT listing, c AS match_count, size::INT AS page_size,
+       greatest(1, ceil(c / size))::BIGINT AS page_count
+FROM n
+"""

@@ -69,3 +69,9 @@ def table_profile(spark: SparkSession, root: str, tables: Sequence[str] | None =
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB) of ``table_profile`` over every table.
+LOAD_STORE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, {len(schema.fields)} AS column_count "
+    f"FROM {name}" for name, schema in ALL_TABLES.items())
