@@ -49,8 +49,16 @@ def row_id(kind: str, seq: Column) -> Column:
     return F.md5(F.concat(F.lit(kind + ":"), seq.cast("string")))
 
 
-def validate_commands(commands: DataFrame, orders: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Distinct commands with the order's fields and a ``reason`` (null when accepted)."""
+def validate_commands(commands: DataFrame, orders: DataFrame, profiles: DataFrame,
+                      strict: bool = False) -> DataFrame:
+    """Distinct commands with the order's fields and a ``reason`` (null when accepted).
+
+    ``strict`` adds the admin screen's own checks on top of the store's: a
+    status change to the order's current status is skipped ('unchanged
+    status'), a refund must be above 0 and at most the order total, and a
+    payout above 0 ('invalid amount'). The current status before a command is
+    the last valid status command before it, else the stored status.
+    """
     cmds = commands.dropDuplicates(["seq"])
     cmds = with_admin_flag(cmds, "actor_id", profiles, ["seq"])
     known = orders.select(F.col("id").alias("_oid"), F.col("status").alias("stored_status"),
@@ -66,7 +74,23 @@ def validate_commands(commands: DataFrame, orders: DataFrame, profiles: DataFram
               .when(F.col("_oid").isNull(), F.lit("order not found"))
               .when(kind.isin("refund", "payout")
                     & (F.col("amount").isNull() | (F.col("amount") < 0)), F.lit("invalid amount")))
-    return cmds.withColumn("reason", reason).drop("_oid", "actor_is_admin")
+    cmds = cmds.withColumn("reason", reason)
+    if strict:
+        cmds = _strict_reasons(cmds)
+    return cmds.drop("_oid", "actor_is_admin")
+
+
+def _strict_reasons(cmds: DataFrame) -> DataFrame:
+    from shopframe.operators.sequences import last_value_before
+
+    kind, amount, total = F.col("kind"), F.col("amount"), F.col("order_total")
+    valid_status = F.when(F.col("reason").isNull() & (kind == "status"), F.col("status"))
+    cmds = last_value_before(cmds, ["order_id"], "seq", valid_status, "_current")
+    current = F.coalesce(F.col("_current"), F.col("stored_status"))
+    extra = (F.when((kind == "status") & (F.col("status") == current), F.lit("unchanged status"))
+             .when((kind == "refund") & ((amount <= 0) | (amount > total)), F.lit("invalid amount"))
+             .when((kind == "payout") & (amount <= 0), F.lit("invalid amount")))
+    return cmds.withColumn("reason", F.coalesce(F.col("reason"), extra)).drop("_current")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

@@ -95,23 +95,26 @@ def net_revenue(orders: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def pending_payouts(orders: DataFrame, ledger: DataFrame, from_date=None, to_date=None,
-                    tz: str = "UTC") -> DataFrame:
+                    tz: str = "UTC", payout_scope: str = "range") -> DataFrame:
     """Shipped or delivered cash-on-delivery orders with no payout row in range.
 
-    An anti join on the order id: payouts grow with orders, so Spark is left to
-    measure the payout side at run time before it decides to broadcast it.
+    With ``payout_scope='all'`` a payout at any time settles the order, not
+    only one inside the range. An anti join on the order id: payouts grow with
+    orders, so Spark is left to measure the payout side at run time before it
+    decides to broadcast it.
     """
     in_orders = filter_range(orders, "created_at", from_date, to_date, tz)
-    payouts = (filter_range(ledger, "created_at", from_date, to_date, tz)
-               .where(F.col("type") == "payout").select("order_id"))
+    scope = ledger if payout_scope == "all" else filter_range(ledger, "created_at", from_date,
+                                                              to_date, tz)
+    payouts = scope.where(F.col("type") == "payout").select("order_id")
     candidates = awaits_deposit(in_orders)
     return (candidates.join(payouts, candidates["id"] == payouts["order_id"], "left_anti")
             .select("id", "customer_name", "status", "total", "created_at"))
 
 
 def pending_payout_totals(orders: DataFrame, ledger: DataFrame, from_date=None, to_date=None,
-                          tz: str = "UTC") -> DataFrame:
-    pending = pending_payouts(orders, ledger, from_date, to_date, tz)
+                          tz: str = "UTC", payout_scope: str = "range") -> DataFrame:
+    pending = pending_payouts(orders, ledger, from_date, to_date, tz, payout_scope)
     return pending.agg(F.count(F.lit(1)).alias("pending_count"),
                        money_sum(F.col("total")).alias("pending_total"))
 
@@ -125,11 +128,11 @@ def payment_mismatches(orders: DataFrame, from_date=None, to_date=None, tz: str
 
 
 def finance_summary(orders: DataFrame, ledger: DataFrame, from_date=None, to_date=None,
-                    tz: str = "UTC") -> DataFrame:
+                    tz: str = "UTC", payout_scope: str = "range") -> DataFrame:
     """The one-row headline figures of the finance dashboard for a report range."""
     in_orders = filter_range(orders, "created_at", from_date, to_date, tz)
     in_ledger = filter_range(ledger, "created_at", from_date, to_date, tz)
-    pending = pending_payouts(orders, ledger, from_date, to_date, tz)
+    pending = pending_payouts(orders, ledger, from_date, to_date, tz, payout_scope)
     facts = _facts(in_orders, in_ledger, pending)
     src, status = F.col("src"), F.col("status")
     summary = facts.agg(

@@ -128,6 +128,7 @@ def test_payout_after_the_range_leaves_order_pending(spark):
     o = o.withColumn("customer_name", F.lit("x"))
     late = ledger(spark, [("a", "payout", 100)])  # dated 2026-08-10
     assert finance.pending_payouts(o, late, "2026-08-01", "2026-08-05").count() == 1
+    assert finance.pending_payouts(o, late, "2026-08-01", "2026-08-05", payout_scope="all").count() == 0
     assert finance.pending_payouts(o, late).count() == 0
 
 
@@ -208,3 +209,20 @@ def test_plain_numbers_and_labels(spark):
     row = df.select(plain_number(F.col("a")), plain_number(F.col("b")), price_label(F.col("b")),
                     short_id(F.col("id")), plain_number(F.lit(Decimal("0.00")))).first()
     assert tuple(row) == ("150", "1234.5", "$1234.50", "ABCDEF12", "0")
+
+
+def test_strict_mode_adds_the_screen_checks(spark):
+    o = _store_orders(spark, [("o1", "pending", "100.00", "unpaid")])
+    cmds = _commands(spark, [(1, "admin", "o1", "status", "pending", None),
+                             (2, "admin", "o1", "status", "shipped", None),
+                             (3, "admin", "o1", "status", "shipped", None),
+                             (4, "admin", "o1", "refund", None, 0),
+                             (5, "admin", "o1", "refund", None, 101),
+                             (6, "admin", "o1", "refund", None, 100),
+                             (7, "admin", "o1", "payout", None, 0)])
+    v = commands.validate_commands(cmds, o, _profiles(spark), strict=True)
+    got = {r.seq: r.reason for r in v.select("seq", "reason").collect()}
+    assert got == {1: "unchanged status", 2: None, 3: "unchanged status", 4: "invalid amount",
+                   5: "invalid amount", 6: None, 7: "invalid amount"}
+    loose = commands.validate_commands(cmds, o, _profiles(spark))
+    assert loose.where("reason IS NULL").count() == 7
