@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.operators.skew import salted_lookup
+from shopframe.operators.skew import lookup_join, salted_lookup
 
 ACTOR_FEEDS = ("order_commands", "account_changes", "product_changes")
 
@@ -27,12 +27,18 @@ def admin_lookup(profiles: DataFrame) -> DataFrame:
 
 def with_admin_flag(rows: DataFrame, actor_col: str, profiles: DataFrame, salt_from,
                     name: str = "actor_is_admin") -> DataFrame:
-    """Add whether each row's actor is an admin; the busiest actor's rows are spread by a salt."""
+    """Add whether each row's actor is an admin.
+
+    The flags are reduced to one row per distinct actor first (the busiest
+    admin collapses inside each partition), then joined back: broadcast when
+    the number of actors is known small, else salted so the busiest actor's
+    rows spread over several tasks.
+    """
     flags = (rows.select(F.col(actor_col).alias("_actor")).where(F.col("_actor").isNotNull())
              .distinct()
              .join(admin_lookup(profiles), F.col("_actor") == F.col("id"), "left")
              .select("_actor", F.coalesce(F.col("is_admin"), F.lit(False)).alias(name)))
-    joined = salted_lookup(rows, flags, actor_col, "_actor", salt_from)
+    joined = lookup_join(rows, flags, actor_col, "_actor", salt_from)
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 

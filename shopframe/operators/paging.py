@@ -94,8 +94,8 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     keyed = number_rows(df, [*(F.col(g).asc() for g in group), *order], "_global")
     starts = keyed.groupBy(*group).agg(F.min("_global").alias("_first"))
     return (keyed.join(starts, list(group))
-            .withColumn(name, (F.col("_global") - F.col("_first") + F.lit(base)).cast("long"))
-            .drop("_global", "_first"))
+            .select(*df.columns,
+                    (F.col("_global") - F.col("_first") + F.lit(base)).cast("long").alias(name)))
 
 
 # Reference SQL (DuckDB) of the listing counts.

@@ -33,3 +33,24 @@ def salted_lookup(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: s
     cond = (b[big_key] == s["_lookup_key"]) & (b["_salt"] == s["_salt"])
     joined = b.join(s, cond, how)
     return joined.drop(b["_salt"]).drop(s["_salt"]).drop("_lookup_key")
+
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,
+                salt_from: Sequence[str], how: str = "left",
+                max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Join ``big`` to a one-row-per-key ``lookup``, broadcasting it only when its size is known small.
+
+    The lookup side is counted first (a small job over an already reduced
+    table). Up to ``max_broadcast_rows`` it is broadcast, so the big side is
+    not shuffled at all; beyond that the join falls back to the salted
+    shuffle join, which spreads hot keys over ``buckets`` tasks.
+    """
+    if lookup.count() <= max_broadcast_rows:
+        s = lookup.withColumnRenamed(lookup_key, "_lookup_key")
+        joined = big.join(F.broadcast(s), big[big_key] == s["_lookup_key"], how)
+        return joined.drop("_lookup_key")
+    return salted_lookup(big, lookup, big_key, lookup_key, salt_from, how, buckets)
