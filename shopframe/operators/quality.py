@@ -79,3 +79,54 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
                         F.explode("broken").alias("rule")))
         out = part if out is None else out.unionByName(part)
     return out.distinct()
+
+
+# Reference SQL (DuckDB) of the violation report and of the snapshot quarantine counts.
+
+_SQL_CHECKS = {
+    "products": [("price", "price >= 0"), ("stock", "stock >= 0")],
+    "shop_orders": [("total", "total >= 0"),
+                    ("payment_status", "payment_status IN ('unpaid', 'paid', 'refunded')")],
+    "order_items": [("price", "price >= 0"), ("quantity", "quantity > 0")],
+    "profiles": [("status", "status IN ('active', 'suspended')")],
+    "ledger": [("type", "type IN ('payment', 'refund', 'payout')"), ("amount", "amount >= 0")],
+}
+
+
+def _violations_sql(table: str) -> list[str]:
+    schema = STORE_TABLES[table]
+    key = schema.fields[0].name
+    head = f"SELECT '{table}' AS table_name, CAST({key} AS VARCHAR) AS row_key"
+    parts = [f"{head}, 'not_null:{f.name}' AS rule FROM {table} WHERE {f.name} IS NULL"
+             for f in schema.fields if not f.nullable]
+    parts += [f"{head}, 'check:{col}' FROM {table} WHERE {col} IS NOT NULL AND NOT ({cond})"
+              for col, cond in _SQL_CHECKS.get(table, [])]
+    for col, parent in FOREIGN_KEYS.get(table, []):
+        pkey = STORE_TABLES[parent].fields[0].name
+        parts.append(f"{head}, 'foreign_key:{col}' FROM {table} WHERE {col} IS NOT NULL "
+                     f"AND {col} NOT IN (SELECT {pkey} FROM {parent} WHERE {pkey} IS NOT NULL)")
+    parts.append(f"{head}, 'primary_key' FROM {table} WHERE {key} IN "
+                 f"(SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)")
+    return parts
+
+
+CHECK_CONSTRAINTS_SQL = "\nUNION\n".join(p for t in STORE_TABLES for p in _violations_sql(t))
+
+
+def _bad_rows_sql(table: str) -> str:
+    schema = STORE_TABLES[table]
+    key = schema.fields[0].name
+    conds = [f"{f.name} IS NULL" for f in schema.fields if not f.nullable]
+    conds += [f"({col} IS NOT NULL AND NOT ({cond}))" for col, cond in _SQL_CHECKS.get(table, [])]
+    for col, parent in FOREIGN_KEYS.get(table, []):
+        pkey = STORE_TABLES[parent].fields[0].name
+        conds.append(f"({col} IS NOT NULL AND {col} NOT IN (SELECT {pkey} FROM {parent} "
+                     f"WHERE {pkey} IS NOT NULL))")
+    conds.append(f"{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)")
+    bad = " OR ".join(conds)
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows_read, "
+            f"count(*) FILTER (WHERE NOT coalesce({bad}, false)) AS rows_kept, "
+            f"count(*) FILTER (WHERE coalesce({bad}, false)) AS rows_quarantined FROM {table}")
+
+
+INGEST_STORE_SNAPSHOT_SQL = "\nUNION ALL\n".join(_bad_rows_sql(t) for t in STORE_TABLES)
