@@ -314,3 +314,21 @@ SELECT r.profile_id, r.id AS order_id, r.rk::INT AS rank, r.total, r.status, r.p
                  FROM order_items i WHERE i.order_id = r.id), []) AS items
 FROM r WHERE r.rk <= 20
 """
+
+ORDER_DETAIL_VIEW_SQL = f"""
+SELECT o.id, o.status, o.payment_status, o.total,
+       coalesce((SELECT sum(i.quantity * i.price) FROM order_items i WHERE i.order_id = o.id), 0)
+         ::DECIMAL(38,2) AS subtotal,
+       {_ITEMS_LIST} AS items,
+       coalesce((SELECT list(struct_pack(status := l.status,
+                                         created_at := l.created_at AT TIME ZONE 'UTC',
+                                         actor := coalesce(p.email, 'admin'))
+                             ORDER BY l.created_at DESC, l.id)
+                 FROM order_status_log l LEFT JOIN profiles p ON p.id = l.changed_by
+                 WHERE l.order_id = o.id), []) AS history,
+       coalesce((SELECT list(struct_pack(type := t.type, amount := t.amount, method := t.method,
+                                         note := t.note, created_at := t.created_at AT TIME ZONE 'UTC')
+                             ORDER BY t.created_at DESC, t.id)
+                 FROM ledger t WHERE t.order_id = o.id), []) AS transactions
+FROM shop_orders o
+"""
