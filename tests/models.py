@@ -31,12 +31,16 @@ def once_per(rows: list[dict], key: str) -> list[dict]:
 
 def replay_accounts(folder: str):
     """(profiles after, decisions per seq) of the account change feed."""
-    stored = read(folder, "profiles")
+    return replay_account_rows(read(folder, "profiles"), read(folder, "order_status_log"),
+                               read(folder, "account_changes"))
+
+
+def replay_account_rows(stored: list[dict], log: list[dict], changes: list[dict]):
     profiles = {p["id"]: dict(p) for p in stored}
     admins = {p["id"] for p in stored if p["is_admin"]}
-    referenced = {r["changed_by"] for r in read(folder, "order_status_log") if r["changed_by"]}
+    referenced = {r["changed_by"] for r in log if r["changed_by"]}
     decisions = {}
-    for c in sorted(once_per(read(folder, "account_changes"), "seq"), key=lambda r: r["seq"]):
+    for c in sorted(once_per(changes, "seq"), key=lambda r: r["seq"]):
         uid, kind = c["user_id"], c["kind"]
         reason = None
         if kind == "signup":
@@ -73,9 +77,13 @@ def replay_accounts(folder: str):
 
 def fold_carts(folder: str):
     """cart_id -> {product_id: [name, price, image, quantity, created_seq]} and all cart ids."""
+    return fold_cart_rows(read(folder, "cart_events"))
+
+
+def fold_cart_rows(events: list[dict]):
     carts: dict = defaultdict(dict)
     seen = set()
-    for e in sorted(once_per(read(folder, "cart_events"), "seq"), key=lambda r: r["seq"]):
+    for e in sorted(once_per(events, "seq"), key=lambda r: r["seq"]):
         cart = e["cart_id"]
         seen.add(cart)
         lines = carts[cart]
@@ -147,3 +155,37 @@ def checkout_errors(row) -> list[str]:
     if not cart_lines(row["cart_json"]):
         errors.append("cart")
     return errors
+
+
+STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "refunded")
+
+
+def replay_command_rows(orders: list[dict], admins: set, payments: set, commands: list[dict]):
+    """(orders after, auto-payment order ids with seq, log seqs, refund seqs) of a command feed."""
+    state = {o["id"]: dict(o) for o in orders}
+    paid_once = set(payments)
+    auto, log, refunds = {}, [], []
+    for c in sorted(once_per(commands, "seq"), key=lambda r: r["seq"]):
+        o = state.get(c["order_id"])
+        if c["actor_id"] is None or c["actor_id"] not in admins:
+            continue
+        if c["kind"] == "status" and c["status"] not in STATUSES:
+            continue
+        if o is None:
+            continue
+        if c["kind"] in ("refund", "payout") and (c["amount"] is None or c["amount"] < 0):
+            continue
+        if c["kind"] == "status":
+            o["status"] = c["status"]
+            o["updated_at"] = c["ts"]
+            log.append(c["seq"])
+            if c["status"] == "delivered":
+                o["payment_status"] = "paid"
+                if o["id"] not in paid_once:
+                    paid_once.add(o["id"])
+                    auto[o["id"]] = c["seq"]
+        elif c["kind"] == "refund":
+            o["payment_status"] = "refunded"
+            o["updated_at"] = c["ts"]
+            refunds.append(c["seq"])
+    return state, auto, log, refunds
