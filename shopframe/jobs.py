@@ -495,3 +495,19 @@ def checkout_orders(spark: SparkSession, store_dir: str) -> DataFrame:
 
     out = order_plans.checkout_orders(spark, _store(spark, store_dir), new_run_dir(spark, "checkout"))
     return published(spark, out, "receipts")
+
+
+# Reconciliation ------------------------------------------------------------------
+
+def refund_exposure_by_month(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import reconciliation
+
+    s = _store(spark, store_dir)
+    return reconciliation.refund_exposure_by_month(s.ledger, s.shop_orders)
+
+
+def cod_deposit_lag(spark: SparkSession, store_dir: str) -> DataFrame:
+    from shopframe.operators import reconciliation
+
+    s = _store(spark, store_dir)
+    return reconciliation.cod_deposit_lag(s.shop_orders, s.order_status_log, s.ledger)
