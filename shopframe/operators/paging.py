@@ -92,8 +92,10 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     before the shuffle).
     """
     keyed = number_rows(df, [*(F.col(g).asc() for g in group), *order], "_global")
-    starts = keyed.groupBy(*group).agg(F.min("_global").alias("_first"))
-    return (keyed.join(starts, list(group))
+    starts = keyed.groupBy(*group).agg(F.min("_global").alias("_first")).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], "_first")
+    same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    return (keyed.join(starts, same)
             .select(*df.columns,
                     (F.col("_global") - F.col("_first") + F.lit(base)).cast("long").alias(name)))
 

@@ -25,6 +25,20 @@ STORE_CONF = {
 }
 
 
+# Starting points for a large cluster (set at submit time): many initial
+# shuffle partitions that adaptive execution coalesces to ~256 MB each, scan
+# splits of the same size, and skew splitting above 512 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "shopframe", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""

@@ -48,3 +48,8 @@ def test_batch_jobs_stay_in_the_jvm(spark, small_dir, name):
     if name not in SMALL_CROSS:
         assert "CartesianProduct" not in text
         assert "BroadcastNestedLoopJoin" not in text
+
+
+def test_top_orders_per_email_are_cut_before_the_shuffle(spark, small_dir):
+    text = plan_text(jobs.recent_orders_per_user(spark, small_dir))
+    assert "WindowGroupLimit" in text and "Partial" in text
