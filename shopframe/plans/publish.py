@@ -12,12 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopframe.sources.schemas import ALL_TABLES
+from shopframe.sources.store import conform
+
 MANIFEST = "_PUBLISHED"
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> str:
-    """Write every table under ``out_dir``/name as Parquet, then the manifest."""
+    """Write every table under ``out_dir``/name as Parquet, then the manifest.
+
+    Store tables are written with their declared columns and types.
+    """
     for name, df in tables.items():
+        if name in ALL_TABLES:
+            df = conform(df, name)
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     manifest = spark.createDataFrame([(name,) for name in tables], "table string")
     manifest.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/{MANIFEST}")

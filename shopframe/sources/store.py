@@ -46,6 +46,17 @@ class Store:
         return read_table(self.spark, self.root, name, columns)
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with exactly the declared columns and types of store table ``name``.
+
+    Money computed as a sum is decimal(38,2); a published table must keep the
+    declared decimal(18,2), so values are cast back (an amount that no longer
+    fits fails the job instead of changing the column type).
+    """
+    schema = ALL_TABLES[name]
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def load_store(spark: SparkSession, root: str, table: str,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Typed scan of one table: every row, repeats included, declared types."""
