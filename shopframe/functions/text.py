@@ -72,3 +72,16 @@ def price_label(col: Column) -> Column:
 def short_id(col: Column) -> Column:
     """First eight characters in upper case; empty for null."""
     return F.upper(F.substring(F.coalesce(col, F.lit("")), 1, 8))
+
+
+def url_file_name(url: Column, default: str = "image.jpg") -> Column:
+    """File name of a link: after the last '/', before the first '?'; ``default`` when empty."""
+    last = F.substring_index(url, "/", -1)
+    name = F.substring_index(last, "?", 1)
+    return F.coalesce(F.nullif(name, F.lit("")), F.lit(default))
+
+
+def header_token(headers_json: Column, key: str = "x-receipt-token") -> Column:
+    """A receipt token out of a JSON object of request headers; '' when absent or unreadable."""
+    headers = F.from_json(headers_json, "map<string,string>")
+    return F.coalesce(F.try_element_at(headers, F.lit(key)), F.lit(""))

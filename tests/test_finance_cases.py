@@ -226,3 +226,14 @@ def test_strict_mode_adds_the_screen_checks(spark):
                    5: "invalid amount", 6: None, 7: "invalid amount"}
     loose = commands.validate_commands(cmds, o, _profiles(spark))
     assert loose.where("reason IS NULL").count() == 7
+
+
+def test_url_file_names_and_header_tokens(spark):
+    from shopframe.functions.text import header_token, url_file_name
+
+    df = spark.createDataFrame(
+        [("https://x.test/a/b/photo.png?w=200", '{"x-receipt-token": "abc"}'),
+         ("https://x.test/a/", "{}"), ("plain.jpg", "not json"), (None, None)],
+        "url string, headers string")
+    got = [tuple(r) for r in df.select(url_file_name(F.col("url")), header_token(F.col("headers"))).collect()]
+    assert got == [("photo.png", "abc"), ("image.jpg", ""), ("plain.jpg", ""), ("image.jpg", "")]
