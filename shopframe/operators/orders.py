@@ -97,10 +97,17 @@ def actor_label(changed_by: Column, profile_email: Column) -> Column:
 
 
 def _with_actor(log: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Log rows with the acting profile's e-mail.
+
+    One admin makes most status changes, so the profile lookup is broadcast
+    when the profile table is known small and salted by log id otherwise.
+    """
+    from shopframe.operators.skew import lookup_join
+
     emails = profiles.select(F.col("id").alias("_pid"), F.col("email").alias("_actor_email"))
-    return (log.join(emails, log["changed_by"] == emails["_pid"], "left")
+    return (lookup_join(log, emails, "changed_by", "_pid", ["id"])
             .withColumn("actor", actor_label(F.col("changed_by"), F.col("_actor_email")))
-            .drop("_pid", "_actor_email"))
+            .drop("_actor_email"))
 
 
 def status_timeline(log: DataFrame, profiles: DataFrame, orders: DataFrame) -> DataFrame:
@@ -234,8 +241,11 @@ def account_orders(profiles: DataFrame, orders: DataFrame) -> DataFrame:
     base = orders.select(*cols)
     by_email = number_within(base, ["email"], newest_first(), "rank")
     owners = (profiles.where(~F.col("is_admin") & F.col("email").isNotNull())
-              .select(F.col("id").alias("profile_id"), "email"))
-    owned = owners.join(by_email, "email")
+              .select(F.col("id").alias("profile_id"), F.col("email").alias("_owner_email")))
+    # The bulk buyer's e-mail is on many orders: spread those orders by id.
+    from shopframe.operators.skew import salted_lookup
+
+    owned = salted_lookup(by_email, owners, "email", "_owner_email", ["id"], how="inner")
     from shopframe.operators.paging import number_rows
 
     overall = number_rows(base, newest_first(), "rank", base=1)

@@ -5,7 +5,8 @@ orders, one best seller is on many items. A plain shuffle join sends every
 row of such a key to one task. ``salted_lookup`` spreads the big side of each
 key over ``buckets`` tasks by a deterministic salt taken from a column of the
 row (so a retried task sees the same salt), and copies each lookup row to all
-buckets. The lookup side must have at most one row per key.
+buckets, so every pair of matching rows meets exactly once. The lookup side
+should be the smaller one: it is copied ``buckets`` times.
 """
 
 from __future__ import annotations

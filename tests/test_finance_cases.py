@@ -1,4 +1,7 @@
-"""The shop's finance and order-state rules on small hand-made tables, plus edge cases."""
+"""The shop's finance and order-state rules on small hand-made tables, plus edge cases.
+
+All names, e-mails, tokens and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
