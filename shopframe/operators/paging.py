@@ -40,9 +40,16 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
             .drop("_part", "_row", "_off"))
 
 
+TOP_K_LIMIT = 100_000
+
+
 def page(df: DataFrame, order: Sequence[Column], start: int | None = None,
          end: int | None = None, name: str = "position") -> DataFrame:
-    """Rows at places start..end (inclusive) of ``order``, with their place; all rows when unpaged."""
+    """Rows at places start..end (inclusive) of ``order``, with their place; all rows when unpaged.
+
+    A page ending within the first ``TOP_K_LIMIT`` rows is a top-k; a page
+    further out (or a very long one) is cut from the distributed numbering.
+    """
     if start is None and end is None:
         return number_rows(df, order, name)
     start = max(int(start or 0), 0)
@@ -51,6 +58,8 @@ def page(df: DataFrame, order: Sequence[Column], start: int | None = None,
     end = int(end)
     if end < start:
         return number_rows(df.limit(0), order, name)
+    if end >= TOP_K_LIMIT:
+        return number_rows(df, order, name).where(F.col(name).between(start, end))
     top = df.orderBy(*order).offset(start).limit(end - start + 1)
     # At most end - start + 1 rows reach this window.
     return top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1 + start).cast("long"))

@@ -35,6 +35,13 @@ def test_numbering_equals_row_number(spark, small_dir):
     assert_same_rows(number_within(orders, ["email"], order).collect(), per_email.collect())
     assert_same_rows(page(orders, order, 5, 9).collect(), want.where("position BETWEEN 5 AND 9").collect())
     assert page(orders, order, 3, 2).count() == 0
+    import shopframe.operators.paging as paging
+
+    limit, paging.TOP_K_LIMIT = paging.TOP_K_LIMIT, 7
+    try:
+        assert_same_rows(page(orders, order, 5, 9).collect(), want.where("position BETWEEN 5 AND 9").collect())
+    finally:
+        paging.TOP_K_LIMIT = limit
 
 
 def test_running_values_equal_windows(spark, small_dir):
