@@ -54,7 +54,9 @@ def test_command_stream_equals_batch_after_restart(spark, small_dir, run_dir):
     assert_same_rows(got, commands.replay_orders(s.shop_orders, validated).collect())
     pays = command_stream.automatic_payments(spark, f"{run_dir}/out").collect()
     assert_same_rows(pays, commands.auto_payments(validated, s.ledger).collect())
-    log = spark.read.parquet(f"{run_dir}/out/order_status_log").drop("batch_id").collect()
+    from shopframe.streaming.common import read_batches
+
+    log = read_batches(spark, f"{run_dir}/out/order_status_log").drop("batch_id").collect()
     assert_same_rows(log, commands.append_status_log(validated).collect())
 
 
