@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.operators import access, catalog, commands, finance, orders
+from shopframe.operators import (access, accounts, carts, catalog, checkout, commands, feeds,
+                                 finance, orders, products, quality, reconciliation, reports)
+from shopframe.operators.feeds import FEED_NAMES
+from shopframe.operators.paging import match_counts as count_listings
+from shopframe.plans import orders as order_plans
+from shopframe.plans import store as store_plans
+from shopframe.plans.publish import published
+from shopframe.session import new_run_dir
+from shopframe.sources.csv_reports import read_csv
+from shopframe.sources.csv_reports import write_csv as write_report
+from shopframe.sources.schemas import STORE_TABLES
 from shopframe.sources.store import Store, table_profile
 
 
@@ -22,71 +32,89 @@ def _store(spark: SparkSession, store_dir: str) -> Store:
 # Finance -------------------------------------------------------------------
 
 def finance_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Headline finance figures over all orders and ledger rows: counts, gross, refunds, net,
+    pending deposits, mismatches.
+    """
     s = _store(spark, store_dir)
     return finance.finance_summary(s.shop_orders, s.ledger)
 
 
 def gross_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Sum of order totals over orders that are not cancelled."""
     return finance.gross_revenue(_store(spark, store_dir).shop_orders)
 
 
 def refunds_total(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Sum of refund amounts in the ledger."""
     return finance.refunds_total(_store(spark, store_dir).ledger)
 
 
 def net_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Gross revenue, refunds and their difference."""
     s = _store(spark, store_dir)
     return finance.net_revenue(s.shop_orders, s.ledger)
 
 
 def pending_payouts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Shipped or delivered cash-on-delivery orders whose cash has no deposit in the ledger."""
     s = _store(spark, store_dir)
     return finance.pending_payouts(s.shop_orders, s.ledger)
 
 
 def pending_payout_totals(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Count and total of the orders awaiting a cash deposit."""
     s = _store(spark, store_dir)
     return finance.pending_payout_totals(s.shop_orders, s.ledger)
 
 
 def payment_mismatches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Orders whose status and payment status disagree, with the reason."""
     return finance.payment_mismatches(_store(spark, store_dir).shop_orders)
 
 
 def revenue_by_day(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Revenue per UTC day."""
     return finance.revenue_by_day(_store(spark, store_dir).shop_orders)
 
 
 def revenue_by_week(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Revenue per week, keyed by its Monday."""
     return finance.revenue_by_week(_store(spark, store_dir).shop_orders)
 
 
 def revenue_by_month(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Revenue per month."""
     return finance.revenue_by_month(_store(spark, store_dir).shop_orders)
 
 
 def revenue_share_of_peak(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Daily revenue as a percentage of the best day."""
     return finance.revenue_share_of_peak(_store(spark, store_dir).shop_orders, "day")
 
 
 def revenue_quantiles_by_month(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals per month."""
     return finance.revenue_quantiles_by_month(_store(spark, store_dir).shop_orders)
 
 
 def approx_distinct_buyers_by_day(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Approximate distinct buyer e-mails per day."""
     return finance.approx_distinct_buyers_by_day(_store(spark, store_dir).shop_orders)
 
 
 def search_transactions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All ledger rows, newest first."""
     return finance.search_transactions(_store(spark, store_dir).ledger)
 
 
 def transaction_ledger(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Ledger rows with their order's customer name."""
     s = _store(spark, store_dir)
     return finance.transaction_ledger(s.ledger, s.shop_orders)
 
 
 def order_balance_audit(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per order: paid, refunded and deposited amounts beside its statuses."""
     s = _store(spark, store_dir)
     return finance.order_balance_audit(s.shop_orders, s.ledger)
 
@@ -94,27 +122,33 @@ def order_balance_audit(spark: SparkSession, store_dir: str) -> DataFrame:
 # Catalog -------------------------------------------------------------------
 
 def search_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The whole catalog, newest first, with positions."""
     return catalog.search_products(_store(spark, store_dir).products)
 
 
 def lookup_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Products named in the catalog edit feed, found or not."""
     s = _store(spark, store_dir)
     return catalog.lookup_products(s.product_changes, s.products)
 
 
 def catalog_listing(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Display fields of every product card."""
     return catalog.catalog_listing(_store(spark, store_dir).products)
 
 
 def product_categories(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Distinct non-empty categories."""
     return catalog.product_categories(_store(spark, store_dir).products)
 
 
 def featured_products(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The eight newest featured products."""
     return catalog.featured_products(_store(spark, store_dir).products)
 
 
 def product_sales_ranking(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Units and revenue per product over non-cancelled orders, ranked."""
     s = _store(spark, store_dir)
     return catalog.product_sales_ranking(s.order_items, s.shop_orders)
 
@@ -122,11 +156,13 @@ def product_sales_ranking(spark: SparkSession, store_dir: str) -> DataFrame:
 # Orders --------------------------------------------------------------------
 
 def orders_with_items(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every order with its items nested."""
     s = _store(spark, store_dir)
     return orders.orders_with_items(s.shop_orders, s.order_items)
 
 
 def search_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All orders, newest first, with positions and items."""
     s = _store(spark, store_dir)
     return orders.search_orders(s.shop_orders, s.order_items)
 
@@ -136,39 +172,44 @@ def paginate(spark: SparkSession, store_dir: str, start: int = 0, end: int = 9)
 
 
 def order_subtotals(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Item subtotal of every order beside its stored total."""
     s = _store(spark, store_dir)
     return orders.order_subtotals(s.shop_orders, s.order_items)
 
 
 def status_timeline(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Status changes per order, newest first, with the acting e-mail."""
     s = _store(spark, store_dir)
     return orders.status_timeline(s.order_status_log, s.profiles, s.shop_orders)
 
 
 def order_transactions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Ledger rows per order, newest first, numbered."""
     s = _store(spark, store_dir)
     return orders.order_transactions(s.ledger, s.shop_orders)
 
 
 def order_detail_view(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The admin page of every order: items, history and money movements."""
     s = _store(spark, store_dir)
     return orders.order_detail_view(s.shop_orders, s.order_items, s.order_status_log, s.profiles,
                                     s.ledger)
 
 
 def recent_orders_per_user(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The twenty newest orders of each profile's e-mail."""
     s = _store(spark, store_dir)
     return orders.recent_orders_per_user(s.profiles, s.shop_orders, s.order_items)
 
 
 def account_orders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Orders each profile sees on its account page."""
     s = _store(spark, store_dir)
     return orders.account_orders(s.profiles, s.shop_orders)
 
 
 def match_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators.paging import match_counts as count_listings
-
+    """Unpaged counts and page counts of the four listings."""
     s = _store(spark, store_dir)
     return count_listings(spark, [
         ("products", 12, s.products),
@@ -185,16 +226,19 @@ def _feeds(s: Store) -> dict[str, DataFrame]:
 
 
 def admin_flags(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Whether each actor in the change feeds is an admin."""
     s = _store(spark, store_dir)
     return access.admin_flags(_feeds(s), s.profiles)
 
 
 def authorize_commands(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Whether each write request in the feeds is allowed."""
     s = _store(spark, store_dir)
     return access.authorize_commands(_feeds(s), s.profiles)
 
 
 def visible_rows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How many rows of five tables each profile may read."""
     s = _store(spark, store_dir)
     return access.visible_rows(s.profiles, s.products, s.payment_methods, s.order_status_log, s.ledger)
 
@@ -206,89 +250,88 @@ def _validated(s: Store) -> DataFrame:
 
 
 def apply_status_changes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Final status of each order with accepted status commands."""
     return commands.apply_status_changes(_validated(_store(spark, store_dir)))
 
 
 def append_status_log(spark: SparkSession, store_dir: str) -> DataFrame:
+    """New status-log rows from accepted status commands."""
     return commands.append_status_log(_validated(_store(spark, store_dir))).drop("id")
 
 
 def auto_payments(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Payments created on an order's first delivery."""
     s = _store(spark, store_dir)
     return commands.auto_payments(_validated(s), s.ledger).drop("id")
 
 
 def record_refunds(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Refund ledger rows from accepted refund commands."""
     return commands.record_refunds(_validated(_store(spark, store_dir))).drop("id")
 
 
 def record_payouts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Payout ledger rows from accepted payout commands."""
     return commands.record_payouts(_validated(_store(spark, store_dir))).drop("id")
 
 
 def status_notifications(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Customer e-mail for every accepted status change."""
     return commands.status_notifications(_validated(_store(spark, store_dir)))
 
 
 # Sources -------------------------------------------------------------------
 
 def load_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Row and column counts of a typed scan of every table."""
     return table_profile(spark, store_dir)
 
 
 # Accounts --------------------------------------------------------------------
 
 def search_users(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """All profiles that are not soft-deleted, newest first, with positions."""
     return accounts.search_users(_store(spark, store_dir).profiles)
 
 
 def user_directory(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """Display row of every profile."""
     return accounts.user_directory(_store(spark, store_dir).profiles)
 
 
 def provision_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """New profiles from first sign-ups of unknown accounts."""
     s = _store(spark, store_dir)
     return accounts.provision_profiles(s.account_changes, s.profiles)
 
 
 def apply_account_changes(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """Profiles after all account changes (without publishing)."""
     s = _store(spark, store_dir)
     return accounts.apply_account_changes(s.account_changes, s.profiles, s.order_status_log)
 
 
 def set_admin_roles(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """Final admin flag of users whose role was changed."""
     s = _store(spark, store_dir)
     return accounts.set_admin_roles(s.account_changes, s.profiles, s.order_status_log)
 
 
 def apply_profile_status(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """Final status and soft-delete time after status changes."""
     s = _store(spark, store_dir)
     return accounts.apply_profile_status(s.account_changes, s.profiles, s.order_status_log)
 
 
 def update_profile_emails(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """E-mail changes and the orders each e-mail owns."""
     s = _store(spark, store_dir)
     return accounts.update_profile_emails(s.account_changes, s.profiles, s.order_status_log,
                                           s.shop_orders)
 
 
 def purge_accounts(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import accounts
-
+    """Purge requests: done or why not."""
     s = _store(spark, store_dir)
     return accounts.purge_accounts(s.account_changes, s.profiles, s.order_status_log)
 
@@ -296,52 +339,44 @@ def purge_accounts(spark: SparkSession, store_dir: str) -> DataFrame:
 # Carts and checkout ------------------------------------------------------------
 
 def fold_carts(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import carts
-
+    """Current lines of every cart."""
     return carts.cart_lines(_store(spark, store_dir).cart_events)
 
 
 def cart_totals(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import carts
-
+    """Units and subtotal of every cart."""
     return carts.cart_totals(_store(spark, store_dir).cart_events)
 
 
 def parse_cart_snapshots(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import checkout
-
+    """Lines of each checkout's saved cart."""
     return checkout.parse_cart_snapshots(_store(spark, store_dir).checkouts)
 
 
 def validate_checkouts(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import checkout
-
+    """Every error of each checkout form."""
     return checkout.validate_checkouts(_store(spark, store_dir).checkouts)
 
 
 def payment_method_options(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import checkout
-
+    """Payment methods with whether checkout may offer them."""
     return checkout.payment_method_options(_store(spark, store_dir).payment_methods)
 
 
 def resolve_payment_method(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import checkout
-
+    """The payment method label each checkout stores."""
     s = _store(spark, store_dir)
     return checkout.resolve_payment_method(s.checkouts, s.payment_methods)
 
 
 def place_orders(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import checkout
-
+    """Orders placed from the valid checkouts."""
     s = _store(spark, store_dir)
     return checkout.place_orders(s.checkouts, s.payment_methods)
 
 
 def combine_order_lines(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import checkout
-
+    """Stored order lines stacked with checkout cart lines."""
     s = _store(spark, store_dir)
     return checkout.combine_order_lines(s.order_items, s.checkouts)
 
@@ -349,37 +384,29 @@ def combine_order_lines(spark: SparkSession, store_dir: str) -> DataFrame:
 # Catalog maintenance -------------------------------------------------------------
 
 def image_manifest(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import products
-
+    """Images each catalog save produces."""
     return products.image_manifest(_store(spark, store_dir).product_changes)
 
 
 def validate_products(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import products
-
+    """Every error of each catalog save form."""
     return products.validate_products(_store(spark, store_dir).product_changes)
 
 
 def upsert_products(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import products
-
+    """Catalog after the accepted saves, with the last save applied."""
     s = _store(spark, store_dir)
     return products.upsert_products(products.decide_changes(s.product_changes, s.profiles), s.products)
 
 
 def delete_products(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import products
-
+    """Catalog deletes: done or why not."""
     s = _store(spark, store_dir)
     return products.delete_products(s.product_changes, s.products, s.profiles, s.order_items)
 
 
 def apply_product_changes(spark: SparkSession, store_dir: str) -> DataFrame:
     """Publish the new catalog and the rejected changes to a new run folder; return the catalog."""
-    from shopframe.plans import store as store_plans
-    from shopframe.plans.publish import published
-    from shopframe.session import new_run_dir
-
     out = store_plans.apply_product_changes(spark, _store(spark, store_dir),
                                             new_run_dir(spark, "product-changes"))
     return published(spark, out, "products").select(
@@ -388,10 +415,6 @@ def apply_product_changes(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def apply_account_changes_published(spark: SparkSession, store_dir: str) -> DataFrame:
     """Publish the new profiles and the rejected changes; return the profiles."""
-    from shopframe.plans import store as store_plans
-    from shopframe.plans.publish import published
-    from shopframe.session import new_run_dir
-
     out = store_plans.apply_account_changes(spark, _store(spark, store_dir),
                                             new_run_dir(spark, "account-changes"))
     return published(spark, out, "profiles")
@@ -400,78 +423,63 @@ def apply_account_changes_published(spark: SparkSession, store_dir: str) -> Data
 # Feeds and data quality ----------------------------------------------------------
 
 def _change_feeds(s: Store) -> dict[str, DataFrame]:
-    from shopframe.operators.feeds import FEED_NAMES
 
     return {name: s.table(name) for name in FEED_NAMES}
 
 
 def dedupe_feeds(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import feeds
-
+    """Deliveries per distinct event of the four change feeds."""
     return feeds.dedupe_feeds(_change_feeds(_store(spark, store_dir)))
 
 
 def late_event_report(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import feeds
-
+    """Late events per change feed."""
     return feeds.late_event_report(_change_feeds(_store(spark, store_dir)))
 
 
 def _store_tables(s: Store) -> dict[str, DataFrame]:
-    from shopframe.sources.schemas import STORE_TABLES
 
     return {name: s.table(name) for name in STORE_TABLES}
 
 
 def check_constraints(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import quality
-
+    """Every broken constraint of the store tables."""
     return quality.check_constraints(_store_tables(_store(spark, store_dir)))
 
 
 def ingest_store_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.plans import store as store_plans
-    from shopframe.session import new_run_dir
-
+    """Load the store tables, quarantine broken rows, publish clean tables; counts per table."""
     return store_plans.ingest_store_snapshot(spark, store_dir, new_run_dir(spark, "snapshot"))
 
 
 # Reports -----------------------------------------------------------------------
 
 def export_transactions(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import reports
-
+    """Ledger rows as CSV report rows."""
     s = _store(spark, store_dir)
     return reports.export_transactions(s.ledger, s.shop_orders)
 
 
 def export_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import reports
-
+    """Daily revenue as CSV report rows."""
     return reports.export_revenue(_store(spark, store_dir).shop_orders, "day")
 
 
 def finance_exports(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.plans import store as store_plans
-    from shopframe.session import new_run_dir
-
+    """Write the transaction and revenue CSV reports; the transaction rows as written."""
     s = _store(spark, store_dir)
     return store_plans.finance_exports(spark, s.shop_orders, s.ledger,
                                        new_run_dir(spark, "finance-exports"))
 
 
 def finance_dashboard(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import reports
-
+    """The finance screen's headline figures."""
     s = _store(spark, store_dir)
     return reports.finance_dashboard(s.shop_orders, s.ledger).summary
 
 
 def write_csv(spark: SparkSession, store_dir: str) -> DataFrame:
     """The ledger written as a CSV report and read back."""
-    from shopframe.session import new_run_dir
-    from shopframe.sources.csv_reports import read_csv, write_csv as write_report
-
     ledger = _store(spark, store_dir).ledger
     path = write_report(ledger, f"{new_run_dir(spark, 'csv')}/ledger")
     return read_csv(spark, path, ledger.columns)
@@ -480,19 +488,18 @@ def write_csv(spark: SparkSession, store_dir: str) -> DataFrame:
 # Order jobs that publish ------------------------------------------------------------
 
 def replay_order_commands(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.plans import orders as order_plans
-    from shopframe.session import new_run_dir
-
+    """Replay the admin command feed and publish orders, log, ledger, rejects and outbox; the
+    orders after it.
+    """
     out = order_plans.replay_order_commands(spark, _store(spark, store_dir),
                                             new_run_dir(spark, "order-commands"))
     return order_plans.replayed_orders(spark, out)
 
 
 def checkout_orders(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.plans import orders as order_plans
-    from shopframe.plans.publish import published
-    from shopframe.session import new_run_dir
-
+    """Place new orders from checkouts and publish orders and items; one receipt row per placed
+    order.
+    """
     out = order_plans.checkout_orders(spark, _store(spark, store_dir), new_run_dir(spark, "checkout"))
     return published(spark, out, "receipts")
 
@@ -500,14 +507,12 @@ def checkout_orders(spark: SparkSession, store_dir: str) -> DataFrame:
 # Reconciliation ------------------------------------------------------------------
 
 def refund_exposure_by_month(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import reconciliation
-
+    """Refunds per month, with the part on cancelled and on missing orders."""
     s = _store(spark, store_dir)
     return reconciliation.refund_exposure_by_month(s.ledger, s.shop_orders)
 
 
 def cod_deposit_lag(spark: SparkSession, store_dir: str) -> DataFrame:
-    from shopframe.operators import reconciliation
-
+    """Hours from delivery to cash deposit per cash-on-delivery order."""
     s = _store(spark, store_dir)
     return reconciliation.cod_deposit_lag(s.shop_orders, s.order_status_log, s.ledger)
