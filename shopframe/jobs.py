@@ -18,7 +18,7 @@ from shopframe.operators.paging import match_counts as count_listings
 from shopframe.plans import orders as order_plans
 from shopframe.plans import store as store_plans
 from shopframe.plans.publish import published
-from shopframe.session import new_run_dir
+from shopframe.session import configure, new_run_dir
 from shopframe.sources.csv_reports import read_csv
 from shopframe.sources.csv_reports import write_csv as write_report
 from shopframe.sources.schemas import STORE_TABLES
@@ -26,6 +26,7 @@ from shopframe.sources.store import Store, table_profile
 
 
 def _store(spark: SparkSession, store_dir: str) -> Store:
+    configure(spark)
     return Store(spark, store_dir)
 
 
