@@ -54,3 +54,24 @@ def test_running_values_equal_windows(spark, small_dir):
         got = max_before(events, ["cart_id"], "seq", F.col("ts"), "prev", span=span)
         want = events.withColumn("prev", F.max("ts").over(before))
         assert_same_rows(got.collect(), want.collect())
+
+
+def test_numbering_across_many_partitions(spark, small_dir):
+    """Offsets between partitions are exercised only when the sort has several partitions."""
+    orders = Store(spark, small_dir).shop_orders.select("id", "email", "created_at")
+    order = [F.col("created_at").desc(), F.col("id").asc()]
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                           "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(orders, order)
+        assert orders.orderBy(*order).select(F.spark_partition_id().alias("p")).distinct().count() > 1
+        want = orders.withColumn("position", F.row_number().over(Window.orderBy(*order)) - 1)
+        assert_same_rows(numbered.collect(), want.collect())
+        per_email = orders.withColumn(
+            "position", F.row_number().over(Window.partitionBy("email").orderBy(*order)))
+        assert_same_rows(number_within(orders, ["email"], order).collect(), per_email.collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
