@@ -517,3 +517,14 @@ def cod_deposit_lag(spark: SparkSession, store_dir: str) -> DataFrame:
     """Hours from delivery to cash deposit per cash-on-delivery order."""
     s = _store(spark, store_dir)
     return reconciliation.cod_deposit_lag(s.shop_orders, s.order_status_log, s.ledger)
+
+
+def stale_carts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Carts with lines left that have been idle for more than 30 days."""
+    return carts.stale_carts(_store(spark, store_dir).cart_events)
+
+
+def duplicate_buyer_emails(spark: SparkSession, store_dir: str) -> DataFrame:
+    """E-mail spellings that differ only in case or blanks, with their orders and profiles."""
+    s = _store(spark, store_dir)
+    return accounts.duplicate_buyer_emails(s.shop_orders, s.profiles)

@@ -110,3 +110,20 @@ def carts_with_lines(events: DataFrame) -> DataFrame:
         x["product_id"].alias("product_id"), x["name"].alias("name"), x["price"].alias("price"),
         x["image"].alias("image"), x["quantity"].alias("quantity")))
     return out.select("cart_id", "line_count", "units", "subtotal", entries.alias("lines"))
+
+
+def stale_carts(events: DataFrame, idle_days: int = 30) -> DataFrame:
+    """Carts with lines left whose last event is more than ``idle_days`` before the feed's newest event.
+
+    The newest event time is one global maximum (combined inside partitions);
+    each cart's last event time is a per-cart maximum.
+    """
+    newest = events.agg(F.max("ts").alias("_newest"))
+    last = events.groupBy("cart_id").agg(F.max("ts").alias("last_event_at"))
+    totals = cart_totals(events).where(F.col("line_count") > 0)
+    idle = (F.unix_micros(F.col("_newest")) - F.unix_micros(F.col("last_event_at"))) / F.lit(86_400_000_000.0)
+    # ``newest`` is a single row.
+    joined = totals.join(last, "cart_id").crossJoin(F.broadcast(newest))
+    return (joined.withColumn("idle_days", F.round(idle, 3))
+            .where(F.col("idle_days") > idle_days)
+            .select("cart_id", "last_event_at", "idle_days", "line_count", "units", "subtotal"))

@@ -106,3 +106,20 @@ def test_cart_snapshots_and_validation(spark, folder):
     assert_same_rows(checkout.parse_cart_snapshots(s.checkouts).collect(), want)
     errors = [(r["checkout_id"], models.checkout_errors(r), not models.checkout_errors(r)) for r in rows]
     assert_same_rows(checkout.validate_checkouts(s.checkouts).collect(), errors)
+
+
+def test_stale_carts(spark, folder):
+    import datetime as dt
+
+    model, seen = models.fold_carts(folder)
+    events = models.read(folder, "cart_events")
+    newest = max(e["ts"] for e in events)
+    last = {}
+    for e in events:
+        last[e["cart_id"]] = max(last.get(e["cart_id"], e["ts"]), e["ts"])
+    want = set()
+    for cart, lines in model.items():
+        if lines and (newest - last[cart]) > dt.timedelta(days=30):
+            want.add(cart)
+    got = carts.stale_carts(Store(spark, folder).cart_events).collect()
+    assert {r.cart_id for r in got} == want
