@@ -40,6 +40,7 @@ def replay_account_rows(stored: list[dict], log: list[dict], changes: list[dict]
     admins = {p["id"] for p in stored if p["is_admin"]}
     referenced = {r["changed_by"] for r in log if r["changed_by"]}
     decisions = {}
+    last_seen = {}
     for c in sorted(once_per(changes, "seq"), key=lambda r: r["seq"]):
         uid, kind = c["user_id"], c["kind"]
         reason = None
@@ -70,8 +71,9 @@ def replay_account_rows(stored: list[dict], log: list[dict], changes: list[dict]
             elif kind == "restore":
                 p["deleted_at"], p["status"] = None, "active"
             elif kind == "purge":
-                del profiles[uid]
+                last_seen[uid] = dict(profiles.pop(uid))
         decisions[c["seq"]] = (c, reason)
+    replay_account_rows.last_seen = {**last_seen, **{k: dict(v) for k, v in profiles.items()}}
     return profiles, decisions
 
 

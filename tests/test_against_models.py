@@ -58,12 +58,12 @@ def test_profile_status_and_emails(spark, folder):
     touched = {c["user_id"] for c, r in decisions.values()
                if r is None and c["kind"] in accounts.STATUS_KINDS}
     got = accounts.apply_profile_status(s.account_changes, s.profiles, s.order_status_log).collect()
+    last_seen = models.replay_account_rows.last_seen
     want = []
     for uid in touched:
-        if uid in profiles:
-            p = profiles[uid]
-            label = "deleted" if p["deleted_at"] is not None else p["status"]
-            want.append((uid, p["status"], _naive(p["deleted_at"]), label))
+        p = last_seen[uid]
+        label = "deleted" if p["deleted_at"] is not None else p["status"]
+        want.append((uid, p["status"], _naive(p["deleted_at"]), label))
     assert_same_rows(got, want)
 
     stored = {p["id"]: p["email"] for p in models.read(folder, "profiles")}

@@ -115,6 +115,13 @@ def test_random_account_feeds(spark):
     got = accounts.apply_account_changes(c_df, p_df, l_df).collect()
     assert_same_rows(got, [(p["id"], p["email"], p["is_admin"], p["status"], p["deleted_at"], p["created_at"])
                            for p in profiles.values()])
+    last_seen = models.replay_account_rows.last_seen
+    touched = {c["user_id"] for c, r in decisions.values()
+               if r is None and c["kind"] in accounts.STATUS_KINDS}
+    status = accounts.apply_profile_status(c_df, p_df, l_df).collect()
+    assert_same_rows(status, [(u, last_seen[u]["status"], last_seen[u]["deleted_at"],
+                               "deleted" if last_seen[u]["deleted_at"] is not None else last_seen[u]["status"])
+                              for u in touched])
     purges = accounts.purge_accounts(c_df, p_df, l_df).collect()
     assert_same_rows(purges, [(s, c["user_id"], r is None, r) for s, (c, r) in decisions.items()
                               if c["kind"] == "purge"])
