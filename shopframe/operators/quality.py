@@ -42,8 +42,13 @@ def _checks(table: str) -> list[tuple[str, Column]]:
     return rules.get(table, [])
 
 
-def with_broken_rules(tables: dict[str, DataFrame], table: str) -> DataFrame:
-    """The table's rows with ``broken``: the rules each row breaks (empty when clean)."""
+def with_broken_rules(tables: dict[str, DataFrame], table: str,
+                      with_repeats: bool = True) -> DataFrame:
+    """The table's rows with ``broken``: the rules each row breaks (empty when clean).
+
+    ``with_repeats`` adds 'primary_key' to every row whose key is repeated
+    (a per-key count joined back), as the quarantine of a load needs.
+    """
     df = tables[table]
     schema = STORE_TABLES[table]
     key = schema.fields[0].name
@@ -60,23 +65,34 @@ def with_broken_rules(tables: dict[str, DataFrame], table: str) -> DataFrame:
         df = df.join(ids, F.col(column) == F.col(f"_fk_{column}"), "left").drop(f"_fk_{column}")
         rules.append(F.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(),
                             F.lit(f"foreign_key:{column}")))
-    counts = (tables[table].where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-              .select(F.col(key).alias("_dup_key"), F.lit(True).alias("_repeated")))
-    df = df.join(counts, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
-    rules.append(F.when(F.col("_repeated"), F.lit("primary_key")))
-    helper = [c for c in df.columns if c.startswith("_has_")] + ["_repeated"]
+    helper = [c for c in df.columns if c.startswith("_has_")]
+    if with_repeats:
+        dup = repeated_keys(tables[table], key).select(F.col(key).alias("_dup_key"),
+                                                       F.lit(True).alias("_repeated"))
+        df = df.join(dup, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
+        rules.append(F.when(F.col("_repeated"), F.lit("primary_key")))
+        helper.append("_repeated")
     return df.withColumn("broken", F.array_compact(F.array(*rules))).drop(*helper)
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """Key values held by more than one row (counted inside partitions before the shuffle)."""
+    return (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(key))
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, row_key, rule) broken; row_key is the row's first column."""
     out = None
     for table, schema in STORE_TABLES.items():
         key = schema.fields[0].name
-        part = (with_broken_rules(tables, table)
+        rows = (with_broken_rules(tables, table, with_repeats=False)
                 .select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
                         F.explode("broken").alias("rule")))
+        repeats = repeated_keys(tables[table], key).select(
+            F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
+            F.lit("primary_key").alias("rule"))
+        part = rows.unionByName(repeats)
         out = part if out is None else out.unionByName(part)
     return out.distinct()
 
