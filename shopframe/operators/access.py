@@ -26,15 +26,18 @@ def admin_lookup(profiles: DataFrame) -> DataFrame:
 
 
 def with_admin_flag(rows: DataFrame, actor_col: str, profiles: DataFrame, salt_from,
-                    name: str = "actor_is_admin") -> DataFrame:
+                    name: str = "actor_is_admin", actors: DataFrame | None = None) -> DataFrame:
     """Add whether each row's actor is an admin.
 
     The flags are reduced to one row per distinct actor first (the busiest
-    admin collapses inside each partition), then joined back: broadcast when
-    the number of actors is known small, else salted so the busiest actor's
-    rows spread over several tasks.
+    admin collapses inside each partition), taken from ``actors`` (the raw
+    feed's actor column, so counting the flags before the join costs one
+    column scan and no de-duplication) or from ``rows``. The flags are joined
+    back: broadcast when the number of actors is known small, else salted so
+    the busiest actor's rows spread over several tasks.
     """
-    flags = (rows.select(F.col(actor_col).alias("_actor")).where(F.col("_actor").isNotNull())
+    source = rows if actors is None else actors
+    flags = (source.select(F.col(actor_col).alias("_actor")).where(F.col("_actor").isNotNull())
              .distinct()
              .join(admin_lookup(profiles), F.col("_actor") == F.col("id"), "left")
              .select("_actor", F.coalesce(F.col("is_admin"), F.lit(False)).alias(name)))
@@ -64,7 +67,11 @@ def authorize_commands(feeds: dict[str, DataFrame], profiles: DataFrame) -> Data
         part = (df.select(F.lit(name).alias("feed"), "seq", "actor_id", signup.alias("_self"))
                 .dropDuplicates(["seq"]))
         requests = part if requests is None else requests.unionByName(part)
-    flagged = with_admin_flag(requests, "actor_id", profiles, ["feed", "seq"])
+    actors = None
+    for name in ACTOR_FEEDS:
+        part = feeds[name].select("actor_id")
+        actors = part if actors is None else actors.unionByName(part)
+    flagged = with_admin_flag(requests, "actor_id", profiles, ["feed", "seq"], actors=actors)
     allowed = F.col("_self") | F.col("actor_is_admin")
     return flagged.select("feed", "seq", "actor_id", allowed.alias("allowed"),
                           F.when(~allowed, F.lit("forbidden")).alias("reason"))

@@ -60,7 +60,7 @@ def validate_commands(commands: DataFrame, orders: DataFrame, profiles: DataFram
     the last valid status command before it, else the stored status.
     """
     cmds = commands.dropDuplicates(["seq"])
-    cmds = with_admin_flag(cmds, "actor_id", profiles, ["seq"])
+    cmds = with_admin_flag(cmds, "actor_id", profiles, ["seq"], actors=commands)
     known = orders.select(F.col("id").alias("_oid"), F.col("status").alias("stored_status"),
                           F.col("payment_status").alias("stored_payment_status"),
                           F.col("total").alias("order_total"),
