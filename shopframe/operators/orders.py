@@ -17,13 +17,6 @@ from shopframe.functions.text import contains_term
 from shopframe.operators.paging import newest_first, number_within, page
 from shopframe.sources.schemas import MONEY, SUM_MONEY
 
-ITEM = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("product_id", T.StringType()),
-    T.StructField("name", T.StringType()), T.StructField("price", MONEY),
-    T.StructField("quantity", T.IntegerType())])
-ITEMS = T.ArrayType(ITEM)
-
-
 def empty_if_null(col: Column, dtype: T.DataType) -> Column:
     return F.coalesce(col, F.array().cast(dtype))
 
@@ -91,8 +84,8 @@ def order_subtotals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
         subtotal.alias("subtotal"), (subtotal == F.col("total")).alias("matches"))
 
 
-def actor_label(changed_by: Column, profile_email: Column) -> Column:
-    """E-mail of the acting profile, or 'admin' when unknown or without e-mail."""
+def actor_label(profile_email: Column) -> Column:
+    """E-mail of the acting profile, or 'admin' when there is none, it is unknown or has no e-mail."""
     return F.coalesce(profile_email, F.lit("admin"))
 
 
@@ -106,7 +99,7 @@ def _with_actor(log: DataFrame, profiles: DataFrame) -> DataFrame:
 
     emails = profiles.select(F.col("id").alias("_pid"), F.col("email").alias("_actor_email"))
     return (lookup_join(log, emails, "changed_by", "_pid", ["id"])
-            .withColumn("actor", actor_label(F.col("changed_by"), F.col("_actor_email")))
+            .withColumn("actor", actor_label(F.col("_actor_email")))
             .drop("_actor_email"))
 
 

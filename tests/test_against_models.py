@@ -123,3 +123,25 @@ def test_stale_carts(spark, folder):
             want.add(cart)
     got = carts.stale_carts(Store(spark, folder).cart_events).collect()
     assert {r.cart_id for r in got} == want
+
+
+def test_cart_lines_round_trip_through_json(spark, folder):
+    s = Store(spark, folder)
+    lines = checkout.parse_cart_snapshots(s.checkouts)
+    written = checkout.cart_lines_json(lines)
+    # Parse the written carts again as checkouts of their own.
+    again = checkout.parse_cart_snapshots(
+        written.select("checkout_id", "cart_json")
+        .join(s.checkouts.drop("cart_json").dropDuplicates(["checkout_id"]), "checkout_id"))
+    assert_same_rows(again.collect(), lines.collect())
+
+
+def test_cart_json_keeps_positions_of_skipped_elements(spark):
+    # A made-up saved cart whose second element is not a line.
+    rows = [("c1", '[{"product_id":"p1","name":"A","price":1.5,"image":"","quantity":2}, 7, '
+                   '{"product_id":"p2","name":"B","price":2,"image":"i","quantity":1}]')]
+    forms = spark.createDataFrame(rows, "checkout_id string, cart_json string")
+    lines = checkout.parse_cart_snapshots(forms)
+    assert [r.position for r in lines.orderBy("position").collect()] == [0, 2]
+    again = checkout.parse_cart_snapshots(checkout.cart_lines_json(lines))
+    assert_same_rows(again.collect(), lines.collect())
