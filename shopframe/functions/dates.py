@@ -13,10 +13,14 @@ session zone.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Partition column of month-partitioned tables: the UTC month of created_at.
+MONTH_COLUMN = "created_month"
+
 
 def _as_date(value) -> dt.date | None:
     if value is None or value == "":
@@ -56,11 +60,33 @@ def in_range(ts: Column | str, from_date=None, to_date=None, tz: str = "UTC") ->
     return cond
 
 
+def month_bounds(from_date=None, to_date=None, tz: str = "UTC") -> tuple[str | None, str | None]:
+    """UTC months (yyyy-MM) of the first and last instant of the report range."""
+    start, end = _as_date(from_date), _as_date(to_date)
+    first = start.strftime("%Y-%m") if start is not None else None
+    last = None
+    if end is not None:
+        local_end = dt.datetime(end.year, end.month, end.day, 23, 59, 59, tzinfo=ZoneInfo(tz))
+        last = local_end.astimezone(dt.timezone.utc).strftime("%Y-%m")
+    return first, last
+
+
 def filter_range(df, ts: str, from_date=None, to_date=None, tz: str = "UTC"):
-    """Apply the report range to ``df``; returns ``df`` unchanged when unbounded."""
+    """Apply the report range to ``df``; returns ``df`` unchanged when unbounded.
+
+    On a month-partitioned table the range also bounds the month column, so
+    the months outside the range are not read.
+    """
     if _as_date(from_date) is None and _as_date(to_date) is None:
         return df
-    return df.where(in_range(ts, from_date, to_date, tz))
+    out = df.where(in_range(ts, from_date, to_date, tz))
+    if ts == "created_at" and MONTH_COLUMN in df.columns:
+        first, last = month_bounds(from_date, to_date, tz)
+        if first is not None:
+            out = out.where(F.col(MONTH_COLUMN) >= first)
+        if last is not None:
+            out = out.where(F.col(MONTH_COLUMN) <= last)
+    return out
 
 
 def local_time(ts: Column | str, tz: str = "UTC") -> Column:

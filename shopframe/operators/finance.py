@@ -220,7 +220,8 @@ def search_transactions(ledger: DataFrame, from_date=None, to_date=None, tz: str
     rows = filter_range(ledger, "created_at", from_date, to_date, tz)
     if type_:
         rows = rows.where(F.col("type") == type_)
-    return rows.orderBy(F.col("created_at").desc(), F.col("id"))
+    return (rows.select("id", "order_id", "type", "amount", "method", "note", "created_at")
+            .orderBy(F.col("created_at").desc(), F.col("id")))
 
 
 def transaction_ledger(ledger: DataFrame, orders: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopframe.operators import checkout, commands
 from shopframe.plans.publish import publish, published
+from shopframe.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
 from shopframe.sources.store import Store
 
 
@@ -30,8 +31,9 @@ def replay_order_commands(spark: SparkSession, store: Store, out_dir: str,
             "id", "order_id", "status", "changed_by", "created_at")
         tables = {
             "shop_orders": commands.replay_orders_full(store.shop_orders, validated),
-            "order_status_log": store.order_status_log.unionByName(log_rows),
-            "ledger": store.ledger.unionByName(commands.new_ledger_rows(validated, store.ledger)),
+            "order_status_log": store.order_status_log.unionByName(log_rows, allowMissingColumns=True),
+            "ledger": store.ledger.unionByName(commands.new_ledger_rows(validated, store.ledger),
+                                               allowMissingColumns=True),
             "command_rejects": commands.rejected(validated),
             "outbox": commands.status_notifications(validated, shop_name),
         }
@@ -50,11 +52,11 @@ def checkout_orders(spark: SparkSession, store: Store, out_dir: str) -> str:
     existing = store.shop_orders.select(F.col("id").alias("_existing"))
     fresh = orders.join(existing, orders["id"] == existing["_existing"], "left_anti")
     fresh_items = items.join(fresh.select(F.col("id").alias("order_id")), "order_id", "left_semi")
-    order_cols = store.shop_orders.columns
-    item_cols = store.order_items.columns
+    order_cols = [f.name for f in SHOP_ORDERS.fields]
+    item_cols = [f.name for f in ORDER_ITEMS.fields]
     tables = {
-        "shop_orders": store.shop_orders.unionByName(fresh.select(*order_cols)),
-        "order_items": store.order_items.unionByName(fresh_items.select(*item_cols)),
+        "shop_orders": store.shop_orders.select(*order_cols).unionByName(fresh.select(*order_cols)),
+        "order_items": store.order_items.select(*item_cols).unionByName(fresh_items.select(*item_cols)),
         "checkout_rejects": rejects,
         "receipts": fresh.select(F.col("id").alias("order_id"), "token", "item_count", "units",
                                  "total", "payment_method"),
