@@ -145,3 +145,39 @@ def test_cart_json_keeps_positions_of_skipped_elements(spark):
     assert [r.position for r in lines.orderBy("position").collect()] == [0, 2]
     again = checkout.parse_cart_snapshots(checkout.cart_lines_json(lines))
     assert_same_rows(again.collect(), lines.collect())
+
+
+def _resolved(label, methods):
+    enabled = {m["label"] for m in methods if m["enabled"]}
+    if label in enabled:
+        return label
+    selectable = sorted((m["id"], m["label"]) for m in methods if m["enabled"] and m["id"] != "card")
+    return selectable[0][1] if selectable else label
+
+
+def test_place_orders(spark, folder):
+    from decimal import Decimal
+
+    rows = models.once_per(models.read(folder, "checkouts"), "checkout_id")
+    methods = models.read(folder, "payment_methods")
+    want = []
+    for r in rows:
+        if models.checkout_errors(r):
+            continue
+        lines = models.cart_lines(r["cart_json"])
+        total = sum((q * p for _, _, _, p, _, q in lines if q is not None and p is not None), Decimal("0"))
+        want.append((r["order_id"], r["token"], r["customer_name"], r["email"], r["phone"], r["address"],
+                     _resolved(r["payment_method"], methods), "pending", "unpaid", total,
+                     _naive(r["submitted_at"]), _naive(r["submitted_at"])))
+    s = Store(spark, folder)
+    assert_same_rows(checkout.place_orders(s.checkouts, s.payment_methods).collect(), want)
+
+
+def test_combine_order_lines(spark, folder):
+    items = models.read(folder, "order_items")
+    want = [(i["order_id"], i["product_id"], i["name"], i["price"], i["quantity"], "stored") for i in items]
+    for r in models.once_per(models.read(folder, "checkouts"), "checkout_id"):
+        for _, pid, name, price, _, qty in models.cart_lines(r["cart_json"]):
+            want.append((r["order_id"], pid, name, price, qty, "checkout"))
+    s = Store(spark, folder)
+    assert_same_rows(checkout.combine_order_lines(s.order_items, s.checkouts).collect(), want)
