@@ -10,7 +10,7 @@ from shopframe.sources.store import Store
 
 # Jobs whose only cross joins pair a result with a one-row or fixed-size table,
 # or admins with orders (the definition of the admin rule).
-SMALL_CROSS = {"visible_rows", "account_orders", "place_orders", "resolve_payment_method"}
+SMALL_CROSS = {"visible_rows", "account_orders", "place_orders", "resolve_payment_method", "stale_carts"}
 
 BATCH_JOBS = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
               and getattr(getattr(jobs, name), "__module__", "") == "shopframe.jobs"
