@@ -65,7 +65,7 @@ def authorize_commands(feeds: dict[str, DataFrame], profiles: DataFrame) -> Data
         df = feeds[name]
         signup = (F.col("kind") == "signup") if name == "account_changes" else F.lit(False)
         part = (df.select(F.lit(name).alias("feed"), "seq", "actor_id", signup.alias("_self"))
-                .dropDuplicates(["seq"]))
+                .distinct())
         requests = part if requests is None else requests.unionByName(part)
     actors = None
     for name in ACTOR_FEEDS:

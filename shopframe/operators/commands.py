@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shopframe.functions.text import plain_number
 from shopframe.operators.access import with_admin_flag
 from shopframe.sources.schemas import MONEY, ORDER_STATUSES
+from shopframe.sources.store import once_per_delivery
 
 AUTO_PAID_NOTE = "Auto-paid on delivery"
 REFUND_METHOD = "Refund"
@@ -59,7 +60,7 @@ def validate_commands(commands: DataFrame, orders: DataFrame, profiles: DataFram
     payout above 0 ('invalid amount'). The current status before a command is
     the last valid status command before it, else the stored status.
     """
-    cmds = commands.dropDuplicates(["seq"])
+    cmds = once_per_delivery(commands)
     cmds = with_admin_flag(cmds, "actor_id", profiles, ["seq"], actors=commands)
     known = orders.select(F.col("id").alias("_oid"), F.col("status").alias("stored_status"),
                           F.col("payment_status").alias("stored_payment_status"),

@@ -39,7 +39,7 @@ def late_event_report(feeds: dict[str, DataFrame],
     greatest ts of the feed's earlier events (smaller seq). The running
     maximum is computed per seq range, so a whole feed is never one task.
     """
-    events = _stack(feeds, "seq", "ts").dropDuplicates(["feed", "seq"])
+    events = _stack(feeds, "seq", "ts").distinct()
     micros = F.unix_micros(F.col("ts"))
     with_prior = max_before(events, ["feed"], "seq", micros, "_prior")
     lag = F.col("_prior") - micros

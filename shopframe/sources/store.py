@@ -86,3 +86,15 @@ def table_profile(spark: SparkSession, root: str, tables: Sequence[str] | None =
 LOAD_STORE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, {len(schema.fields)} AS column_count "
     f"FROM {name}" for name, schema in ALL_TABLES.items())
+
+
+def once_per_delivery(feed: DataFrame) -> DataFrame:
+    """A feed with repeated deliveries collapsed.
+
+    A repeated delivery is an identical copy of the row (same seq, same
+    values), so dropping whole-row duplicates keeps one row per seq. It runs
+    as a hash aggregation on the row, partially inside each partition before
+    the shuffle, instead of the sort-based aggregation a ``first()`` per column
+    would need.
+    """
+    return feed.distinct()
