@@ -117,3 +117,22 @@ def test_replay_publishes_a_consistent_set(spark, small_dir, out_dir):
     assert log.select("id").distinct().count() == log.count()
     again = order_plans.replay_order_commands(spark, s, f"{out_dir}-again")
     assert_same_rows(published(spark, again, "ledger").collect(), ledger.collect())
+
+
+def test_landed_images_are_listed_without_their_bytes(spark, out_dir):
+    from shopframe.sources.images import check_image_links, landed_images
+
+    # Made-up image files for the test.
+    os.makedirs(f"{out_dir}/bucket/a")
+    for name in ("front.jpg", "back.png"):
+        with open(f"{out_dir}/bucket/a/{name}", "wb") as fh:
+            fh.write(b"\x89fake-image-bytes")
+    landed = landed_images(spark, f"{out_dir}/bucket")
+    assert sorted(r.file_name for r in landed.collect()) == ["back.png", "front.jpg"]
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema")[-1].split("\n")[0]
+    manifest = spark.createDataFrame(
+        [(1, "p1", ["https://cdn.example.test/a/front.jpg?w=1", "https://cdn.example.test/x/gone.jpg"])],
+        "seq long, product_id string, images array<string>")
+    got = {r.file_name: r.landed for r in check_image_links(manifest, landed).collect()}
+    assert got == {"front.jpg": True, "gone.jpg": False}
