@@ -101,15 +101,22 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 
     Jobs that run Python on executors (the per-cart stream state) need the
-    package there; this zips it and adds it like ``--py-files`` would.
+    package there. On a cluster it is shipped at submit time (``--py-files``);
+    when the session's checkpoint folder is a local path, as in local runs and
+    tests, the package is zipped into a new folder there and added like
+    ``--py-files`` would add it.
     """
     import zipfile
 
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    root = checkpoint_root(spark)
+    if "://" in root and not root.startswith("file:"):
+        _SHIPPED.add(id(sc))
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="shopframe-pkg-"), "shopframe.zip")
+    archive = os.path.join(new_run_dir(spark, "package"), "shopframe.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
