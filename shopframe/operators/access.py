@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopframe.operators.skew import lookup_join, salted_lookup
+from shopframe.operators.skew import lookup_join, split_hot_join
 
 ACTOR_FEEDS = ("order_commands", "account_changes", "product_changes")
 
@@ -101,8 +101,8 @@ def visible_orders(callers: DataFrame, profiles: DataFrame, orders: DataFrame) -
     by_token = holders.join(o, holders["token"] == o["order_token"]).select("caller_id", "order_id")
     owners = c.where(F.col("caller_email").isNotNull()).select("caller_id", "caller_email")
     # The order side is skewed by the bulk buyer's e-mail; spread it by order id.
-    by_email = salted_lookup(o.select("order_id", "order_email"), owners, "order_email",
-                             "caller_email", ["order_id"], how="inner")
+    by_email = split_hot_join(o.select("order_id", "order_email"), owners, "order_email",
+                              "caller_email", ["order_id"], how="inner")
     by_email = by_email.select("caller_id", "order_id")
     return by_admin.unionByName(by_token).unionByName(by_email).distinct()
 

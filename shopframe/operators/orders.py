@@ -236,9 +236,9 @@ def account_orders(profiles: DataFrame, orders: DataFrame) -> DataFrame:
     owners = (profiles.where(~F.col("is_admin") & F.col("email").isNotNull())
               .select(F.col("id").alias("profile_id"), F.col("email").alias("_owner_email")))
     # The bulk buyer's e-mail is on many orders: spread those orders by id.
-    from shopframe.operators.skew import salted_lookup
+    from shopframe.operators.skew import split_hot_join
 
-    owned = salted_lookup(by_email, owners, "email", "_owner_email", ["id"], how="inner")
+    owned = split_hot_join(by_email, owners, "email", "_owner_email", ["id"], how="inner")
     from shopframe.operators.paging import number_rows
 
     overall = number_rows(base, newest_first(), "rank", base=1)

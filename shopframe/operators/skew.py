@@ -2,11 +2,16 @@
 
 One admin issues most order commands, one bulk buyer's e-mail is on many
 orders, one best seller is on many items. A plain shuffle join sends every
-row of such a key to one task. ``salted_lookup`` spreads the big side of each
-key over ``buckets`` tasks by a deterministic salt taken from a column of the
-row (so a retried task sees the same salt), and copies each lookup row to all
-buckets, so every pair of matching rows meets exactly once. The lookup side
-should be the smaller one: it is copied ``buckets`` times.
+row of such a key to one task.
+
+* ``lookup_join`` broadcasts a lookup side whose row count is checked first;
+* ``split_hot_join`` finds the keys holding a noticeable share of the big
+  side (a bounded set), salts only their rows and copies only their lookup
+  rows, and joins everything else with a plain shuffle join;
+* ``salted_lookup`` spreads every key of the big side over ``buckets`` tasks
+  by a deterministic salt taken from columns of the row (so a retried task
+  sees the same salt) and copies each lookup row to all buckets, so every
+  pair of matching rows meets exactly once.
 """
 
 from __future__ import annotations
@@ -47,11 +52,49 @@ def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str
 
     The lookup side is counted first (a small job over an already reduced
     table). Up to ``max_broadcast_rows`` it is broadcast, so the big side is
-    not shuffled at all; beyond that the join falls back to the salted
-    shuffle join, which spreads hot keys over ``buckets`` tasks.
+    not shuffled at all; beyond that the join is a shuffle join in which only
+    the hot keys of ``big`` are salted (``split_hot_join``).
     """
     if lookup.count() <= max_broadcast_rows:
         s = lookup.withColumnRenamed(lookup_key, "_lookup_key")
         joined = big.join(F.broadcast(s), big[big_key] == s["_lookup_key"], how)
         return joined.drop("_lookup_key")
-    return salted_lookup(big, lookup, big_key, lookup_key, salt_from, how, buckets)
+    return split_hot_join(big, lookup, big_key, lookup_key, salt_from, how, buckets=buckets)
+
+
+HOT_SHARE = 0.001
+
+
+def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Key values carrying at least ``share`` of the rows of ``big``.
+
+    There can be at most ``1 / share`` of them, which bounds the table that
+    is broadcast to split the join. Counts are combined inside partitions
+    before the shuffle.
+    """
+    counts = big.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_total"))
+    # ``total`` is one row.
+    return (counts.crossJoin(F.broadcast(total))
+            .where(F.col("_n") >= F.col("_total") * F.lit(share)).select("_hot_key"))
+
+
+def split_hot_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,
+                   salt_from: Sequence[str], how: str = "inner", share: float = HOT_SHARE,
+                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Join ``big`` to ``lookup``, salting only the hot keys of ``big``.
+
+    Rows of keys holding at least ``share`` of ``big`` are spread over
+    ``buckets`` tasks and meet copies of just their own lookup rows; all other
+    rows take a plain shuffle join. ``how`` is 'inner' or 'left'.
+    """
+    hot = F.broadcast(hot_keys(big, big_key, share))
+    big_hot = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left_semi")
+    big_cold = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left_anti")
+    look_hot = lookup.join(hot, F.col(lookup_key) == F.col("_hot_key"), "left_semi")
+    look_cold = lookup.join(hot, F.col(lookup_key) == F.col("_hot_key"), "left_anti")
+    s = look_cold.withColumnRenamed(lookup_key, "_lookup_key")
+    cold = big_cold.join(s, big_cold[big_key] == s["_lookup_key"], how).drop("_lookup_key")
+    warm = salted_lookup(big_hot, look_hot, big_key, lookup_key, salt_from, how, buckets)
+    return cold.unionByName(warm)

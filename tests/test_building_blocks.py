@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from shopframe.operators.paging import number_rows, number_within, page
 from shopframe.operators.sequences import last_value_before, max_before
-from shopframe.operators.skew import lookup_join, salted_lookup
+from shopframe.operators.skew import hot_keys, lookup_join, salted_lookup, split_hot_join
 from shopframe.sources.store import Store
 
 
@@ -75,3 +75,18 @@ def test_numbering_across_many_partitions(spark, small_dir):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+def test_split_hot_join_equals_plain_join(spark, small_dir):
+    s = Store(spark, small_dir)
+    orders = s.shop_orders.select("id", "email")
+    owners = s.profiles.where(F.col("email").isNotNull()).select(F.col("id").alias("pid"),
+                                                                  F.col("email").alias("pemail"))
+    hot = {r._hot_key for r in hot_keys(orders, "email", share=0.01).collect()}
+    assert hot and len(hot) <= 100
+    plain = orders.join(owners, orders["email"] == owners["pemail"]).drop("pemail").collect()
+    split = split_hot_join(orders, owners, "email", "pemail", ["id"], share=0.01).collect()
+    assert_same_rows(split, plain)
+    left = split_hot_join(orders, owners, "email", "pemail", ["id"], how="left", share=0.01).collect()
+    assert_same_rows(left, orders.join(owners, orders["email"] == owners["pemail"], "left")
+                     .drop("pemail").collect())
