@@ -528,3 +528,8 @@ def duplicate_buyer_emails(spark: SparkSession, store_dir: str) -> DataFrame:
     """E-mail spellings that differ only in case or blanks, with their orders and profiles."""
     s = _store(spark, store_dir)
     return accounts.duplicate_buyer_emails(s.shop_orders, s.profiles)
+
+
+def abandoned_checkouts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per day: rejected checkouts never followed by a valid one for the same cart, and their value."""
+    return checkout.abandoned_checkouts(_store(spark, store_dir).checkouts)

@@ -181,3 +181,24 @@ def test_combine_order_lines(spark, folder):
             want.append((r["order_id"], pid, name, price, qty, "checkout"))
     s = Store(spark, folder)
     assert_same_rows(checkout.combine_order_lines(s.order_items, s.checkouts).collect(), want)
+
+
+def test_abandoned_checkouts(spark, folder):
+    from decimal import Decimal
+
+    rows = models.once_per(models.read(folder, "checkouts"), "checkout_id")
+    last_valid = {}
+    for r in rows:
+        if not models.checkout_errors(r):
+            last_valid[r["cart_id"]] = max(last_valid.get(r["cart_id"], r["submitted_at"]), r["submitted_at"])
+    per_day = {}
+    for r in rows:
+        if models.checkout_errors(r) and not (r["cart_id"] in last_valid
+                                              and last_valid[r["cart_id"]] >= r["submitted_at"]):
+            value = sum((q * p for _, _, _, p, _, q in models.cart_lines(r["cart_json"])
+                         if q is not None and p is not None), Decimal("0"))
+            day = r["submitted_at"].strftime("%Y-%m-%d")
+            n, v = per_day.get(day, (0, Decimal("0")))
+            per_day[day] = (n + 1, v + value)
+    got = checkout.abandoned_checkouts(Store(spark, folder).checkouts).collect()
+    assert_same_rows(got, [(k, n, v) for k, (n, v) in per_day.items()])
