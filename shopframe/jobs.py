@@ -533,3 +533,16 @@ def duplicate_buyer_emails(spark: SparkSession, store_dir: str) -> DataFrame:
 def abandoned_checkouts(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per day: rejected checkouts never followed by a valid one for the same cart, and their value."""
     return checkout.abandoned_checkouts(_store(spark, store_dir).checkouts)
+
+
+def refund_cap_breaches(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Orders whose accepted refunds add up to more than their total."""
+    s = _store(spark, store_dir)
+    return reconciliation.refund_cap_breaches(
+        commands.validate_commands(s.order_commands, s.shop_orders, s.profiles))
+
+
+def payment_method_mix_by_month(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Orders and revenue per stored payment method label and month."""
+    s = _store(spark, store_dir)
+    return reconciliation.payment_method_mix_by_month(s.shop_orders, s.payment_methods)

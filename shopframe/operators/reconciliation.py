@@ -77,3 +77,70 @@ SELECT o.id, d.delivered_at AT TIME ZONE 'UTC' AS delivered_at, p.deposited_at A
 FROM shop_orders o JOIN d ON d.order_id = o.id JOIN p ON p.order_id = o.id
 WHERE o.payment_method = 'Cash on delivery'
 """
+
+
+def refund_cap_breaches(validated: DataFrame) -> DataFrame:
+    """Orders whose accepted refunds add up to more than the order total.
+
+    One row per such order: total, the refunded sum, the number of refunds and
+    the seq of the refund that first took the running sum above the total.
+    The running sum per order uses seq ranges, so an order with a very long
+    refund history is not one task.
+    """
+    from shopframe.operators.sequences import running_sum
+
+    refunds = validated.where(F.col("reason").isNull() & (F.col("kind") == "refund")).select(
+        "order_id", "seq", "amount", F.col("order_total").alias("total"))
+    summed = running_sum(refunds, ["order_id"], "seq", F.col("amount"), "refunded_so_far")
+    crossed = F.col("refunded_so_far") > F.col("total")
+    return (summed.groupBy("order_id").agg(
+        F.first("total").alias("total"),
+        F.sum("amount").cast(SUM_MONEY).alias("refunded"),
+        F.count(F.lit(1)).alias("refund_count"),
+        F.min(F.when(crossed, F.col("seq"))).alias("crossing_seq"))
+        .where(F.col("crossing_seq").isNotNull())
+        .select("order_id", "total", "refunded", "refund_count", "crossing_seq"))
+
+
+def payment_method_mix_by_month(orders: DataFrame, methods: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Orders and revenue per stored payment method label and local month.
+
+    ``known`` tells whether some payment method carries exactly that label
+    (labels such as 'COD' or 'cash on delivery' carry none). Revenue excludes
+    cancelled orders, as everywhere else.
+    """
+    from shopframe.operators.finance import is_revenue
+
+    labels = methods.select(F.col("label").alias("_label")).distinct().withColumn("_known", F.lit(True))
+    per_month = orders.groupBy(period_key("created_at", "month", tz).alias("key"),
+                               F.col("payment_method")).agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.coalesce(F.sum(F.when(is_revenue(F.col("status")), F.col("total"))), F.lit(0))
+        .cast(SUM_MONEY).alias("revenue"))
+    # The method table is small and fixed.
+    return (per_month.join(F.broadcast(labels), F.col("payment_method") == F.col("_label"), "left")
+            .select("key", "payment_method", "order_count", "revenue",
+                    F.coalesce(F.col("_known"), F.lit(False)).alias("known"))
+            .orderBy("key", "payment_method"))
+
+
+REFUND_CAP_BREACHES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM order_commands),
+a AS (
+  SELECT c.seq, c.order_id, c.amount, o.total
+  FROM c JOIN profiles p ON p.id = c.actor_id AND p.is_admin
+         JOIN shop_orders o ON o.id = c.order_id
+  WHERE c.kind = 'refund' AND c.amount IS NOT NULL AND c.amount >= 0),
+r AS (SELECT a.*, sum(amount) OVER (PARTITION BY order_id ORDER BY seq) AS so_far FROM a)
+SELECT order_id, any_value(total) AS total, sum(amount)::DECIMAL(38,2) AS refunded,
+       count(*) AS refund_count, min(seq) FILTER (WHERE so_far > total) AS crossing_seq
+FROM r GROUP BY order_id HAVING min(seq) FILTER (WHERE so_far > total) IS NOT NULL
+"""
+
+PAYMENT_METHOD_MIX_BY_MONTH_SQL = """
+SELECT strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS key, payment_method,
+       count(*) AS order_count,
+       coalesce(sum(total) FILTER (WHERE status <> 'cancelled'), 0)::DECIMAL(38,2) AS revenue,
+       payment_method IN (SELECT label FROM payment_methods) AS known
+FROM shop_orders GROUP BY 1, 2 ORDER BY 1, 2
+"""

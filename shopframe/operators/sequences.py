@@ -64,3 +64,29 @@ def max_before(df: DataFrame, keys: Sequence[str], seq: str, value: Column, name
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     out = d.join(carried, cond + [F.col("_range") == F.col("_crange")], "left")
     return out.select(*df.columns, F.greatest(F.col("_in"), F.col("_carry")).alias(name))
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], seq: str, value: Column, name: str,
+                span: int = DEFAULT_SPAN) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same keys up to and including this one.
+
+    Same seq-range scheme: a bounded window inside each range, plus the sum of
+    all earlier ranges of the key.
+    """
+    keys = list(keys)
+    d = df.withColumn("_v", value).withColumn("_range", F.floor(F.col(seq) / F.lit(span)))
+    within = (Window.partitionBy(*keys, "_range").orderBy(seq)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    d = d.withColumn("_in", F.sum("_v").over(within))
+    ranges = d.groupBy(*keys, "_range").agg(F.sum("_v").alias("_part"))
+    earlier = (Window.partitionBy(*keys).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = ranges.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                            F.col("_range").alias("_crange"),
+                            F.sum("_part").over(earlier).alias("_carry"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    out = d.join(carried, cond + [F.col("_range") == F.col("_crange")], "left")
+    # Like SQL's sum: nulls are skipped, and the result is null only when every value so far is.
+    both = F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
+    total = F.when(F.col("_in").isNull() & F.col("_carry").isNull(), F.lit(None)).otherwise(both)
+    return out.select(*df.columns, total.alias(name))

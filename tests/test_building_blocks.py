@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from shopframe.operators.paging import number_rows, number_within, page
-from shopframe.operators.sequences import last_value_before, max_before
+from shopframe.operators.sequences import last_value_before, max_before, running_sum
 from shopframe.operators.skew import hot_keys, lookup_join, salted_lookup, split_hot_join
 from shopframe.sources.store import Store
 
@@ -54,6 +54,10 @@ def test_running_values_equal_windows(spark, small_dir):
         got = max_before(events, ["cart_id"], "seq", F.col("ts"), "prev", span=span)
         want = events.withColumn("prev", F.max("ts").over(before))
         assert_same_rows(got.collect(), want.collect())
+        upto = Window.partitionBy("cart_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+        got = running_sum(events, ["cart_id"], "seq", F.col("quantity"), "total", span=span)
+        want = events.withColumn("total", F.sum("quantity").over(upto))
+        assert_same_rows(got.collect(), want.collect())
 
 
 def test_numbering_across_many_partitions(spark, small_dir):
