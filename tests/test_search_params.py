@@ -96,3 +96,21 @@ def test_summary_over_a_range_and_zone(spark, s, duck):
           AND created_at <= TIMESTAMPTZ '2025-12-31 23:59:59 America/New_York'""").fetchall()[0]
     row = got.first()
     assert (row.order_count, row.gross) == (o[0], o[1])
+
+
+def test_dashboard_parts(s):
+    from shopframe.operators import reports
+
+    board = reports.finance_dashboard(s.shop_orders, s.ledger, "2025-06-01", "2025-09-30", "UTC",
+                                      period="week", page_index=1)
+    assert_same_rows(board.summary.collect(),
+                     finance.finance_summary(s.shop_orders, s.ledger, "2025-06-01", "2025-09-30").collect())
+    series = board.series.collect()
+    assert max(r.share for r in series) == 100.0
+    assert [r.key for r in series] == sorted(r.key for r in series)
+    page = sorted(board.ledger_page.collect(), key=lambda r: r.position)
+    every = finance.search_transactions(s.ledger, "2025-06-01", "2025-09-30").collect()
+    assert [r.id for r in page] == [r.id for r in every[15:30]]
+    assert [r.position for r in page] == list(range(15, 15 + len(page)))
+    assert_same_rows(board.flagged.collect(),
+                     finance.payment_mismatches(s.shop_orders, "2025-06-01", "2025-09-30").collect())
