@@ -238,7 +238,8 @@ def account_orders(profiles: DataFrame, orders: DataFrame) -> DataFrame:
     # The bulk buyer's e-mail is on many orders: spread those orders by id.
     from shopframe.operators.skew import split_hot_join
 
-    owned = split_hot_join(by_email, owners, "email", "_owner_email", ["id"], how="inner")
+    owned = split_hot_join(by_email, owners, "email", "_owner_email", ["id"], how="inner",
+                           hot_from=orders.select("email"))
     from shopframe.operators.paging import number_rows
 
     overall = number_rows(base, newest_first(), "rank", base=1)

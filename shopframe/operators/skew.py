@@ -82,14 +82,16 @@ def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
 
 def split_hot_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,
                    salt_from: Sequence[str], how: str = "inner", share: float = HOT_SHARE,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int = DEFAULT_BUCKETS, hot_from: DataFrame | None = None) -> DataFrame:
     """Join ``big`` to ``lookup``, salting only the hot keys of ``big``.
 
     Rows of keys holding at least ``share`` of ``big`` are spread over
     ``buckets`` tasks and meet copies of just their own lookup rows; all other
-    rows take a plain shuffle join. ``how`` is 'inner' or 'left'.
+    rows take a plain shuffle join. ``how`` is 'inner' or 'left'. The hot keys
+    are counted on ``hot_from`` (a cheaper source of the same key column, such
+    as the table ``big`` was derived from) when it is given.
     """
-    hot = F.broadcast(hot_keys(big, big_key, share))
+    hot = F.broadcast(hot_keys(big if hot_from is None else hot_from, big_key, share))
     big_hot = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left_semi")
     big_cold = big.join(hot, F.col(big_key) == F.col("_hot_key"), "left_anti")
     look_hot = lookup.join(hot, F.col(lookup_key) == F.col("_hot_key"), "left_semi")
