@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shopframe.functions.text import plain_number
 from shopframe.operators.access import with_admin_flag
+from shopframe.operators.skew import lookup_join
 from shopframe.sources.schemas import MONEY, ORDER_STATUSES
 from shopframe.sources.store import once_per_delivery
 
@@ -67,18 +68,20 @@ def validate_commands(commands: DataFrame, orders: DataFrame, profiles: DataFram
                           F.col("total").alias("order_total"),
                           F.col("payment_method").alias("order_method"),
                           F.col("email").alias("order_email"),
-                          F.col("customer_name").alias("order_customer"))
-    cmds = cmds.join(known, cmds["order_id"] == known["_oid"], "left")
+                          F.col("customer_name").alias("order_customer"),
+                          F.lit(True).alias("_found"))
+    # An order with very many commands is salted (or the orders broadcast when few).
+    cmds = lookup_join(cmds, known, "order_id", "_oid", ["seq"], how="left")
     kind = F.col("kind")
     reason = (F.when(F.col("actor_id").isNull() | ~F.col("actor_is_admin"), F.lit("forbidden"))
               .when((kind == "status") & ~is_valid_status(F.col("status")), F.lit("invalid status"))
-              .when(F.col("_oid").isNull(), F.lit("order not found"))
+              .when(F.col("_found").isNull(), F.lit("order not found"))
               .when(kind.isin("refund", "payout")
                     & (F.col("amount").isNull() | (F.col("amount") < 0)), F.lit("invalid amount")))
     cmds = cmds.withColumn("reason", reason)
     if strict:
         cmds = _strict_reasons(cmds)
-    return cmds.drop("_oid", "actor_is_admin")
+    return cmds.drop("_found", "actor_is_admin")
 
 
 def _strict_reasons(cmds: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,
                 salt_from: Sequence[str], how: str = "left",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                max_broadcast_rows: int | None = None,
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Join ``big`` to a one-row-per-key ``lookup``, broadcasting it only when its size is known small.
 
@@ -55,7 +55,8 @@ def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str
     not shuffled at all; beyond that the join is a shuffle join in which only
     the hot keys of ``big`` are salted (``split_hot_join``).
     """
-    if lookup.count() <= max_broadcast_rows:
+    limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    if lookup.count() <= limit:
         s = lookup.withColumnRenamed(lookup_key, "_lookup_key")
         joined = big.join(F.broadcast(s), big[big_key] == s["_lookup_key"], how)
         return joined.drop("_lookup_key")

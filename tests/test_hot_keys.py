@@ -86,3 +86,16 @@ def test_hot_cart_fold_is_exact(spark, many_partitions):
         for pos, (pid, (name, price, image, qty, _)) in enumerate(ordered, start=1):
             want.append((cart, pid, name, price, image, qty, pos))
     assert_same_rows(carts.cart_lines(df).collect(), want)
+
+
+def test_replay_is_the_same_without_broadcasts(spark, small_dir, monkeypatch):
+    from shopframe.operators import commands, skew
+    from shopframe.sources.store import Store
+
+    s = Store(spark, small_dir)
+    broadcast = commands.replay_orders(
+        s.shop_orders, commands.validate_commands(s.order_commands, s.shop_orders, s.profiles)).collect()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    split = commands.replay_orders(
+        s.shop_orders, commands.validate_commands(s.order_commands, s.shop_orders, s.profiles)).collect()
+    assert_same_rows(split, broadcast)
