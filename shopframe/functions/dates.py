@@ -33,6 +33,7 @@ def _as_date(value) -> dt.date | None:
 
 
 def range_start(from_date) -> Column | None:
+    """First instant of a report range: from_date at 00:00 UTC (null when missing)."""
     d = _as_date(from_date)
     if d is None:
         return None
@@ -41,6 +42,7 @@ def range_start(from_date) -> Column | None:
 
 
 def range_end(to_date, tz: str = "UTC") -> Column | None:
+    """Last instant of a report range: to_date at 23:59:59.000 in ``tz`` (null when missing)."""
     d = _as_date(to_date)
     if d is None:
         return None
@@ -96,6 +98,7 @@ def local_time(ts: Column | str, tz: str = "UTC") -> Column:
 
 
 def day_key(ts: Column | str, tz: str = "UTC") -> Column:
+    """Local calendar day of an instant in ``tz``, as yyyy-MM-dd."""
     return F.date_format(local_time(ts, tz), "yyyy-MM-dd")
 
 
@@ -105,6 +108,7 @@ def week_key(ts: Column | str, tz: str = "UTC") -> Column:
 
 
 def month_key(ts: Column | str, tz: str = "UTC") -> Column:
+    """Local month of an instant in ``tz``, as yyyy-MM."""
     return F.date_format(local_time(ts, tz), "yyyy-MM")
 
 
@@ -118,4 +122,5 @@ def period_key(ts: Column | str, period: str = "day", tz: str = "UTC") -> Column
 
 
 def utc_date_text(ts: Column | str) -> Column:
+    """UTC calendar day of an instant, as yyyy-MM-dd."""
     return day_key(ts, "UTC")

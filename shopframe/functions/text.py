@@ -54,6 +54,7 @@ def like_term(term: str) -> str:
 
 
 def contains_term(col: Column, term: str) -> Column:
+    """Whether the text contains the term, ignoring case, with '%' and '_' as wildcards."""
     return col.ilike(like_term(term))
 
 

@@ -169,6 +169,7 @@ def search_orders(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def paginate(spark: SparkSession, store_dir: str, start: int = 0, end: int = 9) -> DataFrame:
+    """The first admin order page: rows 0..9 of all orders, newest first."""
     return orders.paginate(_store(spark, store_dir).shop_orders, start, end)
 
 

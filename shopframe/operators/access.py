@@ -109,6 +109,7 @@ def visible_orders(callers: DataFrame, profiles: DataFrame, orders: DataFrame) -
 
 def visible_order_items(callers: DataFrame, profiles: DataFrame, orders: DataFrame,
                         order_items: DataFrame) -> DataFrame:
+    """Distinct (caller_id, item_id) pairs whose order the caller may read."""
     pairs = visible_orders(callers, profiles, orders)
     items = order_items.select(F.col("id").alias("item_id"), "order_id")
     return pairs.join(items, "order_id").select("caller_id", "item_id").distinct()

@@ -98,10 +98,12 @@ def _strict_reasons(cmds: DataFrame) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
+    """Validated commands that were accepted."""
     return validated.where(F.col("reason").isNull())
 
 
 def rejected(validated: DataFrame) -> DataFrame:
+    """Validated commands that were rejected, with their reason."""
     return validated.where(F.col("reason").isNotNull()).select(
         "seq", "ts", "actor_id", "order_id", "kind", "status", "amount", "note", "reason")
 
@@ -186,10 +188,12 @@ def _money_rows(validated: DataFrame, kind: str, method: str) -> DataFrame:
 
 
 def record_refunds(validated: DataFrame) -> DataFrame:
+    """One refund ledger row per accepted refund command."""
     return _money_rows(validated, "refund", REFUND_METHOD)
 
 
 def record_payouts(validated: DataFrame) -> DataFrame:
+    """One payout ledger row per accepted payout command."""
     return _money_rows(validated, "payout", PAYOUT_METHOD)
 
 

@@ -33,6 +33,7 @@ def money_sum(value: Column) -> Column:
 
 
 def is_revenue(status: Column) -> Column:
+    """Whether an order counts as revenue: any status except exactly 'cancelled'."""
     return ~F.coalesce(status == F.lit("cancelled"), F.lit(False))
 
 
@@ -53,10 +54,12 @@ def awaits_deposit(orders: DataFrame) -> DataFrame:
 
 
 def gross_revenue(orders: DataFrame) -> DataFrame:
+    """One row: sum of totals of orders that are not cancelled (0 over none)."""
     return orders.agg(money_sum(F.when(is_revenue(F.col("status")), F.col("total"))).alias("gross"))
 
 
 def refunds_total(ledger: DataFrame) -> DataFrame:
+    """One row: sum of refund amounts in the ledger (0 over none)."""
     return ledger.agg(money_sum(F.when(F.col("type") == "refund", F.col("amount"))).alias("refunds"))
 
 
@@ -86,6 +89,7 @@ def _facts(orders: DataFrame, ledger: DataFrame, pending: DataFrame | None = Non
 
 
 def net_revenue(orders: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One row: gross revenue, refunds and their difference (may be negative)."""
     facts = _facts(orders, ledger)
     src = F.col("src")
     return (facts.agg(
@@ -114,12 +118,14 @@ def pending_payouts(orders: DataFrame, ledger: DataFrame, from_date=None, to_dat
 
 def pending_payout_totals(orders: DataFrame, ledger: DataFrame, from_date=None, to_date=None,
                           tz: str = "UTC", payout_scope: str = "range") -> DataFrame:
+    """One row: count and summed total of the orders awaiting a cash deposit."""
     pending = pending_payouts(orders, ledger, from_date, to_date, tz, payout_scope)
     return pending.agg(F.count(F.lit(1)).alias("pending_count"),
                        money_sum(F.col("total")).alias("pending_total"))
 
 
 def payment_mismatches(orders: DataFrame, from_date=None, to_date=None, tz: str = "UTC") -> DataFrame:
+    """Orders in range whose status and payment status disagree, with the reason."""
     in_orders = filter_range(orders, "created_at", from_date, to_date, tz)
     return (in_orders
             .select("id", "status", "payment_status", "total",
@@ -162,14 +168,17 @@ def revenue_by_period(orders: DataFrame, period: str = "day", from_date=None, to
 
 
 def revenue_by_day(orders: DataFrame, from_date=None, to_date=None, tz: str = "UTC") -> DataFrame:
+    """Revenue per local day."""
     return revenue_by_period(orders, "day", from_date, to_date, tz)
 
 
 def revenue_by_week(orders: DataFrame, from_date=None, to_date=None, tz: str = "UTC") -> DataFrame:
+    """Revenue per local week, keyed by its Monday."""
     return revenue_by_period(orders, "week", from_date, to_date, tz)
 
 
 def revenue_by_month(orders: DataFrame, from_date=None, to_date=None, tz: str = "UTC") -> DataFrame:
+    """Revenue per local month."""
     return revenue_by_period(orders, "month", from_date, to_date, tz)
 
 

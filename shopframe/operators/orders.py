@@ -18,6 +18,7 @@ from shopframe.operators.paging import newest_first, number_within, page
 from shopframe.sources.schemas import MONEY, SUM_MONEY
 
 def empty_if_null(col: Column, dtype: T.DataType) -> Column:
+    """The array, or an empty array of its type for null."""
     return F.coalesce(col, F.array().cast(dtype))
 
 
@@ -30,6 +31,7 @@ def nested_items(order_items: DataFrame, fields=("id", "product_id", "name", "pr
 
 def attach_items(orders: DataFrame, order_items: DataFrame, fields=("id", "product_id", "name",
                  "price", "quantity"), name: str = "items", key: str = "id") -> DataFrame:
+    """Orders with their items nested (sorted by item id; empty when none)."""
     nested = nested_items(order_items, fields, name)
     dtype = nested.schema[name].dataType
     joined = orders.join(nested, orders[key] == nested["order_id"], "left").drop(nested["order_id"])
@@ -37,6 +39,7 @@ def attach_items(orders: DataFrame, order_items: DataFrame, fields=("id", "produ
 
 
 def orders_with_items(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Every order with its columns and nested items."""
     base = orders.select("id", "customer_name", "email", "status", "payment_status",
                          "payment_method", "total", "created_at")
     return attach_items(base, order_items)
@@ -62,6 +65,7 @@ def search_orders(orders: DataFrame, order_items: DataFrame, status: str | None
 
 
 def paginate(orders: DataFrame, start: int, end: int) -> DataFrame:
+    """Orders at places start..end (inclusive) of the newest-first listing."""
     return page(orders.select("id", "created_at", "total"), newest_first(), start, end)
 
 
@@ -74,6 +78,7 @@ def item_totals(order_items: DataFrame) -> DataFrame:
 
 
 def order_subtotals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per order: stored total, item rows, units, recomputed subtotal and whether they match."""
     sums = item_totals(order_items)
     joined = orders.select("id", "total").join(sums, F.col("id") == sums["order_id"], "left")
     subtotal = F.coalesce(F.col("subtotal"), F.lit(0).cast(SUM_MONEY)).cast(SUM_MONEY)

@@ -23,6 +23,7 @@ from shopframe.sources.store import Store
 
 def replay_order_commands(spark: SparkSession, store: Store, out_dir: str,
                           shop_name: str = "Shop") -> str:
+    """Replay the admin command feed and publish orders, log, ledger, rejects and outbox."""
     validated = commands.validate_commands(store.order_commands, store.shop_orders, store.profiles)
     # Several outputs read the validated commands; keep them instead of recomputing.
     validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
@@ -43,11 +44,13 @@ def replay_order_commands(spark: SparkSession, store: Store, out_dir: str,
 
 
 def replayed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """id, status, payment_status and updated_at of the orders of a published replay."""
     return published(spark, out_dir, "shop_orders").select("id", "status", "payment_status",
                                                           "updated_at")
 
 
 def checkout_orders(spark: SparkSession, store: Store, out_dir: str) -> str:
+    """Place the valid new checkouts and publish orders, items, rejects and receipts."""
     orders, items, rejects = checkout.placed_orders(store.checkouts, store.payment_methods)
     existing = store.shop_orders.select(F.col("id").alias("_existing"))
     fresh = orders.join(existing, orders["id"] == existing["_existing"], "left_anti")

@@ -16,6 +16,7 @@ from shopframe.sources.schemas import ALL_TABLES
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one table of a store folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -23,6 +23,7 @@ def _add_missing(df: DataFrame, defaults: dict[str, Column], order: list[str]) -
 
 
 def upgrade_orders(orders: DataFrame, now: dt.datetime) -> DataFrame:
+    """Orders with missing current columns added: unpaid, ``now`` as update time, a fresh token."""
     defaults = {
         "token": F.expr("uuid()"),
         "payment_status": F.lit("unpaid"),
@@ -32,5 +33,6 @@ def upgrade_orders(orders: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def upgrade_profiles(profiles: DataFrame) -> DataFrame:
+    """Profiles with missing current columns added: active and not deleted."""
     defaults = {"status": F.lit("active"), "deleted_at": F.lit(None).cast("timestamp")}
     return _add_missing(profiles, defaults, [f.name for f in PROFILES.fields])

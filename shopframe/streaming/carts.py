@@ -86,6 +86,7 @@ def cart_fold(idle_timeout_ms: int | None = None):
 
 def run_cart_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                     files_per_batch: int | None = 1, idle_timeout_ms: int | None = None):
+    """Process the landed cart events and write the carts each batch changed."""
     from shopframe.session import ship_package
 
     ship_package(spark)

@@ -49,6 +49,7 @@ def _apply_batch(store: Store, out_dir: str, shop_name: str):
 
 def run_command_stream(spark: SparkSession, store: Store, landing_dir: str, out_dir: str,
                        checkpoint_dir: str, shop_name: str = "Shop", files_per_batch: int | None = 1):
+    """Process the landed admin commands and write each batch's outputs."""
     stream = read_feed(spark, landing_dir, ORDER_COMMANDS, files_per_batch).dropDuplicates(["seq"])
     writer = stream.writeStream.foreachBatch(_apply_batch(store, out_dir, shop_name))
     return run_to_end(writer, checkpoint_dir)

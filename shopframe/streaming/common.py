@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType,
               files_per_batch: int | None = None) -> DataFrame:
+    """A streaming read of a landing folder of feed files with the feed's declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

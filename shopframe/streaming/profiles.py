@@ -18,12 +18,14 @@ from shopframe.streaming.common import read_batches, read_feed, run_to_end, writ
 
 
 def first_signups(changes: DataFrame) -> DataFrame:
+    """Per user id: the sign-up with the lowest seq."""
     return (changes.where(F.col("kind") == "signup").groupBy("user_id")
             .agg(F.min_by(F.struct("seq", "email", "ts"), F.col("seq")).alias("first")))
 
 
 def run_profile_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = 1):
+    """Process the landed account changes and write the first sign-ups that changed."""
     stream = first_signups(read_feed(spark, landing_dir, ACCOUNT_CHANGES, files_per_batch))
     writer = (stream.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: write_batch(df, out_dir, batch_id)))
