@@ -28,7 +28,7 @@ FOREIGN_KEYS = {
 }
 
 
-def _checks(table: str) -> list[tuple[str, Column]]:
+def _value_checks(table: str) -> list[tuple[str, Column]]:
     """(column, predicate that must hold when the value is not null) of a table."""
     c = F.col
     rules = {
@@ -56,7 +56,7 @@ def with_broken_rules(tables: dict[str, DataFrame], table: str,
     for field in schema.fields:
         if not field.nullable:
             rules.append(F.when(F.col(field.name).isNull(), F.lit(f"not_null:{field.name}")))
-    for column, predicate in _checks(table):
+    for column, predicate in _value_checks(table):
         rules.append(F.when(F.col(column).isNotNull() & ~predicate, F.lit(f"check:{column}")))
     for column, parent in FOREIGN_KEYS.get(table, []):
         parent_key = STORE_TABLES[parent].fields[0].name
