@@ -235,8 +235,11 @@ def search_transactions(ledger: DataFrame, from_date=None, to_date=None, tz: str
 
 def transaction_ledger(ledger: DataFrame, orders: DataFrame) -> DataFrame:
     """Each ledger row with the customer name of its order among all orders, or null."""
+    from shopframe.operators.skew import lookup_join
+
     names = orders.select(F.col("id").alias("_oid"), "customer_name")
-    return (ledger.join(names, ledger["order_id"] == names["_oid"], "left")
+    # Broadcast when the orders are counted few; else only hot orders are salted.
+    return (lookup_join(ledger, names, "order_id", "_oid", ["id"], how="left")
             .select("id", "order_id", "type", "amount", "method", "note", "created_at",
                     "customer_name"))
 

@@ -99,3 +99,13 @@ def test_replay_is_the_same_without_broadcasts(spark, small_dir, monkeypatch):
     split = commands.replay_orders(
         s.shop_orders, commands.validate_commands(s.order_commands, s.shop_orders, s.profiles)).collect()
     assert_same_rows(split, broadcast)
+
+
+@pytest.mark.parametrize("name", ["transaction_ledger", "export_transactions", "status_timeline"])
+def test_lookups_are_the_same_without_broadcasts(spark, small_dir, monkeypatch, name):
+    from shopframe import jobs
+    from shopframe.operators import skew
+
+    broadcast = getattr(jobs, name)(spark, small_dir).collect()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(getattr(jobs, name)(spark, small_dir).collect(), broadcast)
