@@ -419,7 +419,8 @@ def apply_account_changes_published(spark: SparkSession, store_dir: str) -> Data
     """Publish the new profiles and the rejected changes; return the profiles."""
     out = store_plans.apply_account_changes(spark, _store(spark, store_dir),
                                             new_run_dir(spark, "account-changes"))
-    return published(spark, out, "profiles")
+    return published(spark, out, "profiles").select(
+        "id", "email", "is_admin", "status", "deleted_at", "created_at")
 
 
 # Feeds and data quality ----------------------------------------------------------
