@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopframe.llm.batches import map_batches
 from shopframe.llm.bitmap import collect_bitmap, in_bitmap
 from shopframe.llm.words import word_blocks
 
@@ -47,8 +48,8 @@ def item_windows(items: DataFrame, item_id: str, text: str, window_words: int =
                 [pa.array(ids, pa.string()), pa.array(words, pa.list_(pa.string())), pa.array(hashes, pa.list_(pa.int64()))],
                 ["item_id", "window", "shingles"])
 
-    return (items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
-            .mapInArrow(cut, "item_id string, window array<string>, shingles array<bigint>"))
+    rows = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
+    return map_batches(rows, cut, "item_id string, window array<string>, shingles array<bigint>")
 
 
 def shingle_frequencies(docs: DataFrame, text: str, wanted: np.ndarray, sizes: list[int]) -> DataFrame:
@@ -65,7 +66,7 @@ def shingle_frequencies(docs: DataFrame, text: str, wanted: np.ndarray, sizes: l
             yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n.astype(np.int64))],
                                              ["shingle", "n"])
 
-    return (docs.select(text).mapInArrow(count, "shingle bigint, n bigint")
+    return (map_batches(docs.select(text), count, "shingle bigint, n bigint")
             .groupBy("shingle").agg(F.sum("n").alias("n")))
 
 
@@ -112,8 +113,9 @@ def prefix_matches(docs: DataFrame, wanted: np.ndarray, sizes: list[int], window
                     ["doc_id", "row_key", "n_words", "shingle", "place", "before", "context"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "row_key", "text").mapInArrow(
-        probe, f"doc_id {kind}, row_key bigint, n_words bigint, shingle bigint, place bigint, before bigint, context string")
+    return map_batches(
+        docs.select("doc_id", "row_key", "text"), probe,
+        f"doc_id {kind}, row_key bigint, n_words bigint, shingle bigint, place bigint, before bigint, context string")
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",

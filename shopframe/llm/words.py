@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+BLOCK_TEXTS = 1 << 15
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -87,11 +88,11 @@ class Words:
         last = np.repeat(self.first[1:], self.counts())
         return np.arange(len(self.hashes)) + size <= last
 
-    def sequence_hashes(self) -> np.ndarray:
+    def sequence_hashes(self, seed: int = 0) -> np.ndarray:
         """Hash of each text's whole word sequence (0 for a text without words)."""
         order = np.arange(len(self.hashes)) - np.repeat(self.first[:-1], self.counts())
-        total = np.concatenate([[np.uint64(0)], np.cumsum(mix(self.hashes + order.astype(np.uint64) * np.uint64(_BASE)),
-                                                          dtype=np.uint64)])
+        placed = mix(self.hashes + np.uint64(seed) + order.astype(np.uint64) * np.uint64(_BASE))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(placed, dtype=np.uint64)])
         return total[self.first[1:]] - total[self.first[:-1]]
 
 
@@ -126,6 +127,6 @@ def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     start = 0
     while start < len(texts):
         end = int(np.searchsorted(offsets, offsets[start] + block_bytes, "right")) - 1
-        end = min(max(end, start + 1), len(texts))
+        end = min(max(end, start + 1), start + BLOCK_TEXTS, len(texts))
         yield start, end, _hash_block(data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start])
         start = end
