@@ -94,7 +94,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -109,11 +109,11 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = checkpoint_root(spark)
     if "://" in root and not root.startswith("file:"):
-        _SHIPPED.add(id(sc))
+        _SHIPPED.add(sc.applicationId)
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(new_run_dir(spark, "package"), "shopframe.zip")
@@ -124,4 +124,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
