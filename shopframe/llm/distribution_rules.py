@@ -1,8 +1,8 @@
 """Quality rules for documents: repetition limits and divergence from language references.
 
 Each document's histograms of character classes and of common words are compared with the mean
-histograms of its language by Jensen-Shannon distance. Short documents have noisy histograms, so each
-comparison needs a minimum length. Everything is column expressions; texts are read once.
+histograms of its language by Jensen-Shannon distance. Short documents have noisy histograms: the
+distance allowed falls with the length, and each comparison needs a minimum length. Everything is column expressions; texts are read once.
 """
 
 from __future__ import annotations
@@ -35,10 +35,11 @@ OTHER_CHARACTERS = {
 REPEAT_WINDOW = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-LEAST_CHARACTERS = 40
+LEAST_CHARACTERS = 100
 LEAST_COMMON_WORDS = 20
-MOST_CHARACTER_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.6
+# Largest distance of a very long document, and the noise allowed for: it is divided by the root of the length.
+MOST_CHARACTER_DISTANCE, CHARACTER_NOISE = 0.12, 3.0
+MOST_WORD_DISTANCE, WORD_NOISE = 0.22, 1.0
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -156,8 +157,8 @@ def judge_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
                         distance(0, lambda _: F.col("classes")))
     words = F.when(F.col("n_words") >= LEAST_COMMON_WORDS, distance(1, _word_counts))
     judged = measures.withColumns({"base_failed": _base_failed(), "character_distance": characters, "word_distance": words})
-    near = (F.coalesce(F.col("character_distance") <= most_character_distance, F.lit(True))
-            & F.coalesce(F.col("word_distance") <= most_word_distance, F.lit(True)))
+    near = (F.coalesce(F.col("character_distance") <= most_character_distance + CHARACTER_NOISE / F.sqrt("n_chars"), F.lit(True))
+            & F.coalesce(F.col("word_distance") <= most_word_distance + WORD_NOISE / F.sqrt("n_words"), F.lit(True)))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & near).alias("kept"), "character_distance", "word_distance")
 
