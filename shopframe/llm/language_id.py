@@ -24,6 +24,7 @@ LARGEST_GRAM = 4
 FEATURES = 1 << 15
 TEXTS_PER_LANGUAGE = 600
 LANDMARKS_PER_LANGUAGE = 100
+MOST_LANDMARKS = 1200
 MOST_LANGUAGES = 100
 RIDGE = 1e-3
 BLOCK_TEXTS = 64
@@ -77,21 +78,32 @@ class LanguageModel:
         return (present @ self.weights) / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
 
 
-def fit_kernel_ridge(present: np.ndarray, labels: np.ndarray, landmarks_per_language: int = LANDMARKS_PER_LANGUAGE,
+def _unit_rows(bits: np.ndarray) -> np.ndarray:
+    """Presence rows of length one from their packed bits."""
+    present = np.unpackbits(bits, axis=1).astype(np.float32)
+    present /= np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+    return present
+
+
+def fit_kernel_ridge(bits: np.ndarray, labels: np.ndarray, landmarks_per_language: int = LANDMARKS_PER_LANGUAGE,
                      ridge: float = RIDGE) -> LanguageModel:
-    """One-versus-rest kernel ridge regression on Nyström features."""
+    """One-versus-rest kernel ridge regression on Nyström features of packed presence rows.
+
+    Only the landmarks are unpacked as a whole; the other rows meet them in blocks.
+    """
     languages = sorted(set(labels))
-    unit = present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
-    landmarks = unit[np.concatenate([np.flatnonzero(labels == x)[:landmarks_per_language] for x in languages])]
+    landmarks_per_language = min(landmarks_per_language, MOST_LANDMARKS // len(languages))
+    landmarks = _unit_rows(bits[np.concatenate([np.flatnonzero(labels == x)[:landmarks_per_language] for x in languages])])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     sound = values > 1e-6 * values.max()
     root = vectors[:, sound] / np.sqrt(values[sound])
-    features = (unit @ landmarks.T) @ root
+    kernel = np.concatenate([_unit_rows(bits[i:i + BLOCK_TEXTS]) @ landmarks.T for i in range(0, len(bits), BLOCK_TEXTS)])
+    features = kernel @ root
     target = (labels[:, None] == np.array(languages)[None, :]).astype(np.float64)
     weight = 1 / np.maximum(target.sum(axis=0), 1) @ target.T
     normal = features.T @ (features * weight[:, None]) + ridge * np.eye(features.shape[1])
     coefficients = np.linalg.solve(normal, features.T @ (target * weight[:, None]))
-    return LanguageModel(languages, (landmarks.T @ (root @ coefficients)).astype(np.float32))
+    return LanguageModel(languages, (landmarks.T @ (root @ coefficients).astype(np.float32)))
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -117,8 +129,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     sample = rows.where(drawn).groupBy("lang", F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
     found = map_batches(sample.select("text", "lang"), pack, "lang string, grams binary").orderBy("lang", "grams").toPandas()
-    present = np.unpackbits(np.stack([np.frombuffer(x, np.uint8) for x in found["grams"]]), axis=1).astype(np.float32)
-    return fit_kernel_ridge(present, found["lang"].to_numpy(str))
+    return fit_kernel_ridge(np.stack([np.frombuffer(x, np.uint8) for x in found["grams"]]), found["lang"].to_numpy(str))
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
