@@ -32,6 +32,10 @@ def _word_bytes() -> np.ndarray:
 
 _WORD_BYTES = _word_bytes()
 _IS_WORD = _WORD_BYTES > 0
+#: Every byte but ASCII white space, as it is: the words between blanks.
+CHUNK_BYTES = np.array([0 if b == 32 or 9 <= b <= 13 else b + 1 for b in range(256)], np.uint64)
+#: The same with ASCII letters lower-cased.
+LOWER_CHUNK_BYTES = np.where((CHUNK_BYTES > ord("A")) & (CHUNK_BYTES <= ord("Z") + 1), CHUNK_BYTES + 32, CHUNK_BYTES)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -99,9 +103,10 @@ class Words:
 _LOWER = {ord(c): c.lower() for c in map(chr, range(ord("A"), ord("Z") + 1))}
 
 
-def _hash_block(data: np.ndarray, bounds: np.ndarray) -> Words:
+def _hash_block(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Words:
     """Words of the texts that lie between the given byte bounds of one block."""
-    word = _IS_WORD[data]
+    coded = word_bytes[data]
+    word = coded > 0
     before = np.concatenate([[False], word[:-1]]) if len(word) else word
     after = np.concatenate([word[1:], [False]]) if len(word) else word
     inner = bounds[(bounds > 0) & (bounds < len(data))]
@@ -110,15 +115,16 @@ def _hash_block(data: np.ndarray, bounds: np.ndarray) -> Words:
     starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
     up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_WORD_BYTES[data] * up[:len(data)], out=total[1:])
+    np.cumsum(coded * up[:len(data)], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(data, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
-def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
+def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES,
+                word_bytes: np.ndarray = _WORD_BYTES) -> Iterator[tuple[int, int, Words]]:
     """Yield (start, end, words of the texts start to end - 1) until all texts are done.
 
-    A null text counts as an empty one.
+    A null text counts as an empty one. ``word_bytes`` gives each byte's value, 0 for those between words.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, values = texts.buffers()
@@ -128,5 +134,5 @@ def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
     while start < len(texts):
         end = int(np.searchsorted(offsets, offsets[start] + block_bytes, "right")) - 1
         end = min(max(end, start + 1), start + BLOCK_TEXTS, len(texts))
-        yield start, end, _hash_block(data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start])
+        yield start, end, _hash_block(data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start], word_bytes)
         start = end
