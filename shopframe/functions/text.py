@@ -49,7 +49,7 @@ def like_term(term: str) -> str:
     A backslash escapes '%', '_' or another backslash; before any other
     character it stands for that character, and a trailing one is dropped.
     """
-    term = re.sub(r"\\(?![%_\\])", "", term)
+    term = re.sub(r"\\(.?)", lambda m: m[0] if m[1] and m[1] in "%_\\" else m[1], term, flags=re.S)
     return f"%{term}%"
 
 

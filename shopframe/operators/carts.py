@@ -124,6 +124,5 @@ def stale_carts(events: DataFrame, idle_days: int = 30) -> DataFrame:
     idle = (F.unix_micros(F.col("_newest")) - F.unix_micros(F.col("last_event_at"))) / F.lit(86_400_000_000.0)
     # ``newest`` is a single row.
     joined = totals.join(last, "cart_id").crossJoin(F.broadcast(newest))
-    return (joined.withColumn("idle_days", F.round(idle, 3))
-            .where(F.col("idle_days") > idle_days)
+    return (joined.where(idle > idle_days).withColumn("idle_days", F.round(idle, 3))
             .select("cart_id", "last_event_at", "idle_days", "line_count", "units", "subtotal"))

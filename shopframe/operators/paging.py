@@ -7,7 +7,7 @@ Two plans, both free of a single-partition window over the whole listing:
 
 * a page asks for at most ``b + 1`` rows, so Spark runs a top-k per partition
   (``TakeOrderedAndProject`` with an offset) and numbers the few rows left;
-* an unpaged listing is range-partitioned by the sort order, each partition
+* an unpaged listing is range-partitioned by the sort order and written once, each partition
   counts its rows, and a row's position is the rows in earlier partitions
   (a table with one row per partition) plus its place inside its own.
 """
@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopframe.session import new_run_dir
+
+
 def newest_first() -> list[Column]:
     """created_at descending, ties by id ascending."""
     return [F.col("created_at").desc(), F.col("id").asc()]
@@ -26,10 +29,16 @@ def newest_first() -> list[Column]:
 
 def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
                 base: int = 0) -> DataFrame:
-    """Add the zero-based (plus ``base``) place of each row in ``order`` to every row."""
-    ordered = df.orderBy(*order)
-    tagged = (ordered.withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()))
+    """Add the zero-based (plus ``base``) place of each row in ``order`` to every row.
+
+    The sorted rows are written to the shared folder first: a sort that runs twice may cut its
+    partitions at other rows, and the counts would no longer fit.
+    """
+    spark = df.sparkSession
+    folder = f"{new_run_dir(spark, 'numbered')}/rows"
+    (df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
+     .write.parquet(folder))
+    tagged = spark.read.parquet(folder)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
@@ -57,7 +66,7 @@ def page(df: DataFrame, order: Sequence[Column], start: int | None = None,
         return number_rows(df, order, name).where(F.col(name) >= start)
     end = int(end)
     if end < start:
-        return number_rows(df.limit(0), order, name)
+        return df.limit(0).withColumn(name, F.lit(0).cast("long"))
     if end >= TOP_K_LIMIT:
         return number_rows(df, order, name).where(F.col(name).between(start, end))
     top = df.orderBy(*order).offset(start).limit(end - start + 1)
