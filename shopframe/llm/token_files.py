@@ -12,6 +12,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.llm.batches import map_batches
+from shopframe.llm.words import CHUNK_BYTES, LOWER_CHUNK_BYTES, Words, word_blocks
 from shopframe.session import new_run_dir
 
 PARQUET_OPTIONS = {
@@ -29,65 +31,74 @@ PARQUET_OPTIONS = {
     "parquet.page.size": str(1 << 20),
     "parquet.page.row.count.limit": "2000",
 }
-CACHED_CHUNKS = 1_000_000
-CACHED_LENGTH = 40
-BLOCK_CHARS = 4_000_000
+KNOWN_CHUNKS = 1_500_000
+BLOCK_BYTES = 2 << 20
+WHOLE_TEXTS = 200
 
 
 class Encoder:
-    """Token ids of texts as bytes of little-endian 32-bit integers.
+    """Token ids of whole texts, with an end id after each.
 
-    With a tokenizer that ignores white space, a text's ids are those of its chunks between
-    blanks one after the other; short chunks are then encoded once and remembered, up to
-    ``CACHED_CHUNKS`` of them. Other tokenizers get whole texts.
+    With a tokenizer that ignores white space, a text's ids are those of its chunks between blanks one after the other.
+    Each distinct chunk (told by a 64-bit hash) is then encoded once and remembered, up to ``KNOWN_CHUNKS`` of
+    them, and blocks of texts are put together from the remembered ids. Other tokenizers get whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
-        apart = [self._ids(x) for x in ("ab,", "cd", "e.")]
-        self.by_chunk = self._ids(" ab, cd\n\t  e. ") == b"".join(apart)
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _batch(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
+        apart, whole, upper, lower = self._batch(["ab,", " ab, cd\n\t  ab, ", "QZ", "qz"])
+        self.by_chunk = whole == apart + self._batch(["cd"])[0] + apart
+        self.chunk_bytes = LOWER_CHUNK_BYTES if upper == lower else CHUNK_BYTES
+        self._forget()
+
+    def _forget(self) -> None:
+        self.slots: dict[int, int] = {}
+        self.ids = np.array([self.end_id], np.int32)
+        self.starts, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
+
+    def _batch(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(self.slots.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+
+    def _slots_of(self, words: Words) -> np.ndarray:
+        """Where the ids of each word are remembered; new words are encoded first."""
+        hashes, first, again = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.slots) + len(hashes) > KNOWN_CHUNKS:
+            self._forget()
+        new = self._find(hashes) < 0
+        data = words.data.tobytes()
+        found = self._batch([data[words.starts[i]:words.ends[i]].decode("utf-8", "replace") for i in first[new]])
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.slots.update(zip(hashes[new].tolist(), range(len(self.starts), len(self.starts) + len(found))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
+        return self._find(hashes)[again]
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Start, ids and numbers of ids of consecutive blocks of texts; null counts as empty."""
         if not self.by_chunk:
-            return self._batch(texts)
-        chunks = [x.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for x in texts]
-        new = list(set().union(*chunks).difference(self.known))
-        if len(self.known) + len(new) > CACHED_CHUNKS:
-            self.known = {"": b""}
-            new = list(set().union(*chunks).difference(self.known))
-        self.known.update(zip(new, self._batch(new)))
-        out = [b"".join(map(self.known.__getitem__, x)) for x in chunks]
-        for chunk in new:
-            if len(chunk) > CACHED_LENGTH:
-                del self.known[chunk]
-        return out
-
-
-@functools.lru_cache(maxsize=2)
-def _encoder(definition: str) -> Encoder:
+            for start in range(0, len(texts), WHOLE_TEXTS):
+                found = self._batch([x.as_py() or "" for x in texts[start:start + WHOLE_TEXTS]])
+                yield start, np.array([i for ids in found for i in (*ids, self.end_id)], np.int32), np.array([len(x) + 1 for x in found])
+            return
+        for start, _, words in word_blocks(texts, BLOCK_BYTES, self.chunk_bytes):
+            slots = np.insert(self._slots_of(words), words.first[1:], 0)
+            lengths = self.lengths[slots]
+            upto = np.cumsum(lengths)
+            ids = self.ids[np.repeat(self.starts[slots] - upto + lengths, lengths) + np.arange(upto[-1])]
+            ends = upto[words.first[1:] + np.arange(len(words.first) - 1)]
+            yield start, ids, np.diff(ends, prepend=0)
+
+
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, end_id: int) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(definition)
-
-
-def _text_blocks(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Start and texts of runs that hold about ``BLOCK_CHARS`` characters; null counts as empty."""
-    start, size, block = 0, 0, []
-    for i, text in enumerate(texts):
-        block.append(text.as_py() or "")
-        size += len(block[-1])
-        if size >= BLOCK_CHARS or i == len(texts) - 1:
-            yield start, block
-            start, size, block = i + 1, 0, []
+    return Encoder(definition, end_id)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
@@ -98,18 +109,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = _encoder(definition), 0
+        encoder, before = _encoder(definition, end_id), 0
         for batch in batches:
-            for start, texts in _text_blocks(batch.column(1)):
-                found = encoder.encode(texts)
-                ids = np.frombuffer(b"".join([x + end for x in found]), np.int32)
-                lengths = np.array([len(x) // 4 + 1 for x in found], np.int64)
+            for start, ids, lengths in encoder.encode(batch.column(1)):
                 offsets = np.concatenate([[0], np.cumsum(lengths)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[start:start + len(texts)], pa.array(before + offsets[:-1]), pa.array(lengths),
+                    [batch.column(0)[start:start + len(lengths)], pa.array(before + offsets[:-1]), pa.array(lengths),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))],
                     ["doc_id", "start_in_file", "n_tokens", "ids"])
                 before += int(offsets[-1])
