@@ -17,7 +17,7 @@ from shopframe.operators.feeds import FEED_NAMES
 from shopframe.operators.paging import match_counts as count_listings
 from shopframe.plans import orders as order_plans
 from shopframe.plans import store as store_plans
-from shopframe.plans.publish import published
+from shopframe.plans.publish import publish, publish_added, published
 from shopframe.session import configure, new_run_dir
 from shopframe.sources.csv_reports import read_csv
 from shopframe.sources.csv_reports import write_csv as write_report
@@ -257,29 +257,41 @@ def apply_status_changes(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def append_status_log(spark: SparkSession, store_dir: str) -> DataFrame:
-    """New status-log rows from accepted status commands."""
-    return commands.append_status_log(_validated(_store(spark, store_dir))).drop("id")
+    """New status-log rows from accepted status commands; publishes the log with them."""
+    s = _store(spark, store_dir)
+    rows = commands.append_status_log(_validated(s))
+    return publish_added(spark, s, "order_status_log", rows, new_run_dir(spark, "status-log")).drop("id")
 
 
 def auto_payments(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Payments created on an order's first delivery."""
+    """Payments created on an order's first delivery; publishes the ledger with them."""
     s = _store(spark, store_dir)
-    return commands.auto_payments(_validated(s), s.ledger).drop("id")
+    validated = _validated(s)
+    rows = commands.auto_payments(validated, s.ledger).withColumn("type", F.lit("payment"))
+    return publish_added(spark, s, "ledger", rows, new_run_dir(spark, "payments")).drop("id", "type")
 
 
 def record_refunds(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Refund ledger rows from accepted refund commands."""
-    return commands.record_refunds(_validated(_store(spark, store_dir))).drop("id")
+    """Refund ledger rows from accepted refund commands; publishes the ledger and the refunded orders."""
+    s = _store(spark, store_dir)
+    validated = _validated(s)
+    rows = commands.record_refunds(validated).withColumn("type", F.lit("refund"))
+    refunded = commands.replay_orders_full(s.shop_orders, validated.where(F.col("kind") == "refund"))
+    return publish_added(spark, s, "ledger", rows, new_run_dir(spark, "refunds"), shop_orders=refunded).drop("id", "type")
 
 
 def record_payouts(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Payout ledger rows from accepted payout commands."""
-    return commands.record_payouts(_validated(_store(spark, store_dir))).drop("id")
+    """Payout ledger rows from accepted payout commands; publishes the ledger with them."""
+    s = _store(spark, store_dir)
+    validated = _validated(s)
+    rows = commands.record_payouts(validated).withColumn("type", F.lit("payout"))
+    return publish_added(spark, s, "ledger", rows, new_run_dir(spark, "payouts")).drop("id", "type")
 
 
 def status_notifications(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Customer e-mail for every accepted status change."""
-    return commands.status_notifications(_validated(_store(spark, store_dir)))
+    """Customer e-mail for every accepted status change, published as the outbox."""
+    rows = commands.status_notifications(_validated(_store(spark, store_dir)))
+    return published(spark, publish(spark, {"outbox": rows}, new_run_dir(spark, "outbox")), "outbox")
 
 
 # Sources -------------------------------------------------------------------
@@ -302,9 +314,10 @@ def user_directory(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def provision_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    """New profiles from first sign-ups of unknown accounts."""
+    """New profiles from first sign-ups of unknown accounts; publishes the profiles with them."""
     s = _store(spark, store_dir)
-    return accounts.provision_profiles(s.account_changes, s.profiles)
+    rows = accounts.provision_profiles(s.account_changes, s.profiles)
+    return publish_added(spark, s, "profiles", rows, new_run_dir(spark, "profiles"))
 
 
 def apply_account_changes(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -372,8 +385,9 @@ def resolve_payment_method(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def place_orders(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Orders placed from the valid checkouts."""
+    """Orders placed from the valid checkouts; publishes orders, items and rejected checkouts."""
     s = _store(spark, store_dir)
+    order_plans.checkout_orders(spark, s, new_run_dir(spark, "placed-orders"))
     return checkout.place_orders(s.checkouts, s.payment_methods)
 
 
@@ -402,9 +416,12 @@ def upsert_products(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def delete_products(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Catalog deletes: done or why not."""
+    """Catalog deletes: done or why not; publishes the catalog without the deleted products."""
     s = _store(spark, store_dir)
-    return products.delete_products(s.product_changes, s.products, s.profiles, s.order_items)
+    deletes = products.delete_products(s.product_changes, s.products, s.profiles, s.order_items)
+    gone = deletes.where("deleted").select(F.col("product_id").alias("id"))
+    publish(spark, {"products": s.products.join(gone, "id", "left_anti")}, new_run_dir(spark, "catalog-deletes"))
+    return deletes
 
 
 def apply_product_changes(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -458,14 +475,18 @@ def ingest_store_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
 # Reports -----------------------------------------------------------------------
 
 def export_transactions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Ledger rows as CSV report rows."""
+    """Ledger rows as CSV report rows, also written as a CSV report."""
     s = _store(spark, store_dir)
-    return reports.export_transactions(s.ledger, s.shop_orders)
+    rows = reports.export_transactions(s.ledger, s.shop_orders)
+    write_report(rows, f"{new_run_dir(spark, 'export')}/{reports.report_name('transactions')}")
+    return rows
 
 
 def export_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Daily revenue as CSV report rows."""
-    return reports.export_revenue(_store(spark, store_dir).shop_orders, "day")
+    """Daily revenue as CSV report rows, also written as a CSV report."""
+    rows = reports.export_revenue(_store(spark, store_dir).shop_orders, "day")
+    write_report(rows, f"{new_run_dir(spark, 'export')}/{reports.report_name('revenue', period='day')}")
+    return rows
 
 
 def finance_exports(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -476,9 +497,10 @@ def finance_exports(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def finance_dashboard(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The finance screen's headline figures."""
+    """The finance screen's headline figures; publishes them with its series, lists and ledger page."""
     s = _store(spark, store_dir)
-    return reports.finance_dashboard(s.shop_orders, s.ledger).summary
+    out = publish(spark, vars(reports.finance_dashboard(s.shop_orders, s.ledger)), new_run_dir(spark, "dashboard"))
+    return published(spark, out, "summary")
 
 
 def write_csv(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -13,20 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.sources.schemas import ALL_TABLES
-from shopframe.sources.store import conform
+from shopframe.sources.store import Store, conform, table_path
 
 MANIFEST = "_PUBLISHED"
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> str:
-    """Write every table under ``out_dir``/name as Parquet, then the manifest.
+    """Write every table where a ``Store`` of ``out_dir`` reads it, then the manifest.
 
     Store tables are written with their declared columns and types.
     """
     for name, df in tables.items():
         if name in ALL_TABLES:
             df = conform(df, name)
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").parquet(table_path(out_dir, name))
     manifest = spark.createDataFrame([(name,) for name in tables], "table string")
     manifest.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/{MANIFEST}")
     return out_dir
@@ -37,4 +37,13 @@ def published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     names = {r.value for r in spark.read.text(f"{out_dir}/{MANIFEST}").collect()}
     if name not in names:
         raise ValueError(f"{name} is not published in {out_dir}")
-    return spark.read.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(table_path(out_dir, name))
+
+
+def publish_added(spark: SparkSession, store: Store, name: str, rows: DataFrame, out_dir: str,
+                  **others: DataFrame) -> DataFrame:
+    """Publish a store table with ``rows`` added, together with ``others``; return the added rows as written."""
+    rows.write.mode("errorifexists").parquet(table_path(out_dir, f"added_{name}"))
+    added = spark.read.parquet(table_path(out_dir, f"added_{name}"))
+    publish(spark, {name: store.table(name).unionByName(conform(added, name)), **others}, out_dir)
+    return added

@@ -1,8 +1,8 @@
 """Typed scans of the store tables.
 
 A store folder holds one Parquet table per name (``{root}/{name}.parquet``).
-Every read uses the declared schema, so a file whose types do not match fails
-the job instead of silently changing types.
+Every read uses the declared schema, so a file whose types do not match or that
+lacks a column fails the job instead of silently changing types or giving nulls.
 """
 
 from __future__ import annotations
@@ -25,7 +25,11 @@ def read_table(spark: SparkSession, root: str, name: str,
     """Read one store table or feed with its declared schema; optionally named columns, in order."""
     if name not in ALL_TABLES:
         raise ValueError(f"unknown store table: {name}")
-    df = spark.read.schema(ALL_TABLES[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    missing = set(ALL_TABLES[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    df = spark.read.schema(ALL_TABLES[name]).parquet(path)
     if columns:
         df = df.select(*columns)
     return df

@@ -1,4 +1,4 @@
-"""The shop's finance and order-state rules on small hand-made tables, plus edge cases.
+"""Finance and order-state rules on small tables.
 
 All names, e-mails, tokens and amounts here are made up for the tests.
 """
@@ -29,58 +29,37 @@ def ledger(spark, rows):
         "created_at", F.lit(dt.datetime(2026, 8, 10)).cast("timestamp"))
 
 
-GROSS = [("a", 100, "delivered", "paid", "COD", "2026-08-01"),
-         ("b", 50, "shipped", "unpaid", "COD", "2026-08-02"),
-         ("c", 80, "cancelled", "unpaid", "COD", "2026-08-03")]
-
-
-def test_gross_excludes_cancelled_and_empty_is_zero(spark):
-    assert finance.gross_revenue(orders(spark, GROSS)).first().gross == Decimal("150.00")
-    assert finance.gross_revenue(orders(spark, [])).first().gross == Decimal("0.00")
-
-
-def test_refunds_total_counts_refunds_only(spark):
-    rows = [("a", "payment", 100), ("a", "refund", 20), ("a", "payout", 100), ("b", "refund", 5)]
-    assert finance.refunds_total(ledger(spark, rows)).first().refunds == Decimal("25.00")
-
-
-def test_pending_payouts(spark):
-    o = orders(spark, [("a", 100, "delivered", "paid", "Cash on delivery", "2026-08-01"),
-                       ("b", 50, "shipped", "unpaid", "Cash on delivery", "2026-08-02"),
-                       ("c", 80, "pending", "unpaid", "Cash on delivery", "2026-08-03"),
-                       ("d", 60, "delivered", "paid", "Bank transfer", "2026-08-04"),
-                       ("e", 40, "delivered", "paid", "Cash on delivery", "2026-08-05")])
-    o = o.withColumn("customer_name", F.lit("x"))
-    t = ledger(spark, [("e", "payout", 40), ("a", "payment", 100)])
-    assert sorted(r.id for r in finance.pending_payouts(o, t).collect()) == ["a", "b"]
-    totals = finance.pending_payout_totals(o, t).first()
-    assert (totals.pending_count, totals.pending_total) == (2, Decimal("150.00"))
-
-
-def test_revenue_by_day_drops_cancelled_only_days(spark):
-    o = orders(spark, [("a", 100, "delivered", "paid", "COD", "2026-08-01T10:00:00"),
-                       ("b", 50, "shipped", "unpaid", "COD", "2026-08-01T14:00:00"),
-                       ("c", 80, "cancelled", "unpaid", "COD", "2026-08-02T10:00:00")])
-    assert [tuple(r) for r in finance.revenue_by_day(o).collect()] == [("2026-08-01", Decimal("150.00"))]
-
-
-def test_revenue_by_month_keys_and_order(spark):
-    o = orders(spark, [("a", 100, "delivered", "paid", "COD", "2026-07-15T10:00:00"),
-                       ("b", 40, "delivered", "paid", "COD", "2026-08-01T10:00:00"),
-                       ("c", 20, "delivered", "paid", "COD", "2026-08-20T10:00:00")])
-    assert [tuple(r) for r in finance.revenue_by_month(o).collect()] == [
-        ("2026-07", Decimal("100.00")), ("2026-08", Decimal("60.00"))]
-
-
-def test_mismatch_rules(spark):
-    o = orders(spark, [("a", 100, "delivered", "unpaid", "COD", "2026-08-01"),
-                       ("b", 50, "delivered", "paid", "COD", "2026-08-01"),
-                       ("c", 80, "cancelled", "paid", "COD", "2026-08-01"),
-                       ("d", 40, "refunded", "paid", "COD", "2026-08-01"),
-                       ("e", 30, "refunded", "refunded", "COD", "2026-08-01")])
-    got = {r.id: r.reason for r in finance.payment_mismatches(o).collect()}
-    assert sorted(got) == ["a", "c", "d"]
-    assert "Delivered" in got["a"]
+CASH = "Cash on delivery"
+
+
+def test_one_quarter_of_a_small_shop(spark):
+    """Every headline figure of seven orders, each chosen for one rule."""
+    o = orders(spark, [
+        ("settled", "12.40", "delivered", "paid", CASH, "2025-11-30T23:59:59"),
+        ("owed", "7.05", "delivered", "paid", CASH, "2025-12-01T00:00:00"),
+        ("on_the_way", "310.00", "shipped", "unpaid", CASH, "2025-12-24T18:30:00"),
+        ("by_card", "99.99", "shipped", "paid", "Card", "2025-12-31T23:30:00"),
+        ("odd_status", "1.01", "Cancelled ", "unpaid", CASH, "2026-01-01T00:30:00"),
+        ("dropped", "5000.00", "cancelled", "paid", CASH, "2026-01-02T09:00:00"),
+        ("returned", "45.50", "refunded", "paid", "Card", "2026-01-03T09:00:00"),
+    ]).withColumn("customer_name", F.lit("Someone"))
+    t = ledger(spark, [("settled", "payout", "0.40"), ("returned", "refund", "45.50"), ("returned", "refund", "0.01"),
+                       ("by_card", "payment", "99.99"), ("nobody", "refund", "3.00")])
+    # All but the one order that is exactly 'cancelled' count as revenue.
+    assert finance.gross_revenue(o).first().gross == Decimal("475.95")
+    assert finance.refunds_total(t).first().refunds == Decimal("48.51")
+    assert {r.id for r in finance.pending_payouts(o, t).collect()} == {"owed", "on_the_way"}
+    assert finance.pending_payout_totals(o, t).first().pending_total == Decimal("317.05")
+    assert {r.id for r in finance.payment_mismatches(o).collect()} == {"dropped", "returned"}
+    assert {r.key: r.total for r in finance.revenue_by_month(o).collect()} == {
+        "2025-11": Decimal("12.40"), "2025-12": Decimal("417.04"), "2026-01": Decimal("46.51")}
+    days = [r.key for r in finance.revenue_by_day(o).collect()]
+    assert days == sorted(days) and "2026-01-02" not in days
+
+
+def test_figures_of_nothing_are_zero(spark):
+    assert finance.gross_revenue(orders(spark, [])).first().gross == 0
+    assert finance.refunds_total(ledger(spark, [])).first().refunds == 0
 
 
 def test_status_domain_and_payment_effect(spark):

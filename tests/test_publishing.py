@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import os
 import tempfile
 
@@ -13,7 +14,7 @@ from conftest import data_dir
 from shopframe.operators import checkout, reports
 from shopframe.plans import orders as order_plans
 from shopframe.plans import store as store_plans
-from shopframe.plans.publish import MANIFEST, published
+from shopframe.plans.publish import MANIFEST, publish_added, published
 from shopframe.sources.csv_reports import read_csv, write_csv
 from shopframe.sources.store import Store
 
@@ -36,18 +37,43 @@ def test_csv_round_trip_keeps_every_row(spark, out_dir, scale):
     want = table.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in table.columns]).collect()
     assert_same_rows(back, want)
     raw = b"".join(open(os.path.join(path, f), "rb").read() for f in sorted(os.listdir(path))
-                   if f.endswith(".csv"))
+                   if f.startswith("part-"))
     assert b'"say ""hi"""' in raw and b"\r\n" in raw
     with pytest.raises(Exception):
         write_csv(table, path)
 
 
+def test_line_breaks_in_reports_stay_as_they_are(spark, out_dir):
+    values = ["a\nb", "c\r\nd", "e\rf", 'g"h', ""]
+    path = write_csv(spark.createDataFrame([(v, "x") for v in values], "text string, other string"), f"{out_dir}/breaks")
+    found = []
+    for part in sorted(f for f in os.listdir(path) if f.startswith("part-")):
+        with open(os.path.join(path, part), encoding="utf-8", newline="") as file:
+            head, *rows = csv.reader(file)
+            assert head == ["text", "other"]
+            found += [r[0] for r in rows]
+    assert sorted(found) == sorted(values)
+
+
+def test_a_published_run_opens_as_a_store(spark, small_dir, out_dir):
+    stored = Store(spark, small_dir)
+    rows = stored.ledger.limit(3).withColumn("id", F.concat(F.lit("new-"), F.col("id")))
+    assert publish_added(spark, stored, "ledger", rows, out_dir).count() == 3
+    assert Store(spark, out_dir).ledger.count() == stored.ledger.count() + 3
+
+
+def test_a_missing_column_fails_the_load(spark, small_dir, out_dir):
+    Store(spark, small_dir).order_items.drop("product_id").write.parquet(f"{out_dir}/order_items.parquet")
+    with pytest.raises(ValueError, match="product_id"):
+        Store(spark, out_dir).order_items
+
+
 def test_finance_exports_names_and_headers(spark, small_dir, out_dir):
     s = Store(spark, small_dir)
     rows = store_plans.finance_exports(spark, s.shop_orders, s.ledger, out_dir, "2025-06-01", None,
                                        period="month")
     assert sorted(os.listdir(out_dir)) == ["revenue-month-2025-06-01-all", "transactions-2025-06-01-all"]
-    head = next(f for f in sorted(os.listdir(f"{out_dir}/transactions-2025-06-01-all")) if f.endswith(".csv"))
+    head = next(f for f in sorted(os.listdir(f"{out_dir}/transactions-2025-06-01-all")) if f.startswith("part-"))
     first = open(f"{out_dir}/transactions-2025-06-01-all/{head}", encoding="utf-8").readline()
     assert first.strip() == ",".join(f'"{c}"' for c in reports.TRANSACTION_COLUMNS)
     want = reports.export_transactions(s.ledger, s.shop_orders, "2025-06-01").collect()
@@ -60,7 +86,7 @@ def test_snapshot_ingest_quarantines_and_publishes(spark, out_dir):
     counts = store_plans.ingest_store_snapshot(spark, data_dir("odd"), out_dir).collect()
     assert all(r.rows_read == r.rows_kept + r.rows_quarantined for r in counts)
     assert os.path.isdir(f"{out_dir}/{MANIFEST}")
-    bad = spark.read.parquet(f"{out_dir}/quarantine/order_items")
+    bad = published(spark, out_dir, "quarantine/order_items")
     assert bad.where(F.size("broken") == 0).count() == 0
 
 
@@ -100,8 +126,8 @@ def test_checkout_rerun_adds_nothing(spark, small_dir, out_dir):
     for name in os.listdir(small_dir):
         if name.endswith(".parquet") and name not in ("shop_orders.parquet", "order_items.parquet"):
             os.symlink(os.path.join(small_dir, name), os.path.join(again, name))
-    os.symlink(f"{first}/shop_orders", f"{again}/shop_orders.parquet")
-    os.symlink(f"{first}/order_items", f"{again}/order_items.parquet")
+    for name in ("shop_orders.parquet", "order_items.parquet"):
+        os.symlink(f"{first}/{name}", f"{again}/{name}")
     second = order_plans.checkout_orders(spark, Store(spark, again), f"{out_dir}/second")
     assert published(spark, second, "receipts").count() == 0
     assert published(spark, second, "shop_orders").count() == published(spark, first, "shop_orders").count()
