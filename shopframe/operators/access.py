@@ -95,8 +95,9 @@ def visible_orders(callers: DataFrame, profiles: DataFrame, orders: DataFrame) -
     c = caller_flags(callers, profiles)
     o = orders.select(F.col("id").alias("order_id"), F.col("email").alias("order_email"),
                       F.col("token").alias("order_token"))
-    by_admin = (c.where("is_admin").select("caller_id")
-                .crossJoin(o.select("order_id")))
+    admins = c.where("is_admin").select("caller_id").distinct()
+    by_admin = admins.crossJoin(o.select("order_id"))
+    c = c.join(admins, "caller_id", "left_anti")
     holders = c.where(F.col("token").isNotNull()).select("caller_id", "token")
     by_token = holders.join(o, holders["token"] == o["order_token"]).select("caller_id", "order_id")
     owners = c.where(F.col("caller_email").isNotNull()).select("caller_id", "caller_email")
@@ -104,15 +105,16 @@ def visible_orders(callers: DataFrame, profiles: DataFrame, orders: DataFrame) -
     by_email = split_hot_join(o.select("order_id", "order_email"), owners, "order_email",
                               "caller_email", ["order_id"], how="inner")
     by_email = by_email.select("caller_id", "order_id")
-    return by_admin.unionByName(by_token).unionByName(by_email).distinct()
+    # Admins are in no other branch, so only the others' pairs can repeat.
+    return by_admin.unionByName(by_token.unionByName(by_email).distinct())
 
 
 def visible_order_items(callers: DataFrame, profiles: DataFrame, orders: DataFrame,
                         order_items: DataFrame) -> DataFrame:
     """Distinct (caller_id, item_id) pairs whose order the caller may read."""
     pairs = visible_orders(callers, profiles, orders)
-    items = order_items.select(F.col("id").alias("item_id"), "order_id")
-    return pairs.join(items, "order_id").select("caller_id", "item_id").distinct()
+    items = order_items.select(F.col("id").alias("item_id"), "order_id").distinct()
+    return pairs.join(items, "order_id").select("caller_id", "item_id")
 
 
 def visible_rows(profiles: DataFrame, products: DataFrame, payment_methods: DataFrame,

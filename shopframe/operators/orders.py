@@ -30,8 +30,13 @@ def nested_items(order_items: DataFrame, fields=("id", "product_id", "name", "pr
 
 
 def attach_items(orders: DataFrame, order_items: DataFrame, fields=("id", "product_id", "name",
-                 "price", "quantity"), name: str = "items", key: str = "id") -> DataFrame:
-    """Orders with their items nested (sorted by item id; empty when none)."""
+                 "price", "quantity"), name: str = "items", key: str = "id", few: bool = False) -> DataFrame:
+    """Orders with their items nested (sorted by item id; empty when none).
+
+    With ``few`` orders, such as one page, only their items are grouped.
+    """
+    if few:
+        order_items = order_items.join(orders.select(F.col(key).alias("order_id")), "order_id", "left_semi")
     nested = nested_items(order_items, fields, name)
     dtype = nested.schema[name].dataType
     joined = orders.join(nested, orders[key] == nested["order_id"], "left").drop(nested["order_id"])
@@ -60,7 +65,7 @@ def search_orders(orders: DataFrame, order_items: DataFrame, status: str | None
     if max_amount:
         rows = rows.where(F.col("total") <= F.lit(max_amount).cast(MONEY))
     found = page(rows.select("id", "email", "status", "total", "created_at"), newest_first(), start, end)
-    return attach_items(found, order_items).select(
+    return attach_items(found, order_items, few=end is not None).select(
         "id", "email", "status", "total", "created_at", "position", "items")
 
 
@@ -130,42 +135,33 @@ def order_detail_view(orders: DataFrame, order_items: DataFrame, log: DataFrame,
     history = (_with_actor(log, profiles)
                .groupBy("order_id")
                .agg(F.sort_array(F.collect_list(F.struct(
-                   F.col("created_at").alias("_t"), F.col("id").alias("_id"),
-                   F.col("status"), F.col("created_at"), F.col("actor"))), asc=True).alias("_h")))
+                   (-F.unix_micros("created_at")).alias("_t"), F.col("id").alias("_id"),
+                   F.col("status"), F.col("created_at"), F.col("actor")))).alias("_h")))
     money = (ledger.groupBy("order_id")
              .agg(F.sort_array(F.collect_list(F.struct(
-                 F.col("created_at").alias("_t"), F.col("id").alias("_id"), F.col("type"),
+                 (-F.unix_micros("created_at")).alias("_t"), F.col("id").alias("_id"), F.col("type"),
                  F.col("amount"), F.col("method"), F.col("note"), F.col("created_at")))).alias("_m")))
     base = orders.select("id", "status", "payment_status", "total")
-    sums = item_totals(order_items).select("order_id", "subtotal")
     out = attach_items(base, order_items)
-    out = out.join(sums, out["id"] == sums["order_id"], "left").drop("order_id")
     out = out.join(history, out["id"] == history["order_id"], "left").drop("order_id")
     out = out.join(money, out["id"] == money["order_id"], "left").drop("order_id")
-    # Newest first, ties by id: sort ascending by (time, id), then flip time groups.
+    # Both lists are sorted by the negative time, then by id: newest first.
     hist = F.transform(
-        F.array_sort(F.coalesce(F.col("_h"), F.array()),
-                     lambda a, b: _newest_first(a, b)),
+        F.coalesce(F.col("_h"), F.array()),
         lambda h: F.struct(h["status"].alias("status"), h["created_at"].alias("created_at"),
                            h["actor"].alias("actor")))
     txns = F.transform(
-        F.array_sort(F.coalesce(F.col("_m"), F.array()),
-                     lambda a, b: _newest_first(a, b)),
+        F.coalesce(F.col("_m"), F.array()),
         lambda m: F.struct(m["type"].alias("type"), m["amount"].alias("amount"),
                            m["method"].alias("method"), m["note"].alias("note"),
                            m["created_at"].alias("created_at")))
+    subtotal = F.aggregate("items", F.lit(0).cast(SUM_MONEY),
+                           lambda total, i: (total + i["quantity"] * i["price"]).cast(SUM_MONEY))
     return out.select(
-        "id", "status", "payment_status", "total",
-        F.coalesce(F.col("subtotal"), F.lit(0).cast(SUM_MONEY)).cast(SUM_MONEY).alias("subtotal"),
+        "id", "status", "payment_status", "total", subtotal.alias("subtotal"),
         "items", hist.alias("history"), txns.alias("transactions"))
 
 
-def _newest_first(a: Column, b: Column) -> Column:
-    return (F.when(a["_t"] > b["_t"], F.lit(-1)).when(a["_t"] < b["_t"], F.lit(1))
-            .when(a["_id"] < b["_id"], F.lit(-1)).when(a["_id"] > b["_id"], F.lit(1))
-            .otherwise(F.lit(0)))
-
-
 def receipts(requests: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Receipt of the requested order when the presented token equals the order's token.
 

@@ -1,9 +1,9 @@
 """Carts kept current per cart as cart events stream in.
 
 State is kept per cart with ``applyInPandasWithState``: the cart's lines and
-the last seq applied. Each batch hands a cart's new events, sorted by seq, to
-a small fold; an event at or below the last applied seq (a repeated delivery,
-also across batches and restarts) is skipped. Carts never expire unless an
+the seqs applied. Each batch hands a cart's new events, sorted by seq, to
+a small fold. A repeated delivery (also across batches and restarts) is skipped; an event
+that arrives after later ones were applied can no longer take its place and is listed by ``late_events``. Carts never expire unless an
 idle timeout is given. Each batch writes the carts it changed; the current
 carts are the latest version of each.
 """
@@ -22,18 +22,23 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopframe.sources.schemas import CART_EVENTS
 from shopframe.streaming.common import read_batches, read_feed, run_to_end, write_batch
 
-STATE_SCHEMA = "lines string, last_seq long"
-OUTPUT_SCHEMA = "cart_id long, line_count int, units long, subtotal string, lines string"
+STATE_SCHEMA = "lines string, applied string"
+OUTPUT_SCHEMA = "cart_id long, line_count int, units long, subtotal string, lines string, late array<long>"
 LINES_SCHEMA = ("array<struct<product_id:string,name:string,price:decimal(18,2),"
                 "image:string,quantity:int>>")
 
 
-def apply_events(lines: list[dict], last_seq: int, events: pd.DataFrame) -> tuple[list[dict], int]:
-    """Apply a cart's events (any order, repeats allowed) after ``last_seq``."""
+def apply_events(lines: list[dict], applied: set[int], events: pd.DataFrame) -> tuple[list[dict], list[int]]:
+    """Apply a cart's events (any order, repeats allowed); add their seqs to ``applied`` and return late seqs."""
+    last_seq, late = max(applied, default=-1), []
     for row in events.sort_values("seq").drop_duplicates("seq").itertuples(index=False):
-        if row.seq <= last_seq:
+        if row.seq in applied:
+            continue
+        if row.seq < last_seq:
+            late.append(int(row.seq))
             continue
         last_seq = row.seq
+        applied.add(int(row.seq))
         if row.kind == "clear":
             lines = []
             continue
@@ -55,7 +60,7 @@ def apply_events(lines: list[dict], last_seq: int, events: pd.DataFrame) -> tupl
                 lines = [line for line in lines if line["product_id"] != row.product_id]
             elif found is not None:
                 found["quantity"] = int(q)
-    return lines, last_seq
+    return lines, late
 
 
 def cart_fold(idle_timeout_ms: int | None = None):
@@ -66,20 +71,20 @@ def cart_fold(idle_timeout_ms: int | None = None):
         if state.hasTimedOut:
             state.remove()
             return
-        lines, last_seq = [], -1
+        lines, applied = [], set()
         if state.exists:
-            saved, last_seq = state.get
-            lines = json.loads(saved)
+            saved, seqs = state.get
+            lines, applied = json.loads(saved), set(json.loads(seqs))
         events = pd.concat(list(batches), ignore_index=True)
-        lines, last_seq = apply_events(lines, last_seq, events)
-        state.update((json.dumps(lines), int(last_seq)))
+        lines, late = apply_events(lines, applied, events)
+        state.update((json.dumps(lines), json.dumps(sorted(applied))))
         if idle_timeout_ms:
             state.setTimeoutDuration(idle_timeout_ms)
         units = sum(line["quantity"] for line in lines)
         subtotal = sum((Decimal(line["price"]) * line["quantity"] for line in lines
                         if line["price"] is not None), Decimal("0"))
         yield pd.DataFrame([{"cart_id": cart_id, "line_count": len(lines), "units": units,
-                             "subtotal": str(subtotal), "lines": json.dumps(lines)}])
+                             "subtotal": str(subtotal), "lines": json.dumps(lines), "late": late}])
 
     return fold
 
@@ -103,6 +108,11 @@ def run_cart_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
     return run_to_end(writer, checkpoint_dir)
 
 
+def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """cart_id and seq of the events that came too late to be applied."""
+    return read_batches(spark, out_dir).select("cart_id", F.explode("late").alias("seq")).distinct()
+
+
 def current_carts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest version of every cart: totals and lines sorted by position."""
     versions = read_batches(spark, out_dir)

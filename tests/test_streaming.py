@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from shopframe.operators import accounts, carts, commands
 from shopframe.sources.store import Store, read_table
+from shopframe.sources.schemas import CART_EVENTS
 from shopframe.streaming import carts as cart_stream
 from shopframe.streaming import commands as command_stream
 from shopframe.streaming import profiles as profile_stream
@@ -69,3 +72,14 @@ def test_cart_stream_equals_batch(spark, small_dir, run_dir):
     got = cart_stream.current_carts(spark, f"{run_dir}/out")
     want = carts.carts_with_lines(s.cart_events)
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_a_cart_event_behind_applied_ones_is_reported(spark, small_dir, run_dir):
+    """The events are made up for the test: seq 5 arrives after seq 9 was applied, and seq 9 once more."""
+    rows = {9: ("p1", "First"), 5: ("p2", "Late"), 12: ("p3", "Last")}
+    for i, seqs in enumerate([[9], [5, 9], [12]]):
+        part = spark.createDataFrame([(s, dt.datetime(2026, 1, 1), 7, "add", rows[s][0], rows[s][1], Decimal("1.00"), "", None) for s in seqs], CART_EVENTS)
+        part.coalesce(1).write.parquet(f"{run_dir}/in/part-{i}")
+        cart_stream.run_cart_stream(spark, f"{run_dir}/in/*", f"{run_dir}/out", f"{run_dir}/ck")
+    assert [tuple(r) for r in cart_stream.late_events(spark, f"{run_dir}/out").collect()] == [(7, 5)]
+    assert [line.name for line in cart_stream.current_carts(spark, f"{run_dir}/out").first().lines] == ["First", "Last"]
