@@ -20,9 +20,9 @@ def collect_bitmap(keys: DataFrame, column: str, log2_bits: int = 24) -> np.ndar
     slot = F.col(column).bitwiseAND((1 << log2_bits) - 1)
     words = (keys.where(F.col(column).isNotNull()).select(slot.alias("slot"))
              .selectExpr("shiftright(slot, 6) AS word", "shiftleft(1L, int(slot & 63)) AS bit"))
-    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(1 << (log2_bits - 6), np.int64)
-    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    bitmap[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 

@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from shopframe.llm.url_filters import url_host
 from shopframe.session import new_run_dir
 
 TEMPLATE_PAGES = 5
+SENT_TEMPLATES = 4_000_000
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("button canvas head iframe math noscript object script select style svg template textarea title".split())
 BOILERPLATE = frozenset("aside dialog footer form menu nav".split())
@@ -56,8 +58,9 @@ class PageTree(HTMLParser):
     What is nested deeper than ``MOST_NESTED`` elements belongs to the element at that depth.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, host: str = ""):
         super().__init__(convert_charrefs=True)
+        self.host = host
         self.root = Element("html", False)
         self.open = [("", self.root)]
         self.feed(html)
@@ -100,8 +103,8 @@ class PageTree(HTMLParser):
         self.open[-1][1].parts.append(data)
 
     def _finish(self, element: Element) -> int:
-        """Hash the element by its words and elements; return how many articles it holds, itself included."""
-        digest, articles = xxhash.xxh64(element.name), 0
+        """Hash the element by its host, words and elements; return how many articles it holds, itself included."""
+        digest, articles = xxhash.xxh64(f"{self.host} {element.name}"), 0
         for part in element.parts:
             if isinstance(part, str):
                 digest.update(" ".join(part.split()))
@@ -158,46 +161,62 @@ class PageTree(HTMLParser):
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per possible template of every page (columns page_key, host, html): page_key, host, element, around."""
+    """One row per possible template of every page (columns page_key, host, html): page_key, element, around."""
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, elements, around = [], [], []
-            for i, html in enumerate(batch.column(2)):
-                found = PageTree(html.as_py() or "").elements()
+            for i, (host, html) in enumerate(zip(batch.column(1), batch.column(2))):
+                found = PageTree(html.as_py() or "", host.as_py()).elements()
                 rows += [i] * len(found)
                 elements += found.keys()
                 around += found.values()
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(rows, pa.int64())) for c in batch.columns[:2]), pa.array(elements, pa.int64()),
-                                              pa.array(around, pa.int64())], ["page_key", "host", "element", "around"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), pa.array(elements, pa.int64()),
+                                              pa.array(around, pa.int64())], ["page_key", "element", "around"])
 
-    return map_batches(pages.select("page_key", "host", "html"), parse, "page_key bigint, host string, element bigint, around bigint")
+    return map_batches(pages.select("page_key", "host", "html"), parse, "page_key bigint, element bigint, around bigint")
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", keep: list[str] | None = None,
-                 template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+                 template_pages: int = TEMPLATE_PAGES, sent_templates: int = SENT_TEMPLATES) -> DataFrame:
     """The ``keep`` columns (all by default) of every row of ``pages`` with its main text in ``_main_text``.
 
     An element is a template if it occurs on at least ``template_pages`` pages of a host that differ in text; inside articles,
     if it occurs in as many different articles. Null and empty pages have an empty text. Pages without a host are one site.
+
+    Up to ``sent_templates`` template hashes are sent to all tasks, 8 bytes each; beyond that, pages are joined with their own.
     """
     spark, keep = pages.sparkSession, keep or pages.columns
-    keyed = pages.select(*keep, F.xxhash64(url, html).alias("_page_key"), F.col(html).alias("_html"), url_host(url).alias("_host"))
+    keyed = pages.select(*keep, F.xxhash64(url, html).alias("_page_key"), url_host(url).alias("_host"), F.col(html).alias("_html"))
     folder = new_run_dir(spark, "page-elements")
-    (page_elements(keyed.selectExpr("_page_key AS page_key", "_host AS host", "_html AS html"))
-     .write.parquet(f"{folder}/elements"))
+    page_elements(keyed.selectExpr("_page_key AS page_key", "_host AS host", "_html AS html")).write.parquet(f"{folder}/elements")
     elements = spark.read.parquet(f"{folder}/elements")
-    recurring = (elements.select("host", "element", "around").distinct().groupBy("host", "element").count()
-                 .where(F.col("count") >= template_pages).select("host", "element"))
-    templates = (elements.join(recurring, ["host", "element"]).groupBy(F.col("page_key").alias("_page_key"))
-                 .agg(F.collect_set("element").alias("_templates")))
+    (elements.select("element", "around").distinct().groupBy("element").count()
+     .where(F.col("count") >= template_pages).select("element").write.parquet(f"{folder}/templates"))
+    templates = spark.read.parquet(f"{folder}/templates")
+    everywhere = None
+    if templates.count() <= sent_templates:
+        everywhere = spark.sparkContext.broadcast(np.sort(templates.toArrow()["element"].to_numpy()))
+        keyed = keyed.withColumn("_templates", F.lit(None).cast("array<bigint>"))
+    else:
+        own = (elements.join(templates, "element").groupBy(F.col("page_key").alias("_page_key"))
+               .agg(F.collect_set("element").alias("_templates")))
+        keyed = keyed.join(own, "_page_key", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [PageTree(page.as_py() or "").text(frozenset(cut.as_py() or ())) for page, cut in zip(batch.column("_html"), batch.column("_templates"))]
+            texts = []
+            for host, page, own in zip(batch.column("_host"), batch.column("_html"), batch.column("_templates")):
+                tree = PageTree(page.as_py() or "", host.as_py())
+                cut = own.as_py() or ()
+                if everywhere is not None and len(everywhere.value):
+                    found = np.fromiter(tree.elements(), np.int64)
+                    place = np.minimum(np.searchsorted(everywhere.value, found), len(everywhere.value) - 1)
+                    cut = found[everywhere.value[place] == found].tolist()
+                texts.append(tree.text(frozenset(cut)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], pa.array(texts, pa.string())], [*keep, "_main_text"])
 
     schema = pages.select(*keep).withColumn("_main_text", F.lit("")).schema
-    return map_batches(keyed.join(templates, "_page_key", "left").select(*keep, "_html", "_templates"), extract, schema)
+    return map_batches(keyed.select(*keep, "_host", "_html", "_templates"), extract, schema)
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

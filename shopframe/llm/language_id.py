@@ -128,8 +128,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
                                                  ["lang", "grams"])
 
     sample = rows.where(drawn).groupBy("lang", F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
-    found = map_batches(sample.select("text", "lang"), pack, "lang string, grams binary").orderBy("lang", "grams").toPandas()
-    return fit_kernel_ridge(np.stack([np.frombuffer(x, np.uint8) for x in found["grams"]]), found["lang"].to_numpy(str))
+    found = map_batches(sample.select("text", "lang"), pack, "lang string, grams binary").orderBy("lang", "grams").toArrow()
+    return fit_kernel_ridge(np.stack([np.frombuffer(x, np.uint8) for x in found["grams"].to_pylist()]), np.array(found["lang"].to_pylist()))
 
 
 def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
