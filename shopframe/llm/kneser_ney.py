@@ -24,7 +24,7 @@ from shopframe.llm.words import CHUNK_BYTES, Words, word_blocks
 from shopframe.session import new_run_dir
 
 LEAST_PAIR_COUNT = 2
-FREQUENT_ENTRIES = 4_000_000
+FREQUENT_ENTRIES = 3_000_000
 COUNTED_PAIRS = 4_000_000
 QUANTILE = 0.99
 MARGIN = 1.5
@@ -79,7 +79,7 @@ def train(spark: SparkSession, trusted: DataFrame, folder: str, text: str = "tex
 
     An entry is a pair, a word as the second of any pair (in the low half), or a word as the first (in the high half).
     """
-    pair_counts(trusted, text).write.parquet(f"{folder}/pairs")
+    pair_counts(trusted, text).write.option("compression", "zstd").parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     taken = discounts(pairs, "n")
     n, first, second = F.col("n"), F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(_WORD)
@@ -115,10 +115,10 @@ def _split_entries(entries: DataFrame, most: int) -> tuple[np.ndarray, np.ndarra
             break
         held, least = held + row["count"], row["n"]
     frequent = F.lit(False) if least is None else F.col("n") >= least
-    found = entries.where(frequent).select("entry", F.col("value").cast("float")).toPandas()
-    keys = found["entry"].to_numpy(np.int64).view(np.uint64)
+    found = entries.where(frequent).select("entry", F.col("value").cast("float")).toArrow()
+    keys = found["entry"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], found["value"].to_numpy(np.float32)[order], entries.where(~frequent)
+    return keys[order], found["value"].to_numpy()[order], entries.where(~frequent)
 
 
 def perplexities(spark: SparkSession, docs: DataFrame, entries: DataFrame, unknown: float, folder: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 BLOCK_WORDS = 8
 BITS_PER_URL = 16
 MOST_BLOCKS = 1 << 17
+SENT_KEYS = 500_000
 TRACKING = r"^(utm_.*|ref|fbclid|gclid)(=.*)?$"
 
 
@@ -76,11 +77,13 @@ def bloom_blocks(keys: DataFrame, key: str, blocks: int) -> DataFrame:
 def in_list(rows: DataFrame, key: str, listed: DataFrame, listed_key: str) -> DataFrame:
     """``rows`` with a boolean column ``_listed``: whether the key is in the list. Null keys are not.
 
-    Only rows that pass the Bloom filter are shuffled for the exact join.
+    Only rows that pass the Bloom filter meet the list itself, which is sent to all tasks up to ``SENT_KEYS`` keys;
+    for a longer list they are shuffled.
     """
     keys = listed.select(F.col(listed_key).alias("_key")).where("_key IS NOT NULL").distinct()
     blocks = 1
-    wanted = keys.count() * BITS_PER_URL / (64 * BLOCK_WORDS)
+    count = keys.count()
+    wanted = count * BITS_PER_URL / (64 * BLOCK_WORDS)
     while blocks < min(wanted, MOST_BLOCKS):
         blocks *= 2
     probed = (rows.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(blocks)))
@@ -89,6 +92,7 @@ def in_list(rows: DataFrame, key: str, listed: DataFrame, listed_key: str) -> Da
     for i, mask in enumerate(_masks(key)):
         passes = passes & F.coalesce(F.col(f"_word_{i}").bitwiseAND(mask) == mask, F.lit(False))
     probed = probed.withColumn("_listed", passes).select(*rows.columns, "_listed")
+    keys = F.broadcast(keys) if count <= SENT_KEYS else keys
     exact = probed.where("_listed").drop("_listed").join(keys, F.col(key) == F.col("_key"), "left")
     return (exact.withColumn("_listed", F.col("_key").isNotNull()).drop("_key")
             .unionByName(probed.where("NOT _listed")))
