@@ -88,29 +88,30 @@ def suffixes(docs: DataFrame, shared: np.ndarray, reach: int) -> DataFrame:
 
 
 def _compare(table: pa.Table, reach: int, least_words: int) -> pa.RecordBatch:
-    """Matches of sorted suffixes with the nearest ones of other documents."""
+    """What each sorted suffix shares with the nearest ones of other documents, as one span around its place."""
     key, gram, place = (table[c].to_numpy() for c in ("row_key", "gram", "place"))
     after, before = (np.frombuffer(b"".join(table[c].to_pylist()), ">u2").reshape(-1, reach) for c in ("after", "before"))
     run = np.cumsum(np.concatenate([[True], (key[1:] != key[:-1]) | (gram[1:] != gram[:-1])])) - 1
     first = np.flatnonzero(np.diff(run, prepend=-1))
     last = np.append(first[1:], len(key)) - 1
-    rows, start, end, other = [], [], [], []
+    start, end, other = place.copy(), place.copy(), np.full(len(key), -1)
     for step in (*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)):
         mine = np.flatnonzero((run + step >= 0) & (run + step < len(first)))
         near = (last if step < 0 else first)[run[mine] + step]
         same = (gram[mine] == gram[near]) & (key[mine] != key[near])
         mine, near = mine[same], near[same]
-        length = [np.where(equal.all(axis=1), reach, equal.argmin(axis=1)) for equal in
-                  ((side[mine] == side[near]) & (side[mine] != 0) for side in (before, after))]
-        long = length[0] + length[1] + GRAM_WORDS >= least_words
-        rows.append(mine[long])
-        other.append(near[long])
-        start.append((place[mine] - length[0])[long])
-        end.append((place[mine] + GRAM_WORDS + length[1])[long])
-    rows, other = pa.array(np.concatenate(rows)), pa.array(np.concatenate(other))
+        left, right = (np.where(equal.all(axis=1), reach, equal.argmin(axis=1)) for equal in
+                       ((side[mine] == side[near]) & (side[mine] != 0) for side in (before, after)))
+        long = left + right + GRAM_WORDS >= least_words
+        mine = mine[long]
+        start[mine] = np.minimum(start[mine], place[mine] - left[long])
+        end[mine] = np.maximum(end[mine], place[mine] + GRAM_WORDS + right[long])
+        other[mine] = near[long]
+    rows = np.flatnonzero(other >= 0)
+    mine, near = pa.array(rows), pa.array(other[rows])
     return pa.RecordBatch.from_arrays(
-        [table["doc_id"].take(rows).combine_chunks(), table["row_key"].take(rows).combine_chunks(), pa.array(np.concatenate(start)),
-         pa.array(np.concatenate(end)), table["doc_id"].take(other).combine_chunks()], ["doc_id", "row_key", "start", "end", "other_doc_id"])
+        [table["doc_id"].take(mine).combine_chunks(), table["row_key"].take(mine).combine_chunks(), pa.array(start[rows]),
+         pa.array(end[rows]), table["doc_id"].take(near).combine_chunks()], ["doc_id", "row_key", "start", "end", "other_doc_id"])
 
 
 def neighbour_matches(sorted_suffixes: DataFrame, reach: int, least_words: int) -> DataFrame:
@@ -141,7 +142,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_i
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias("text"))
     found = suffixes(rows, collect_bitmap(shared_grams(rows), "gram", 26), reach)
     # Ordered by the words after the place, then by those before it: passages that end differently meet in one of the two.
-    matches = [neighbour_matches(found.repartitionByRange("gram", side).sortWithinPartitions("gram", side, "row_key", "place"), reach, least_words)
+    matches = [neighbour_matches(found.repartitionByRange("gram", side, "row_key").sortWithinPartitions("gram", side, "row_key", "place"), reach, least_words)
                for side in ("after", "before")]
     matches[0].unionByName(matches[1]).distinct().write.parquet(f"{folder}/matches")
     by_place = Window.partitionBy("doc_id", "row_key").orderBy("start", "end", "other_doc_id")
