@@ -1,9 +1,11 @@
 """Near-duplicate documents: BagMinHash signatures, banding, exact verification and classes.
 
 A document is the multiset of its five-word shingles (all words, if it has fewer). Texts with the same
-words are one node. Texts that agree in a band of their signatures meet in a bucket; each is
+words are one node. Texts that agree in a band of their signatures meet in a bucket; each is first
 compared with the bucket's most central text and with one drawn from its own small part of
-the bucket, so the work grows with the size of a bucket and not with its square. The multiset overlap of
+the bucket, which joins most near copies into classes. Texts of buckets that still hold several classes are
+then joined on their rarest shingles: two texts that are similar enough share at least one of these, so
+every remaining pair is found without pairing whole buckets. The multiset overlap of
 every such pair is computed exactly, and linked texts form classes.
 """
 
@@ -28,6 +30,7 @@ SIMILARITY = 0.8
 BANDS = 26
 BAND_SLOTS = 6
 PART_TEXTS = 4
+COUNT_SLOTS = 1 << 24
 
 
 def _shingle_bags(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,6 +140,86 @@ def similar_pairs(pairs: DataFrame, bags: DataFrame, similarity: float = SIMILAR
     return map_batches(rows, verify, "a binary, b binary")
 
 
+def _numbered_shingles(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Owner row and hash of every shingle, repeats within a text told apart by their number, and the texts' sizes."""
+    found = [np.frombuffer(x.as_buffer(), np.uint32) for x in bags]
+    sizes = np.array([len(x) for x in found], np.int64)
+    owner, shingle = np.repeat(np.arange(len(found)), sizes), np.concatenate([np.zeros(0, np.uint32), *found])
+    new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])])[:len(owner)]
+    number = np.arange(len(owner)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+    return owner, mix(shingle.astype(np.uint64) | (number.astype(np.uint64) << np.uint64(32))), sizes
+
+
+def shingle_levels(bags: DataFrame) -> np.ndarray:
+    """How common shingles are, by the low bits of their hash: 0 for one text at most, then 8 for each doubling."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_SLOTS, np.int32)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                _, shingle, _ = _numbered_shingles(batch.column(0).slice(start, 500))
+                slot, n = np.unique(shingle & np.uint64(COUNT_SLOTS - 1), return_counts=True)
+                total[slot] += n.astype(np.int32)
+        slots = np.flatnonzero(total)
+        for start in range(0, len(slots), 1 << 16):
+            part = slots[start:start + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["slot", "n"])
+
+    level = F.least(F.lit(255), F.floor(8 * F.log2("n"))).cast("bigint")
+    rows = (map_batches(bags.select("shingles"), count, "slot int, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
+            .select(F.shiftright("slot", 3).alias("word"), level.alias("level"), F.expr("8 * (slot & 7)").alias("shift"))
+            .groupBy("word").agg(F.expr("bit_or(shiftleft(level, shift))").alias("levels")).toArrow())
+    levels = np.zeros(COUNT_SLOTS // 8, np.int64)
+    levels[rows["word"].to_numpy()] = rows["levels"].to_numpy()
+    return levels.view(np.uint8)
+
+
+def rare_shingles(bags: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest shingles of each text (text_key, component, shingles), as many as a similar text can lack and one more.
+
+    ``place`` is the shingle's place among all of the text's, rarest first. ``leads`` marks those that are enough
+    to find texts of the same size or longer. Shingles that no other text holds are left out.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                owner, shingle, sizes = _numbered_shingles(part.column(2))
+                level = levels[shingle & np.uint64(COUNT_SLOTS - 1)]
+                ranked = (level.astype(np.uint64) << np.uint64(56)) | (shingle >> np.uint64(8))
+                order = np.lexsort((ranked, owner))
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                size = sizes[owner]
+                least, least_longer = (np.ceil(share * size - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
+                keep = np.flatnonzero((place <= size - least) & (level[order] > 0))
+                rows = pa.array(owner[keep])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(rows), part.column(1).take(rows), pa.array(ranked[order[keep]].view(np.int64)),
+                     pa.array(size[keep].astype(np.int32)), pa.array(place[keep].astype(np.int32)),
+                     pa.array((place <= size - least_longer)[keep])], ["text_key", "component", "shingle", "size", "place", "leads"])
+
+    return map_batches(bags.select("text_key", "component", "shingles"), pick,
+                       "text_key binary, component binary, shingle bigint, size int, place int, leads boolean")
+
+
+def remaining_pairs(spark: SparkSession, members: DataFrame, classes: DataFrame, bags: DataFrame, similarity: float,
+                    folder: str) -> DataFrame:
+    """Pairs (a < b) of texts in different classes that may be similar, among the texts of buckets with several classes."""
+    known = classes.select(F.col("node").alias("text_key"), "component")
+    placed = (members.where("texts > 2").join(known, "text_key", "left")
+              .select("bucket", "text_key", F.coalesce("component", "text_key").alias("component")))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    placed.join(mixed, "bucket", "left_semi").select("text_key", "component").distinct().join(bags, "text_key").write.parquet(f"{folder}/unsettled")
+    unsettled = spark.read.parquet(f"{folder}/unsettled")
+    rare_shingles(unsettled, shingle_levels(unsettled), similarity).write.parquet(f"{folder}/rare")
+    rare = spark.read.parquet(f"{folder}/rare")
+    short, long = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("text_key", "component", "size", "place")))
+                   for rare, side in ((rare.where("leads"), "a"), (rare, "b")))
+    may_share = F.least(F.expr("size_a - place_a"), F.expr("size_b - place_b"))
+    return (short.join(long, (short["shingle"] == long["shingle"]) & F.expr("component_a != component_b AND size_a <= size_b")
+                       & (may_share * (1 + similarity) >= F.expr("size_a + size_b") * similarity - 1e-6))
+            .select(F.least("text_key_a", "text_key_b").alias("a"), F.greatest("text_key_a", "text_key_b").alias("b")).distinct())
+
+
 def _only(rows: DataFrame, keys: np.ndarray) -> DataFrame:
     """Rows (probe, text_key, shingles) whose probe hash may be among the keys."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,6 +230,18 @@ def _only(rows: DataFrame, keys: np.ndarray) -> DataFrame:
     return map_batches(rows, keep, "text_key binary, shingles binary")
 
 
+def join_classes(spark: SparkSession, classes: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """The classes (node, component) after further links (a, b) between their nodes or nodes without a class."""
+    ends = links
+    for end in ("a", "b"):
+        known = classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
+        ends = ends.join(known, end, "left").withColumn(f"class_{end}", F.coalesce(f"class_{end}", end))
+    joined = connected_components(spark, ends.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")), folder)
+    joined = joined.select(F.col("node").alias("class"), F.col("component").alias("joined"))
+    nodes = classes.unionByName(joined.select(F.col("class").alias("node"), F.col("class").alias("component"))).distinct()
+    return nodes.join(joined, nodes["component"] == joined["class"], "left").select("node", F.coalesce("joined", "component").alias("component"))
+
+
 def duplicate_classes(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """The class of near-duplicates that every document belongs to.
@@ -165,8 +260,11 @@ def duplicate_classes(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_i
     wanted = collect_bitmap(compared.select(probe), "probe")
     _only(signed.where("text_key IS NOT NULL").select(probe, "text_key", "shingles"), wanted).groupBy("text_key").agg(
         F.first("shingles").alias("shingles")).write.parquet(f"{folder}/compared")
-    links = similar_pairs(pairs, spark.read.parquet(f"{folder}/compared"), similarity)
-    classes = connected_components(spark, links, folder)
+    bags = spark.read.parquet(f"{folder}/compared")
+    classes = connected_components(spark, similar_pairs(pairs, bags, similarity), folder)
+    remaining_pairs(spark, spark.read.parquet(f"{folder}/buckets"), classes, bags, similarity, folder).write.parquet(f"{folder}/remaining")
+    links = similar_pairs(spark.read.parquet(f"{folder}/remaining"), bags, similarity)
+    classes = join_classes(spark, classes, links, f"{folder}/joined")
 
     wordless = F.concat(F.lit("no words "), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary")
     rows = signed.select("doc_id", "row_key", F.coalesce("text_key", wordless).alias("text_key"))

@@ -51,6 +51,17 @@ def test_classes_are_the_components_of_similar_pairs(spark, documents):
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: root(i) for i in texts}
 
 
+def test_pairs_within_a_large_group_on_one_template(spark, documents):
+    """Pages on one template are 0.78 similar; some pairs share a little more and are 0.81 similar."""
+    template = prose(1000, 263)
+    texts = {i: template + prose(2000 + i, 37) for i in range(600)}
+    for i in range(0, 80, 2):
+        texts[i + 1] = texts[i][:269] + texts[i + 1][269:]
+    assert similarity(texts[0], texts[1]) >= 0.8 > similarity(texts[0], texts[2])
+    found = near_duplicates.duplicate_classes(spark, documents({i: " ".join(w) for i, w in texts.items()}))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 if i < 80 else i for i in texts}
+
+
 def test_odd_rows(spark, documents, odd_texts):
     docs = documents(odd_texts)
     found = near_duplicates.duplicate_classes(spark, docs)
