@@ -34,3 +34,13 @@ def test_passages_equal_all_shared_windows(spark, documents, odd_texts):
     found = repeated_passages.repeated_passages(spark, documents(rows))
     assert {(r.doc_id, r.start_word, r.end_word) for r in found.collect()} == shared(texts)
     assert repeated_passages.repeated_passages(spark, documents([])).count() == 0
+
+
+def test_passages_within_a_large_group_of_notices(spark, documents):
+    """Notices of a name, 48 fixed words and a date: only those with the same name and date share 50 words."""
+    fixed = prose(3, 48)
+    texts = {i: prose(3000 + i, 20) + [f"name{i % 40}"] + fixed + [f"date{i // 40}"] + prose(6000 + i, 20) for i in range(1600)}
+    for i in range(0, 1600, 40):
+        texts[2000 + i] = prose(9000 + i, 20) + texts[i + i // 40][20:70] + prose(12000 + i, 20)
+    found = repeated_passages.repeated_passages(spark, documents({i: " ".join(w) for i, w in texts.items()}))
+    assert {(r.doc_id, r.start_word, r.end_word) for r in found.collect()} == shared(texts)
