@@ -108,16 +108,17 @@ def fit_kernel_ridge(bits: np.ndarray, labels: np.ndarray, landmarks_per_languag
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit a model on about ``texts_per_language`` hashed rows of each language; None without labelled texts.
+    """Fit a model on about ``texts_per_language`` different texts of each language, drawn by hash; None without labelled texts.
 
     At most the ``MOST_LANGUAGES`` most frequent languages are learned. Only n-gram presence bits reach the driver.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = (rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.count_distinct(F.xxhash64("text")).alias("texts"))
+              .orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect())
     if not counts:
         return None
-    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(min(1.0, texts_per_language / r["count"]))) for r in counts], F.lit(0.0))
+    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(min(1.0, texts_per_language / r["texts"]))) for r in counts], F.lit(0.0))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40)) < share
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

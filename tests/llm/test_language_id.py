@@ -23,6 +23,12 @@ def test_held_out_accuracy(spark):
     assert sum(r.lang == r._lang_pred for r in found) / len(found) > 0.98
 
 
+def test_copies_do_not_displace_other_texts(spark):
+    rows = [(text(lang, i), lang) for i in range(60) for lang in ("aa", "bb")] + [(text("bb", 99), "bb")] * 20_000
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=20)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_texts_without_letters_are_undetermined(spark, documents, odd_texts):
     rows = documents([*odd_texts, (50, "12 34"), (51, "Ж")])
     found = language_id.with_language(rows, language_id.train(rows))
