@@ -12,7 +12,7 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,11 @@ PARQUET_OPTIONS = {
     "parquet.page.size": str(1 << 20),
     "parquet.page.row.count.limit": "2000",
 }
-KNOWN_CHUNKS = 1_500_000
-BLOCK_BYTES = 2 << 20
+#: What a Python worker remembers at most: about 50 MB.
+KNOWN_CHUNKS = 1_000_000
+KNOWN_IDS = 6_000_000
+ENCODED_AT_ONCE = 1 << 13
+BLOCK_BYTES = 1 << 20
 WHOLE_TEXTS = 200
 
 
@@ -40,8 +43,8 @@ class Encoder:
     """Token ids of whole texts, with an end id after each.
 
     With a tokenizer that ignores white space, a text's ids are those of its chunks between blanks one after the other.
-    Each distinct chunk (told by a 64-bit hash) is then encoded once and remembered, up to ``KNOWN_CHUNKS`` of
-    them, and blocks of texts are put together from the remembered ids. Other tokenizers get whole texts.
+    Each distinct chunk (told by a 64-bit hash) is then encoded once and remembered in a few arrays of bounded size, and blocks of
+    texts are put together from the remembered ids. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -54,30 +57,38 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.hashes, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.ids = np.array([self.end_id], np.int32)
-        self.starts, self.lengths = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self.starts, self.lengths = np.zeros(1, np.int32), np.ones(1, np.int32)
 
     def _batch(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _find(self, hashes: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(self.slots.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
+    def _encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the chunks one after the other, and how many each has."""
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for start in range(0, len(chunks), ENCODED_AT_ONCE):
+            found = self._batch([x.decode("utf-8", "replace") for x in chunks[start:start + ENCODED_AT_ONCE]])
+            lengths.append(np.fromiter(map(len, found), np.int32, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
+        return np.concatenate(ids), np.concatenate(lengths)
 
     def _slots_of(self, words: Words) -> np.ndarray:
         """Where the ids of each word are remembered; new words are encoded first."""
         hashes, first, again = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.slots) + len(hashes) > KNOWN_CHUNKS:
+        if len(self.hashes) + len(hashes) > KNOWN_CHUNKS or len(self.ids) > KNOWN_IDS:
             self._forget()
-        new = self._find(hashes) < 0
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[place] != hashes
+        new |= place == len(self.hashes)
         data = words.data.tobytes()
-        found = self._batch([data[words.starts[i]:words.ends[i]].decode("utf-8", "replace") for i in first[new]])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.slots.update(zip(hashes[new].tolist(), range(len(self.starts), len(self.starts) + len(found))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        ids, lengths = self._encode_chunks([data[words.starts[i]:words.ends[i]] for i in first[new]])
+        slots = np.arange(len(self.starts), len(self.starts) + len(lengths), dtype=np.int32)
+        self.hashes, self.slots = (np.insert(old, place[new], x) for old, x in ((self.hashes, hashes[new]), (self.slots, slots)))
+        self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(lengths) - lengths).astype(np.int32)])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())])
-        return self._find(hashes)[again]
+        self.ids = np.concatenate([self.ids, ids])
+        return self.slots[np.searchsorted(self.hashes, hashes)][again]
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Start, ids and numbers of ids of consecutive blocks of texts; null counts as empty."""
