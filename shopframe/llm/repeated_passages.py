@@ -4,7 +4,7 @@ Only suffixes that start at content-selected places are kept: the smallest hash
 word 8-grams. Equal passages select equal places, and a passage of the least length holds at least one. Suffixes
 whose first words occur in one document only are left out; the others are sorted by the words that
 follow, each is compared with its neighbours from other documents, and the match is extended to both sides.
-Neighbours are all there is while an 8-gram is selected a few times. Around more common ones, every window of the least
+Neighbours are all there is while an 8-gram is selected at a few places. Around more common ones, every window of the least
 length is hashed instead, and those that two documents hold are marked, so the work does not grow with pairs.
 """
 
@@ -124,16 +124,13 @@ def suffixes(docs: DataFrame, shared: np.ndarray, common: np.ndarray, reach: int
 
 
 def _compare(table: pa.Table, reach: int, least_words: int) -> pa.RecordBatch:
-    """What each sorted suffix shares with the nearest ones of other documents, as one span around its place."""
+    """What each sorted suffix shares with those of other documents up to ``NEIGHBOURS`` rows away, as one span around its place."""
     key, gram, place = (table[c].to_numpy() for c in ("row_key", "gram", "place"))
     after, before = (np.frombuffer(b"".join(table[c].to_pylist()), ">u2").reshape(-1, reach) for c in ("after", "before"))
-    run = np.cumsum(np.concatenate([[True], (key[1:] != key[:-1]) | (gram[1:] != gram[:-1])])) - 1
-    first = np.flatnonzero(np.diff(run, prepend=-1))
-    last = np.append(first[1:], len(key)) - 1
     start, end, other = place.copy(), place.copy(), np.full(len(key), -1)
     for step in (*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)):
-        mine = np.flatnonzero((run + step >= 0) & (run + step < len(first)))
-        near = (last if step < 0 else first)[run[mine] + step]
+        mine = np.arange(max(0, -step), len(key) - max(0, step))
+        near = mine + step
         same = (gram[mine] == gram[near]) & (key[mine] != key[near])
         mine, near = mine[same], near[same]
         left, right = (np.where(equal.all(axis=1), reach, equal.argmin(axis=1)) for equal in

@@ -31,9 +31,9 @@ PARQUET_OPTIONS = {
     "parquet.page.size": str(1 << 20),
     "parquet.page.row.count.limit": "2000",
 }
-#: What a Python worker remembers at most: about 50 MB.
-KNOWN_CHUNKS = 1_000_000
-KNOWN_IDS = 6_000_000
+#: What a Python worker remembers at most: about 100 MB.
+KNOWN_CHUNKS = 2_000_000
+KNOWN_IDS = 12_000_000
 ENCODED_AT_ONCE = 1 << 13
 BLOCK_BYTES = 1 << 20
 WHOLE_TEXTS = 200

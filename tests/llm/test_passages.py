@@ -44,3 +44,14 @@ def test_passages_within_a_large_group_of_notices(spark, documents):
         texts[2000 + i] = prose(9000 + i, 20) + texts[i + i // 40][20:70] + prose(12000 + i, 20)
     found = repeated_passages.repeated_passages(spark, documents({i: " ".join(w) for i, w in texts.items()}))
     assert {(r.doc_id, r.start_word, r.end_word) for r in found.collect()} == shared(texts)
+
+
+def test_documents_that_repeat_their_own_passage(spark, documents):
+    """One document holds a passage twice, the second time without its first words; another holds it once."""
+    texts = {}
+    for pair in range(60):
+        passage = prose(20_000 + pair, 50 + pair % 2)
+        texts[2 * pair] = prose(30_000 + pair, 30) + passage + prose(40_000 + pair, 25) + passage[1:] + prose(50_000 + pair, 10)
+        texts[2 * pair + 1] = prose(60_000 + pair, 15) + passage + prose(70_000 + pair, 40)
+    found = repeated_passages.repeated_passages(spark, documents({i: " ".join(w) for i, w in texts.items()}))
+    assert {(r.doc_id, r.start_word, r.end_word) for r in found.collect()} == shared(texts)
