@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.operators import (access, accounts, carts, catalog, checkout, commands, feeds,
-                                 finance, orders, products, quality, reconciliation, reports)
+from shopframe.operators import (access, accounts, carts, catalog, checkout, commands, customers, feeds, finance,
+                                 orders, products, quality, reconciliation, reports, sales, saved_carts)
 from shopframe.operators.feeds import FEED_NAMES
 from shopframe.operators.paging import match_counts as count_listings
+from shopframe.plans import erasure, nightly
 from shopframe.plans import orders as order_plans
 from shopframe.plans import store as store_plans
 from shopframe.plans.publish import publish, publish_added, published
@@ -386,9 +387,7 @@ def resolve_payment_method(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def place_orders(spark: SparkSession, store_dir: str) -> DataFrame:
     """Orders placed from the valid checkouts; publishes orders, items and rejected checkouts."""
-    s = _store(spark, store_dir)
-    order_plans.checkout_orders(spark, s, new_run_dir(spark, "placed-orders"))
-    return checkout.place_orders(s.checkouts, s.payment_methods)
+    return order_plans.place_orders(spark, _store(spark, store_dir), new_run_dir(spark, "placed-orders"))
 
 
 def combine_order_lines(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -570,3 +569,60 @@ def payment_method_mix_by_month(spark: SparkSession, store_dir: str) -> DataFram
     """Orders and revenue per stored payment method label and month."""
     s = _store(spark, store_dir)
     return reconciliation.payment_method_mix_by_month(s.shop_orders, s.payment_methods)
+
+
+# Customers and sales -------------------------------------------------------------
+
+def customer_value(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per customer, guests included: orders, gross, refunds, net, first and last purchase."""
+    s = _store(spark, store_dir)
+    return customers.customer_value(s.shop_orders, s.ledger, s.profiles)
+
+
+def customer_retention(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again in later months."""
+    return customers.customer_retention(_store(spark, store_dir).shop_orders)
+
+
+def also_bought(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The four products most often bought with each product."""
+    s = _store(spark, store_dir)
+    return sales.also_bought(s.order_items, s.shop_orders, s.products)
+
+
+def restock_plan(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Days each product's stock lasts at the pace of the last 28 days, and units to reorder."""
+    s = _store(spark, store_dir)
+    return sales.restock_plan(s.products, s.shop_orders, s.order_items)
+
+
+def fulfilment_times(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per month, how long orders take to be shipped and delivered."""
+    s = _store(spark, store_dir)
+    return sales.fulfilment_times(s.shop_orders, s.order_status_log)
+
+
+def cart_conversion(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Weekly funnel from carts to submitted checkouts to placed orders."""
+    s = _store(spark, store_dir)
+    return sales.cart_conversion(s.cart_events, s.checkouts)
+
+
+def saved_cart_drift(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Lines in which a saved cart differs from the cart rebuilt from clicks up to its submission."""
+    s = _store(spark, store_dir)
+    return saved_carts.saved_cart_drift(s.saved_carts, s.cart_events)
+
+
+# Whole-store runs ------------------------------------------------------------------
+
+def advance_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Apply every waiting feed, publish the next store snapshot and count what changed per table."""
+    s = _store(spark, store_dir)
+    out = nightly.advance_store(spark, s, s, new_run_dir(spark, "nightly"))
+    return nightly.compare_stores(s, Store(spark, out))
+
+
+def erase_customers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Publish the store without the personal data of deleted customers; the rows that changed."""
+    return erasure.erase_customers(spark, _store(spark, store_dir), new_run_dir(spark, "erasure"))

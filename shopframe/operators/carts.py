@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopframe.operators.skew import split_hot_join
 from shopframe.sources.schemas import SUM_MONEY
 
 LINE_KEY = ["cart_id", "product_id"]
@@ -62,7 +63,9 @@ def cart_lines(events: DataFrame) -> DataFrame:
     kind, seq = F.col("kind"), F.col("seq")
     adds = events.where((kind == "add") & F.col("product_id").isNotNull()).select(
         *LINE_KEY, "seq", "name", "price", "image")
-    joined = adds.join(line_bounds(events), LINE_KEY)
+    # A line with a large share of all adds is met in many tasks.
+    bounds = line_bounds(events).select(F.struct(*LINE_KEY).alias("_line"), "reset", "set_seq", "set_qty")
+    joined = split_hot_join(adds.withColumn("line", F.struct(*LINE_KEY)), bounds, "line", "_line", ["seq"])
     alive = F.col("reset").isNull() | (seq > F.col("reset"))
     counted = alive & (F.col("set_seq").isNull() | (seq > F.col("set_seq")))
     # One row per (line, seq) first: repeated deliveries of an add count once.

@@ -4,7 +4,7 @@ One admin issues most order commands, one bulk buyer's e-mail is on many
 orders, one best seller is on many items. A plain shuffle join sends every
 row of such a key to one task.
 
-* ``lookup_join`` broadcasts a lookup side whose row count is checked first;
+* ``lookup_join`` broadcasts a lookup side whose rows and bytes are checked first;
 * ``split_hot_join`` finds the keys holding a noticeable share of the big
   side (a bounded set), salts only their rows and copies only their lookup
   rows, and joins everything else with a plain shuffle join;
@@ -42,6 +42,7 @@ def salted_lookup(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: s
 
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,
@@ -50,13 +51,15 @@ def lookup_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str
                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Join ``big`` to a one-row-per-key ``lookup``, broadcasting it only when its size is known small.
 
-    The lookup side is counted first (a small job over an already reduced
-    table). Up to ``max_broadcast_rows`` it is broadcast, so the big side is
-    not shuffled at all; beyond that the join is a shuffle join in which only
+    The lookup side is measured first (a small job over an already reduced
+    table). Up to ``max_broadcast_rows`` and ``MAX_BROADCAST_BYTES`` of values it is broadcast, so the
+    big side is not shuffled at all; beyond that the join is a shuffle join in which only
     the hot keys of ``big`` are salted (``split_hot_join``).
     """
     limit = MAX_BROADCAST_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    if lookup.count() <= limit:
+    width = F.octet_length(F.to_json(F.struct(*lookup.columns)))
+    size = lookup.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
+    if size["rows"] <= limit and size["bytes"] <= MAX_BROADCAST_BYTES:
         s = lookup.withColumnRenamed(lookup_key, "_lookup_key")
         joined = big.join(F.broadcast(s), big[big_key] == s["_lookup_key"], how)
         return joined.drop("_lookup_key")

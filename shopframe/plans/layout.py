@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shopframe.functions.dates import MONTH_COLUMN
-from shopframe.sources.schemas import ALL_TABLES
+from shopframe.sources.schemas import CORE_TABLES
 from shopframe.sources.store import read_table
 
 MONTHLY_TABLES = ("shop_orders", "ledger", "order_status_log")
@@ -23,7 +23,7 @@ MONTHLY_TABLES = ("shop_orders", "ledger", "order_status_log")
 def write_monthly_store(spark: SparkSession, store_dir: str, out_dir: str,
                         tables=None) -> str:
     """Write the tables of ``store_dir`` into ``out_dir`` (a new folder), month-partitioned where useful."""
-    for name in tables or ALL_TABLES:
+    for name in tables or CORE_TABLES:
         df = read_table(spark, store_dir, name)
         writer = None
         if name in MONTHLY_TABLES:

@@ -21,6 +21,18 @@ from shopframe.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
 from shopframe.sources.store import Store
 
 
+def replay_tables(store: Store, validated: DataFrame, shop_name: str) -> dict[str, DataFrame]:
+    """Orders, log and ledger after the validated commands, with the rejected ones and the outbox."""
+    log_rows = commands.append_status_log(validated).select("id", "order_id", "status", "changed_by", "created_at")
+    return {
+        "shop_orders": commands.replay_orders_full(store.shop_orders, validated),
+        "order_status_log": store.order_status_log.unionByName(log_rows, allowMissingColumns=True),
+        "ledger": store.ledger.unionByName(commands.new_ledger_rows(validated, store.ledger), allowMissingColumns=True),
+        "command_rejects": commands.rejected(validated),
+        "outbox": commands.status_notifications(validated, shop_name),
+    }
+
+
 def replay_order_commands(spark: SparkSession, store: Store, out_dir: str,
                           shop_name: str = "Shop") -> str:
     """Replay the admin command feed and publish orders, log, ledger, rejects and outbox."""
@@ -28,17 +40,7 @@ def replay_order_commands(spark: SparkSession, store: Store, out_dir: str,
     # Several outputs read the validated commands; keep them instead of recomputing.
     validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        log_rows = commands.append_status_log(validated).select(
-            "id", "order_id", "status", "changed_by", "created_at")
-        tables = {
-            "shop_orders": commands.replay_orders_full(store.shop_orders, validated),
-            "order_status_log": store.order_status_log.unionByName(log_rows, allowMissingColumns=True),
-            "ledger": store.ledger.unionByName(commands.new_ledger_rows(validated, store.ledger),
-                                               allowMissingColumns=True),
-            "command_rejects": commands.rejected(validated),
-            "outbox": commands.status_notifications(validated, shop_name),
-        }
-        return publish(spark, tables, out_dir)
+        return publish(spark, replay_tables(store, validated, shop_name), out_dir)
     finally:
         validated.unpersist()
 
@@ -49,22 +51,34 @@ def replayed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
                                                           "updated_at")
 
 
-def checkout_orders(spark: SparkSession, store: Store, out_dir: str) -> str:
-    """Place the valid new checkouts and publish orders, items, rejects and receipts."""
-    orders, items, rejects = checkout.placed_orders(store.checkouts, store.payment_methods)
+def checkout_tables(store: Store, checkouts: DataFrame) -> dict[str, DataFrame]:
+    """Orders and items with those of the valid new checkouts, with the rejected checkouts and a receipt per new order."""
+    orders, items, rejects = checkout.placed_orders(checkouts, store.payment_methods)
     existing = store.shop_orders.select(F.col("id").alias("_existing"))
     fresh = orders.join(existing, orders["id"] == existing["_existing"], "left_anti")
     fresh_items = items.join(fresh.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     order_cols = [f.name for f in SHOP_ORDERS.fields]
     item_cols = [f.name for f in ORDER_ITEMS.fields]
-    tables = {
+    return {
         "shop_orders": store.shop_orders.select(*order_cols).unionByName(fresh.select(*order_cols)),
         "order_items": store.order_items.select(*item_cols).unionByName(fresh_items.select(*item_cols)),
         "checkout_rejects": rejects,
         "receipts": fresh.select(F.col("id").alias("order_id"), "token", "item_count", "units",
                                  "total", "payment_method"),
     }
-    return publish(spark, tables, out_dir)
+
+
+def checkout_orders(spark: SparkSession, store: Store, out_dir: str) -> str:
+    """Place the valid new checkouts and publish orders, items, rejects and receipts."""
+    return publish(spark, checkout_tables(store, store.checkouts), out_dir)
+
+
+def place_orders(spark: SparkSession, store: Store, out_dir: str) -> DataFrame:
+    """Publish the orders and items of the valid checkouts with the rejected ones; return the orders as written."""
+    orders, items, rejects = checkout.placed_orders(store.checkouts, store.payment_methods)
+    columns = orders.drop("item_count", "units").columns
+    publish(spark, {"placed_orders": orders.select(*columns), "placed_items": items, "checkout_rejects": rejects}, out_dir)
+    return published(spark, out_dir, "placed_orders")
 
 
 def delete_orders(spark: SparkSession, store: Store, doomed: DataFrame, out_dir: str) -> str:

@@ -10,6 +10,8 @@ into its own new folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopframe.sources.schemas import ALL_TABLES
@@ -18,17 +20,24 @@ from shopframe.sources.store import Store, conform, table_path
 MANIFEST = "_PUBLISHED"
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> str:
-    """Write every table where a ``Store`` of ``out_dir`` reads it, then the manifest.
-
-    Store tables are written with their declared columns and types.
-    """
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Write every table where a ``Store`` of ``out_dir`` reads it; store tables with their declared columns and types."""
     for name, df in tables.items():
         if name in ALL_TABLES:
             df = conform(df, name)
         df.write.mode("errorifexists").parquet(table_path(out_dir, name))
-    manifest = spark.createDataFrame([(name,) for name in tables], "table string")
+
+
+def seal(spark: SparkSession, names: Iterable[str], out_dir: str) -> None:
+    """Write the manifest that makes the tables of a run folder count as published."""
+    manifest = spark.createDataFrame([(name,) for name in names], "table string")
     manifest.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/{MANIFEST}")
+
+
+def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> str:
+    """Write all tables, then the manifest."""
+    write_tables(tables, out_dir)
+    seal(spark, tables, out_dir)
     return out_dir
 
 

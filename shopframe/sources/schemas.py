@@ -75,6 +75,9 @@ PRODUCT_CHANGES = _schema(
     ("featured", B, True), ("uploaded_urls", STRINGS, False), ("image_url", S, True),
     ("imported_url", S, True))
 
+SAVED_CARTS = _schema(
+    ("checkout_id", S, False), ("submitted_at", TS, False), ("cart_id", L, False), ("cart_json", S, True))
+
 # The seven store tables, then the five change feeds.
 STORE_TABLES = {
     "products": PRODUCTS,
@@ -92,7 +95,9 @@ FEEDS = {
     "account_changes": ACCOUNT_CHANGES,
     "product_changes": PRODUCT_CHANGES,
 }
-ALL_TABLES = {**STORE_TABLES, **FEEDS}
+CORE_TABLES = {**STORE_TABLES, **FEEDS}
+# Saved carts only come from shop pages that report them, so a store can lack the table.
+ALL_TABLES = {**CORE_TABLES, "saved_carts": SAVED_CARTS}
 
 # Value domains checked by the store (case-sensitive).
 ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled", "refunded")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.sources.schemas import ALL_TABLES
+from shopframe.sources.schemas import ALL_TABLES, CORE_TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,18 +38,26 @@ def read_table(spark: SparkSession, root: str, name: str,
 class Store:
     """The tables of one store folder, read lazily with declared schemas."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.replaced = replaced or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in ALL_TABLES:
-            return read_table(self.spark, self.root, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        if name in self.replaced:
+            df = conform(self.replaced[name], name)
+            return df.select(*columns) if columns else df
         return read_table(self.spark, self.root, name, columns)
 
+    def replacing(self, tables: dict[str, DataFrame]) -> Store:
+        """The same store with other rows for some of its tables."""
+        return Store(self.spark, self.root, {**self.replaced, **tables})
+
 
 def conform(df: DataFrame, name: str) -> DataFrame:
     """``df`` with exactly the declared columns and types of store table ``name``.
@@ -74,7 +82,7 @@ def table_profile(spark: SparkSession, root: str, tables: Sequence[str] | None =
     The counts of all tables are computed in one job: each scan is reduced to a
     one-row partial count before the union.
     """
-    names = list(tables or ALL_TABLES)
+    names = list(tables or CORE_TABLES)
     parts = [
         read_table(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count",
@@ -90,7 +98,7 @@ def table_profile(spark: SparkSession, root: str, tables: Sequence[str] | None =
 # Reference SQL (DuckDB) of ``table_profile`` over every table.
 LOAD_STORE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, {len(schema.fields)} AS column_count "
-    f"FROM {name}" for name, schema in ALL_TABLES.items())
+    f"FROM {name}" for name, schema in CORE_TABLES.items())
 
 
 def once_per_delivery(feed: DataFrame) -> DataFrame:
