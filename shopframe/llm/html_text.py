@@ -12,6 +12,7 @@ Articles may quote each other or be published twice, so paragraphs, headings, li
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,36 +41,55 @@ NAMES = re.compile(r"(?i)(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrum
 # An opening tag ends an open element of these names, unless one of the enclosing names lies between.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENCLOSING = frozenset("article dl html main ol table td th ul".split())
-MOST_NESTED = 300
+# Class names such as "with-sidebar" say what an element has, not what it is.
+HAVING = re.compile(r"(?i)(?<![a-z])(has|hide|no|show|with|without)(?![a-z])")
+TEXT_BLOCKS = frozenset("blockquote dd figcaption figure h1 h2 h3 h4 h5 h6 p pre table td th tr".split())
 
 
 class Element:
-    """A block element with its texts and elements in order."""
+    """A block element with its texts and elements in order.
 
-    __slots__ = ("name", "parts", "unwanted", "key")
+    ``unwanted`` is 2 for elements whose tag never holds the main text, 1 where only a form or a name says so, else 0.
+    """
+
+    __slots__ = ("name", "parts", "unwanted", "key", "around", "inside", "hidden", "articles")
+
+    def __init__(self, name: str, unwanted: int, around: Element | None = None):
+        self.name, self.unwanted, self.parts, self.key, self.articles = name, unwanted, [], 0, 0
+        self.inside = name in CONTENT or (around is not None and around.inside)
+        self.hidden = name in HIDDEN or (around is not None and around.hidden)
+        # The page or article that holds the element.
+        self.around = self if around is None else around if around.name in CONTENT else around.around
 
-    def __init__(self, name: str, unwanted: bool):
-        self.name, self.unwanted, self.parts, self.key = name, unwanted, [], 0
+
+def is_named_boilerplate(names: str) -> bool:
+    """Whether one of the class names or ids tells an element that is not part of the main text."""
+    return any(NAMES.search(name) and not HAVING.search(name) for name in names.split())
 
 
 class PageTree(HTMLParser):
     """Block elements of a page as browsers nest them, also where closing tags or the page's end are missing.
 
-    What is nested deeper than ``MOST_NESTED`` elements belongs to the element at that depth.
+    Elements can be nested without a limit: none of the steps calls itself.
     """
 
     def __init__(self, html: str, host: str = ""):
         super().__init__(convert_charrefs=True)
-        self.host = host
-        self.root = Element("html", False)
+        self.root = Element("html", 0)
+        self.all = [self.root]    # an element comes after the one around it
         self.open = [("", self.root)]
+        self.is_open: Counter[str] = Counter()
         self.feed(html)
         self.close()
-        self.articles = self._finish(self.root)
+        for element in reversed(self.all):
+            self._finish(element, host)
 
     def _end(self, names: set[str], enclosing: frozenset[str]) -> None:
+        if not any(self.is_open[name] for name in names):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in names:
+                self.is_open.subtract(name for name, _ in self.open[i:])
                 del self.open[i:]
                 return
             if self.open[i][0] in enclosing:
@@ -85,16 +105,20 @@ class PageTree(HTMLParser):
             self._end(ENDS[tag], ENCLOSING - ENDS[tag] - ({"td", "th"} if tag == "tr" else set()))
         around = self.open[-1][1]
         given = dict(attrs)
-        named = tag not in WRAPPERS and (NAMES.search(f"{given.get('class') or ''} {given.get('id') or ''}") is not None
-                                         or (given.get("role") or "").lower() in ROLES or "hidden" in given)
-        inside = any(name in CONTENT for name, _ in self.open)
-        unwanted = tag in HIDDEN or tag in BOILERPLATE or named or (tag == "header" and not inside)
+        named = (is_named_boilerplate(f"{given.get('class') or ''} {given.get('id') or ''}") or (given.get("role") or "").lower() in ROLES
+                 or "hidden" in given)
+        unwanted = 0
+        if tag in HIDDEN or (tag in BOILERPLATE and tag != "form") or (tag == "header" and not around.inside):
+            unwanted = 2
+        elif tag == "form" or (named and tag not in WRAPPERS and not (around.inside and tag in TEXT_BLOCKS)):
+            unwanted = 1
         if tag in BLOCKS or unwanted:
-            element = Element(tag, unwanted)
+            element = Element(tag, unwanted, around)
             around.parts.append(element)
-            self.open.append((tag, element if len(self.open) < MOST_NESTED else around))
-        else:
-            self.open.append((tag, around))
+            self.all.append(element)
+            around = element
+        self.open.append((tag, around))
+        self.is_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, frozenset() if tag in BLOCKS or tag in HIDDEN else BLOCKS)
@@ -102,37 +126,33 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1][1].parts.append(data)
 
-    def _finish(self, element: Element) -> int:
-        """Hash the element by its host, words and elements; return how many articles it holds, itself included."""
-        digest, articles = xxhash.xxh64(f"{self.host} {element.name}"), 0
+    def _finish(self, element: Element, host: str) -> None:
+        """Hash the element by its host, words and elements, and count the articles it holds, itself included."""
+        digest = xxhash.xxh64(f"{host} {element.name}")
         for part in element.parts:
             if isinstance(part, str):
                 digest.update(" ".join(part.split()))
             elif part.name not in HIDDEN:
-                articles += self._finish(part)
+                element.articles += part.articles
                 digest.update(part.key.to_bytes(8, "little", signed=True))
         element.key = digest.intdigest() - (1 << 63)
-        if articles and element.name not in HIDDEN:
-            element.unwanted = False
-        return articles + (element.name in CONTENT and not element.unwanted)
+        if element.articles and element.name not in HIDDEN:
+            element.unwanted = 0
+        element.articles += element.name in CONTENT and not element.unwanted
 
     def elements(self) -> dict[int, int]:
         """Elements that may be templates, each with the page or article around it."""
-        found: dict[int, int] = {}
+        return {x.key: x.around.key for x in self.all[1:] if not x.hidden and x.name not in CONTENT | WRAPPERS
+                and (x.around is self.root or x.name not in PROSE)}
 
-        def visit(element: Element, around: Element) -> None:
-            for part in element.parts:
-                if isinstance(part, str) or part.name in HIDDEN:
-                    continue
-                if part.name not in CONTENT | WRAPPERS and (around is self.root or part.name not in PROSE):
-                    found[part.key] = around.key
-                visit(part, part if part.name in CONTENT else around)
+    def text(self, templates: frozenset[int]) -> str:
+        """Blocks of text outside templates and unwanted elements, one on a line; of the articles only, if there are any.
 
-        visit(self.root, self.root)
-        return found
+        Where forms and named elements hold all there is, they are the page's frame and count as wanted.
+        """
+        return self._text(templates, 1) or self._text(templates, 2)
 
-    def text(self, templates: frozenset[int]) -> str:
-        """Blocks of text outside templates and unwanted elements, one on a line; of the articles only, if there are any."""
+    def _text(self, templates: frozenset[int], cut_from: int) -> str:
         blocks: list[str] = []
         pending: list[str] = []
 
@@ -141,22 +161,21 @@ class PageTree(HTMLParser):
                 blocks.append(line)
             pending.clear()
 
-        def visit(element: Element, inside: bool) -> None:
-            for part in element.parts:
-                if isinstance(part, str):
-                    if inside:
-                        pending.append(part)
-                    continue
-                if part.name in HIDDEN:
-                    continue
+        within = [(iter(self.root.parts), not self.root.articles)]
+        while within:
+            parts, inside = within[-1]
+            part = next(parts, None)
+            if part is None:
                 flush()
-                safe = part.name in CONTENT | WRAPPERS or (part.name in PROSE and inside and self.articles)
-                if not part.unwanted and (safe or part.key not in templates):
-                    visit(part, inside or part.name in CONTENT)
+                within.pop()
+            elif isinstance(part, str):
+                if inside:
+                    pending.append(part)
+            elif part.name not in HIDDEN:
                 flush()
-
-        visit(self.root, not self.articles)
-        flush()
+                safe = part.name in CONTENT | WRAPPERS or (part.name in PROSE and inside and self.root.articles)
+                if part.unwanted < cut_from and (safe or part.key not in templates):
+                    within.append((iter(part.parts), inside or part.name in CONTENT))
         return "\n".join(blocks)
 
 
