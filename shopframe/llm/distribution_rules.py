@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopframe.llm.columns import blank_separated_words
 from shopframe.session import new_run_dir
 
-# Frequent function words of each language, written as they appear in running text.
+# Frequent function words of common languages, written as they appear in running text. Those of other languages are counted.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
     "en": "the of and to in a is that for it as was with be by on not he at from",
@@ -69,9 +69,20 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     return F.when(F.size(words) < window, F.lit(0)).otherwise(_let(words, lambda w: _let(hashed(w), count))).cast("long")
 
 
-def document_measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
+def counted_common_words(docs: DataFrame, text: str, lang: str, most: int = 20) -> dict[str, str]:
+    """The ``most`` frequent words of each language that ``docs`` are labelled with, most frequent first."""
+    words = docs.select(F.col(lang).alias("lang"), F.explode(F.transform(blank_separated_words(text), F.lower)).alias("word"))
+    ranked = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    found = (words.where(F.col("word").rlike(r"^[\p{L}\p{M}]+$")).groupBy("lang", "word").count()
+             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= most)
+             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words")))
+    return {r["lang"]: " ".join(r["words"]) for r in found.collect()}
+
+
+def document_measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
+                      common_words: dict[str, str] = COMMON_WORDS) -> DataFrame:
     """Counts of every document, one row per row: words, symbols, repeated lines and words, and both histograms."""
-    every = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
+    every = sorted({w for words in common_words.values() for w in words.split()})
     content = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), content.alias("text"),
@@ -85,7 +96,7 @@ def document_measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         repeated_words(F.col("words")).alias("n_repeat_words"), F.length("text").alias("n_chars"),
         classes.alias("classes"), common.alias("common")
     ).withColumn("n_symbols", F.element_at("classes", -1).cast("long")).withColumn("common", F.create_map(*[
-        part for name, words in COMMON_WORDS.items()
+        part for name, words in common_words.items()
         for part in (F.lit(name), F.transform(F.array(*map(F.lit, words.split())), lambda w: F.size(
             F.filter("common", lambda x: x == w))))]))
 
@@ -115,14 +126,14 @@ def _base_failed() -> Column:
     return (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
 
 
-def language_references(measures: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+def language_references(measures: DataFrame, common_words: dict[str, str] = COMMON_WORDS) -> dict[str, tuple[list[float], list[float]]]:
     """Mean character and word histograms of each language, over its documents that pass the base rules.
 
-    There is at most one entry for each language in ``COMMON_WORDS``; each document counts once whatever its length.
+    There is at most one entry for each language in ``common_words``; each document counts once whatever its length.
     """
     sound = measures.where(~_base_failed() & (F.col("n_words") >= LEAST_COMMON_WORDS) & (F.col("n_chars") >= LEAST_CHARACTERS))
     references = {}
-    for language, words in COMMON_WORDS.items():
+    for language, words in common_words.items():
         sizes = {"characters": len(OTHER_CHARACTERS), "words": len(words.split()) + 1}
         shares = sound.where(F.col("lang") == language).select(_shares(F.col("classes")).alias("characters"),
                                                               _shares(_word_counts(language)).alias("words"))
@@ -138,14 +149,25 @@ def judge_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
                     most_word_distance: float = MOST_WORD_DISTANCE) -> DataFrame:
     """Base counts, both distances and the verdict for every row of ``docs``.
 
-    A document is compared with its own language, or with the nearest reference if its language is null or has none. A
-    distance is null, and does not count against the document, if the document is too short for it or
-    there is no reference at all. Null and empty texts have no words and fail the base rules.
+    A document is compared with its own language, whose common words are counted if they are not listed here; unlabelled documents are
+    compared with the nearest of the listed languages. A distance is null, and does not count against the document, if the document
+    is too short for it or there is no reference. Null and empty texts have no words and fail the base rules.
     """
+    limits = most_character_distance, most_word_distance
+    listed = F.coalesce(F.col(lang).isin(*COMMON_WORDS), F.lit(True))
+    judged = _judge(spark, docs.where(listed), doc_id, text, lang, COMMON_WORDS, *limits)
+    others = docs.where(~listed)
+    if common_words := counted_common_words(others, text, lang):
+        return judged.unionByName(_judge(spark, others, doc_id, text, lang, common_words, *limits))
+    return judged if others.isEmpty() else judged.unionByName(_judge(spark, others, doc_id, text, lang, COMMON_WORDS, *limits))
+
+
+def _judge(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, lang: str, common_words: dict[str, str],
+           most_character_distance: float, most_word_distance: float) -> DataFrame:
     folder = f"{new_run_dir(spark, 'document-measures')}/measures"
-    document_measures(docs, doc_id, text, lang).write.parquet(folder)
+    document_measures(docs, doc_id, text, lang, common_words).write.parquet(folder)
     measures = spark.read.parquet(folder)
-    references = language_references(measures)
+    references = language_references(measures, common_words)
 
     def distance(kind: int, counts: Callable[[str], Column]) -> Column:
         each = {x: jensen_shannon(_shares(counts(x)), F.array(*map(F.lit, r[kind]))) for x, r in references.items()}

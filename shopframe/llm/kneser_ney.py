@@ -1,7 +1,7 @@
 """Perplexity of documents under an n-gram model of trusted text.
 
 The model is an interpolated Kneser-Ney model of word pairs with modified discounts; words are what stands between blanks, so odd
-case and symbols count. Pairs seen once only lend their mass to the lower order. The log-probability of
+case and symbols count. The log-probability of
 a document is a sum over its words and pairs of values that the model tables hold, and anything
 unseen adds nothing to the value of unknown words. That makes scoring a join of counts:
 the most frequent entries, a table of bounded size, are looked up inside the tasks, and only the
@@ -23,7 +23,6 @@ from shopframe.llm.url_filters import in_list
 from shopframe.llm.words import CHUNK_BYTES, Words, word_blocks
 from shopframe.session import new_run_dir
 
-LEAST_PAIR_COUNT = 2
 FREQUENT_ENTRIES = 3_000_000
 COUNTED_PAIRS = 4_000_000
 QUANTILE = 0.99
@@ -83,8 +82,7 @@ def train(spark: SparkSession, trusted: DataFrame, folder: str, text: str = "tex
     pairs = spark.read.parquet(f"{folder}/pairs")
     taken = discounts(pairs, "n")
     n, first, second = F.col("n"), F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(_WORD)
-    kept = F.when(n >= LEAST_PAIR_COUNT, n - _discount(n, taken)).otherwise(0.0)
-    (pairs.groupBy(first.alias("first")).agg(F.sum("n").alias("total"), (1 - F.sum(kept) / F.sum("n")).alias("rest"))
+    (pairs.groupBy(first.alias("first")).agg(F.sum("n").alias("total"), (F.sum(_discount(n, taken)) / F.sum("n")).alias("rest"))
      .write.parquet(f"{folder}/firsts"))
     pairs.groupBy(second.alias("second")).agg(F.count(F.lit(1)).alias("before")).write.parquet(f"{folder}/seconds")
     firsts, seconds = spark.read.parquet(f"{folder}/firsts"), spark.read.parquet(f"{folder}/seconds")
@@ -96,7 +94,7 @@ def train(spark: SparkSession, trusted: DataFrame, folder: str, text: str = "tex
         return spark.createDataFrame([], "entry bigint, value double, n bigint"), 0.0
     unknown = sums["freed"] / sums["pairs"] / (sums["words"] + 1)
     seconds = seconds.withColumn("alone", (F.col("before") - _discount(F.col("before"), lower)) / sums["pairs"] + unknown)
-    seen = (pairs.where(n >= LEAST_PAIR_COUNT).select("pair", "n", first.alias("first"), second.alias("second"))
+    seen = (pairs.select("pair", "n", first.alias("first"), second.alias("second"))
             .join(firsts, "first").join(seconds, "second"))
     together = (n - _discount(n, taken)) / F.col("total") + F.col("rest") * F.col("alone")
     entries = (seen.select(F.col("pair").alias("entry"), F.log(together / (F.col("rest") * F.col("alone"))).alias("value"), "n")
@@ -107,14 +105,16 @@ def train(spark: SparkSession, trusted: DataFrame, folder: str, text: str = "tex
 
 
 def _split_entries(entries: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, DataFrame]:
-    """Sorted keys and values of the entries above the count that at most ``most`` entries exceed, and the others."""
-    held, least = 0, None
-    by_count = entries.groupBy(F.least("n", F.lit(1000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    for row in by_count:
+    """Sorted keys and values of the entries above the count that at most ``most`` entries exceed, and the others.
+
+    Counts are told apart by about one part in a hundred, so the driver gets a few thousand rows whatever the corpus.
+    """
+    held, least, size = 0, None, F.floor(F.log2("n") * 64)
+    for row in entries.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
         if held + row["count"] > most:
             break
-        held, least = held + row["count"], row["n"]
-    frequent = F.lit(False) if least is None else F.col("n") >= least
+        held, least = held + row["count"], row["size"]
+    frequent = F.lit(False) if least is None else size >= least
     found = entries.where(frequent).select("entry", F.col("value").cast("float")).toArrow()
     keys = found["entry"].to_numpy().view(np.uint64)
     order = np.argsort(keys)

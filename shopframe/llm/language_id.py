@@ -25,7 +25,8 @@ FEATURES = 1 << 15
 TEXTS_PER_LANGUAGE = 600
 LANDMARKS_PER_LANGUAGE = 100
 MOST_LANDMARKS = 1200
-MOST_LANGUAGES = 100
+MOST_TEXTS = 60_000
+LEAST_TEXTS_PER_LANGUAGE = 20
 RIDGE = 1e-3
 BLOCK_TEXTS = 64
 BLOCK_BYTES = 1 << 20
@@ -92,7 +93,7 @@ def fit_kernel_ridge(bits: np.ndarray, labels: np.ndarray, landmarks_per_languag
     Only the landmarks are unpacked as a whole; the other rows meet them in blocks.
     """
     languages = sorted(set(labels))
-    landmarks_per_language = min(landmarks_per_language, MOST_LANDMARKS // len(languages))
+    landmarks_per_language = min(landmarks_per_language, max(1, MOST_LANDMARKS // len(languages)))
     landmarks = _unit_rows(bits[np.concatenate([np.flatnonzero(labels == x)[:landmarks_per_language] for x in languages])])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
     sound = values > 1e-6 * values.max()
@@ -110,16 +111,17 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
           texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Fit a model on about ``texts_per_language`` different texts of each language, drawn by hash; None without labelled texts.
 
-    At most the ``MOST_LANGUAGES`` most frequent languages are learned. Only n-gram presence bits reach the driver.
+    Every labelled language is learned. With so many that this makes more than ``MOST_TEXTS``, each has fewer texts, though at least
+    ``LEAST_TEXTS_PER_LANGUAGE``. Only n-gram presence bits reach the driver, 4 KB for each of these texts.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = (rows.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.count_distinct(F.xxhash64("text")).alias("texts"))
-              .orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect())
+    counts = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
     if not counts:
         return None
-    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], F.lit(min(1.0, texts_per_language / r["texts"]))) for r in counts], F.lit(0.0))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40)) < share
+    wanted = min(texts_per_language, max(LEAST_TEXTS_PER_LANGUAGE, MOST_TEXTS // len(counts)))
+    shares = rows.sparkSession.createDataFrame([(r["lang"], min(1.0, wanted / r["texts"])) for r in counts], "lang string, share double")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40)) < F.col("share")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +130,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
                 yield pa.RecordBatch.from_arrays([batch.column(1)[start:start + len(bits)], pa.array(bits, pa.binary())],
                                                  ["lang", "grams"])
 
-    sample = rows.where(drawn).groupBy("lang", F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
+    # One row for each language.
+    sample = rows.join(F.broadcast(shares), "lang").where(drawn).groupBy("lang", F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"))
     found = map_batches(sample.select("text", "lang"), pack, "lang string, grams binary").orderBy("lang", "grams").toArrow()
     return fit_kernel_ridge(np.stack([np.frombuffer(x, np.uint8) for x in found["grams"].to_pylist()]), np.array(found["lang"].to_pylist()))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopframe.llm.columns import blank_separated_words
+from shopframe.llm.columns import blank_separated_words, unused_prefix
 
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
@@ -48,32 +48,36 @@ def _unit(*values: str | Column) -> Column:
 
 
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
-                    weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """Every row of ``docs`` with a struct column ``_mix``: size, source_size, target and copies.
+                    weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 0, name: str = "_mix") -> DataFrame:
+    """Every row of ``docs`` with a struct column called ``name``: size, source_size, target and copies.
 
     The size is the text's number of words; null and empty texts have size 0 and are taken like the rest of their
     source. Documents without a source form one source. Equal input gives equal copies whatever its order.
     """
-    sized = docs.withColumn("_size", F.size(blank_separated_words(text)).cast("long"))
-    targets = source_targets(sized.select(F.col(source).alias("source"), F.col("_size").alias("size")), weights, max_repeats)
+    own = unused_prefix(docs)
+    size, tie, group, of, mix = (own + x for x in ("size", "tie", "group", "source", "mix"))
+    sized = docs.withColumn(size, F.size(blank_separated_words(text)).cast("long"))
+    targets = source_targets(sized.select(F.col(source).alias("source"), F.col(size).alias("size")), weights, max_repeats)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    targets = targets.select(F.col("source").alias("_source"), F.struct("source_size", "target", rate.alias("rate"), "rows").alias("_mix"))
-    keyed = sized.withColumn("_tie", F.xxhash64(F.lit(seed), doc_id, text))
-    joined = keyed.join(targets, keyed[source].eqNullSafe(targets["_source"]))
-    joined = joined.withColumn("_group", F.pmod("_tie", F.ceil(F.col("_mix.rows") / GROUP_ROWS)))
-    place = F.row_number().over(Window.partitionBy("_source", "_group").orderBy("_size", "_tie"))
-    fraction = F.col("_mix.rate") - F.floor("_mix.rate")
-    start = _unit(F.lit(seed), "_source", "_group")
+    targets = targets.select(F.col("source").alias(of), F.struct("source_size", "target", rate.alias("rate"), "rows").alias(mix))
+    keyed = sized.withColumn(tie, F.xxhash64(F.lit(seed), doc_id, text))
+    joined = keyed.join(targets, keyed[source].eqNullSafe(targets[of]))
+    joined = joined.withColumn(group, F.pmod(tie, F.ceil(F.col(mix)["rows"] / GROUP_ROWS)))
+    place = F.row_number().over(Window.partitionBy(of, group).orderBy(size, tie))
+    rate = F.col(mix)["rate"]
+    fraction = rate - F.floor(rate)
+    start = _unit(F.lit(seed), of, group)
     extra = F.floor(place * fraction + start) - F.floor((place - 1) * fraction + start)
-    copies = (F.floor("_mix.rate") + extra).cast("int")
-    return joined.withColumn("_mix", F.struct(F.col("_size").alias("size"), "_mix.source_size", "_mix.target",
-                                              copies.alias("copies"))).select(*docs.columns, "_mix")
+    copies = (F.floor(rate) + extra).cast("int")
+    return joined.select(*docs.columns, F.struct(F.col(size).alias("size"), F.col(mix)["source_size"].alias("source_size"),
+                                                 F.col(mix)["target"].alias("target"), copies.alias("copies")).alias(name))
 
 
 def repeat_to_weights(docs: DataFrame, **options) -> DataFrame:
     """The documents as mixed: each row as often as it is taken, with its own columns."""
-    taken = mixed_documents(docs, **options).where("_mix.copies > 0")
-    return taken.withColumn("_mix", F.explode(F.sequence(F.lit(1), "_mix.copies"))).drop("_mix")
+    mix = unused_prefix(docs) + "taken"
+    taken = mixed_documents(docs, name=mix, **options).where(F.col(mix)["copies"] > 0)
+    return taken.withColumn(mix, F.explode(F.sequence(F.lit(1), F.col(mix)["copies"]))).drop(mix)
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:

@@ -49,3 +49,14 @@ def test_quality_counts_and_verdicts(spark, documents, odd_texts):
     kept = {r.doc_id: r.kept for r in got}
     assert all(kept[i] for i in range(100, 140)) and not any(kept[i] for i in (1, 2, 200, 201))
     assert distribution_rules.judge_documents(spark, documents([])).count() == 0
+
+
+def test_other_languages_have_their_own_reference(spark):
+    """A made-up language with its own frequent words, labelled as such, is not held against the listed ones."""
+    common = "zul vok ner tam psi orr kaj lum".split()
+    clean = [(i, " ".join(w for k, word in enumerate(prose(i, 120)) for w in (word, common[(k + i) % 8])), "xx") for i in range(40)]
+    odd = [(100, " ".join(["ZUL!!"] * 60 + [f"#{i}" for i in range(200)]), "xx"), (101, None, "xx"), (102, "", "yy")]
+    docs = spark.createDataFrame(clean + odd, "doc_id long, text string, lang string")
+    assert set(distribution_rules.counted_common_words(docs, "text", "lang")["xx"].split()[:8]) == set(common)
+    kept = {r.doc_id: r.kept for r in distribution_rules.judge_documents(spark, docs).collect()}
+    assert kept == {i: i < 100 for i in (*range(40), 100, 101, 102)}

@@ -37,3 +37,15 @@ def test_texts_without_letters_are_undetermined(spark, documents, odd_texts):
     assert language_id.drop_unknown_languages(rows).columns == rows.columns
     nothing = language_id.with_language(rows, language_id.train(rows.limit(0))).collect()
     assert {r._lang_pred for r in nothing} == {"und"}
+
+
+def test_every_labelled_language_is_learned(spark):
+    """150 made-up languages, each written with its own syllables."""
+    draw = random.Random(5)
+    sounds = {f"l{i:03}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6)] for i in range(150)}
+    rows = [(" ".join(draw.choices(parts, k=12)), lang) for lang, parts in sounds.items() for _ in range(6)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(docs)
+    assert model.languages == sorted(sounds)
+    found = language_id.with_language(docs, model).collect()
+    assert sum(r.lang == r._lang_pred for r in found) / len(found) > 0.95

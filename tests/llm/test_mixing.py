@@ -52,3 +52,11 @@ def test_repeated_rows_keep_their_columns(spark):
     mixed = mixing.repeat_to_weights(docs)
     assert mixed.columns == docs.columns and mixed.count() == copies
     assert mixing.repeat_to_weights(docs.limit(0)).count() == 0
+
+
+def test_columns_with_clashing_names_stay_as_they_are(spark):
+    names = ["_size", "_mix", "_tie", "_group", "_source", "__taken"]
+    docs = rows(spark).selectExpr("*", *(f"'own' AS {name}" for name in names))
+    mixed = mixing.repeat_to_weights(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.select(*names).distinct().collect()} == {("own",) * len(names)}
