@@ -52,10 +52,8 @@ def also_bought(order_items: DataFrame, orders: DataFrame, products: DataFrame,
 
 def restock_plan(products: DataFrame, orders: DataFrame, order_items: DataFrame, days: int = 28) -> DataFrame:
     """Per product: units sold in the ``days`` before the newest order, days its stock lasts at that pace, and units to reorder."""
-    newest = orders.agg(F.max("created_at").alias("_newest"))
-    # ``newest`` is one row.
-    recent = (orders.crossJoin(F.broadcast(newest))
-              .where((F.col("created_at") > F.col("_newest") - F.make_dt_interval(F.lit(days))) & (F.col("status") != "cancelled"))
+    newest = orders.agg(F.max("created_at")).scalar()
+    recent = (orders.where((F.col("created_at") > newest - F.make_dt_interval(F.lit(days))) & (F.col("status") != "cancelled"))
               .select(F.col("id").alias("order_id")))
     sold = (order_items.where("product_id IS NOT NULL").join(recent, "order_id", "left_semi")
             .groupBy("product_id").agg(F.sum("quantity").alias("sold")))

@@ -78,10 +78,8 @@ def hot_keys(big: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """
     counts = big.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hot_key")).agg(
         F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    # ``total`` is one row.
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("_n") >= F.col("_total") * F.lit(share)).select("_hot_key"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= total * F.lit(share)).select("_hot_key")
 
 
 def split_hot_join(big: DataFrame, lookup: DataFrame, big_key: str, lookup_key: str,
