@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopframe.operators import (access, accounts, carts, catalog, checkout, commands, customers, feeds, finance,
-                                 orders, products, quality, reconciliation, reports, sales, saved_carts)
+from shopframe.operators import (access, accounts, cart_prices, carts, catalog, checkout, commands, customers, feeds, finance,
+                                 open_orders, orders, products, quality, reconciliation, reports, sales, saved_carts)
 from shopframe.operators.feeds import FEED_NAMES
 from shopframe.operators.paging import match_counts as count_listings
 from shopframe.plans import erasure, nightly
 from shopframe.plans import orders as order_plans
+from shopframe.plans import sales as sales_plans
 from shopframe.plans import store as store_plans
 from shopframe.plans.publish import publish, publish_added, published
 from shopframe.session import configure, new_run_dir
@@ -614,6 +615,33 @@ def saved_cart_drift(spark: SparkSession, store_dir: str) -> DataFrame:
     return saved_carts.saved_cart_drift(s.saved_carts, s.cart_events)
 
 
+def cart_price_audit(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Lines of submitted carts at a price that the catalog never had."""
+    s = _store(spark, store_dir)
+    columns = ["checkout_id", "submitted_at", "cart_json"]
+    carts_sent = s.checkouts.select(*columns).unionByName(s.saved_carts.select(*columns))
+    return cart_prices.cart_price_audit(carts_sent, s.product_changes, s.products, s.profiles)
+
+
+def sales_facts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Publish the sales table: each order's revenue and refunds spread over its lines."""
+    return sales_plans.publish_sales_facts(spark, _store(spark, store_dir), new_run_dir(spark, "sales"))
+
+
+# Open orders ---------------------------------------------------------------------
+
+def order_backlog(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per day, how many orders were waiting when it ended, by stage, and their value."""
+    s = _store(spark, store_dir)
+    return open_orders.order_backlog(s.shop_orders, s.order_status_log)
+
+
+def allocate_stock(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stock given to the lines of open orders, oldest first, and which orders can be shipped in full."""
+    s = _store(spark, store_dir)
+    return open_orders.allocate_stock(s.shop_orders, s.order_items, s.products)
+
+
 # Whole-store runs ------------------------------------------------------------------
 
 def advance_store(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -27,18 +27,23 @@ def newest_first() -> list[Column]:
     return [F.col("created_at").desc(), F.col("id").asc()]
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
-                base: int = 0) -> DataFrame:
-    """Add the zero-based (plus ``base``) place of each row in ``order`` to every row.
+def _written_in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The sorted rows with their partition ``_part`` and a number ``_row`` that rises with the order.
 
-    The sorted rows are written to the shared folder first: a sort that runs twice may cut its
-    partitions at other rows, and the counts would no longer fit.
+    They are written to the shared folder: a sort that runs twice may cut its partitions at other
+    rows, and figures per partition would no longer fit.
     """
     spark = df.sparkSession
     folder = f"{new_run_dir(spark, 'numbered')}/rows"
     (df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
      .write.parquet(folder))
-    tagged = spark.read.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
+                base: int = 0) -> DataFrame:
+    """Add the zero-based (plus ``base``) place of each row in ``order`` to every row."""
+    tagged = _written_in_order(df, order)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
@@ -118,6 +123,24 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                     (F.col("_global") - F.col("_first") + F.lit(base)).cast("long").alias(name)))
 
 
+def total_before(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same group that come earlier in ``order`` (0 for the first).
+
+    Like ``number_within``, a large group is spread over many tasks: each adds up its own part of the sorted group, and the totals of
+    the parts before it (one row per group and task) are added.
+    """
+    sorted_rows = _written_in_order(df, [*(F.col(g).asc() for g in group), *order])
+    parts = sorted_rows.groupBy(*group, "_part").agg(F.sum(value).alias("_sum"))
+    earlier_parts = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_part").alias("_of"),
+                           F.sum("_sum").over(earlier_parts).alias("_carry"))
+    same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)]
+    earlier_rows = Window.partitionBy(*group, "_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    inside = sorted_rows.withColumn("_in", F.sum(value).over(earlier_rows))
+    return inside.join(carried, [*same, F.col("_part") == F.col("_of")]).select(
+        *df.columns, (F.coalesce("_in", F.lit(0)) + F.coalesce("_carry", F.lit(0))).alias(name))
+
+
 # Reference SQL (DuckDB) of the listing counts.
 
 MATCH_COUNTS_SQL = """
