@@ -7,16 +7,21 @@ foreign keys from items, ledger and status log to their parents (a null
 optional reference is not checked); and a unique first column per table.
 
 Each table gets one ``broken`` array per row, so the same evaluation serves
-the violation report and the quarantine of a snapshot load. Foreign keys are
-anti-joins against the distinct parent keys; key repeats come from a per-key
-count (combined inside partitions before the shuffle) joined back.
+the violation report and the quarantine of a snapshot load. Foreign keys and
+repeated keys are first reduced to a list of faulty values (``faulty_keys``),
+which is written once. In a healthy store the list is short, and Spark sends so
+small a file to the rows instead of shuffling them. A best seller is one value in
+it, however many rows name it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopframe.session import new_run_dir
 from shopframe.sources.schemas import (
     LEDGER_TYPES, PAYMENT_STATUSES, PROFILE_STATUSES, STORE_TABLES)
 
@@ -42,14 +47,33 @@ def _value_checks(table: str) -> list[tuple[str, Column]]:
     return rules.get(table, [])
 
 
-def with_broken_rules(tables: dict[str, DataFrame], table: str,
-                      with_repeats: bool = True) -> DataFrame:
-    """The table's rows with ``broken``: the rules each row breaks (empty when clean).
+def faulty_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """table_name, rule and value of every reference without a parent and of every key held by several rows.
 
-    ``with_repeats`` adds 'primary_key' to every row whose key is repeated
-    (a per-key count joined back), as the quarantine of a load needs.
+    The list is written to the shared folder, so that all checks read it instead of working it out again.
+    """
+    found = []
+    for table, schema in STORE_TABLES.items():
+        key = schema.fields[0].name
+        copies = tables[table].where(F.col(key).isNotNull()).groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("copies"))
+        found.append((table, "primary_key", copies.where("copies > 1").select("value")))
+        for column, parent in FOREIGN_KEYS.get(table, []):
+            named = tables[table].where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
+            keys = tables[parent].select(F.col(STORE_TABLES[parent].fields[0].name).alias("value"))
+            found.append((table, f"foreign_key:{column}", named.join(keys, "value", "left_anti")))
+    spark = tables["products"].sparkSession
+    path = f"{new_run_dir(spark, 'faults')}/keys"
+    rows = (values.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "value") for table, rule, values in found)
+    reduce(DataFrame.unionByName, rows).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def with_broken_rules(df: DataFrame, table: str, faults: DataFrame, with_repeats: bool = True) -> DataFrame:
+    """The rows ``df`` of a table with ``broken``: the rules each row breaks (empty when clean).
+
+    ``faults`` are the store's ``faulty_keys``. ``with_repeats`` adds 'primary_key' to every row
+    whose key is repeated, as the quarantine of a load needs.
     """
-    df = tables[table]
     schema = STORE_TABLES[table]
     key = schema.fields[0].name
     rules: list[Column] = []
@@ -58,43 +82,25 @@ def with_broken_rules(tables: dict[str, DataFrame], table: str,
             rules.append(F.when(F.col(field.name).isNull(), F.lit(f"not_null:{field.name}")))
     for column, predicate in _value_checks(table):
         rules.append(F.when(F.col(column).isNotNull() & ~predicate, F.lit(f"check:{column}")))
-    for column, parent in FOREIGN_KEYS.get(table, []):
-        parent_key = STORE_TABLES[parent].fields[0].name
-        ids = (tables[parent].select(F.col(parent_key).alias(f"_fk_{column}")).distinct()
-               .withColumn(f"_has_{column}", F.lit(True)))
-        df = df.join(ids, F.col(column) == F.col(f"_fk_{column}"), "left").drop(f"_fk_{column}")
-        rules.append(F.when(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull(),
-                            F.lit(f"foreign_key:{column}")))
-    helper = [c for c in df.columns if c.startswith("_has_")]
-    if with_repeats:
-        dup = repeated_keys(tables[table], key).select(F.col(key).alias("_dup_key"),
-                                                       F.lit(True).alias("_repeated"))
-        df = df.join(dup, F.col(key) == F.col("_dup_key"), "left").drop("_dup_key")
-        rules.append(F.when(F.col("_repeated"), F.lit("primary_key")))
-        helper.append("_repeated")
+    looked_up = [(column, f"foreign_key:{column}") for column, _ in FOREIGN_KEYS.get(table, [])]
+    looked_up += [(key, "primary_key")] if with_repeats else []
+    for i, (column, rule) in enumerate(looked_up):
+        values = faults.where((F.col("table_name") == table) & (F.col("rule") == rule)).select(
+            F.col("value").alias("_value"), F.lit(True).alias(f"_fault{i}"))
+        df = df.join(values, F.col(column) == F.col("_value"), "left").drop("_value")
+        rules.append(F.when(F.col(f"_fault{i}"), F.lit(rule)))
+    helper = [f"_fault{i}" for i in range(len(looked_up))]
     return df.withColumn("broken", F.array_compact(F.array(*rules))).drop(*helper)
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """Key values held by more than one row (counted inside partitions before the shuffle)."""
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(key))
-
-
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table_name, row_key, rule) broken; row_key is the row's first column."""
-    out = None
+    faults = faulty_keys(tables)
+    found = [faults.where("rule = 'primary_key'").select("table_name", F.col("value").alias("row_key"), "rule")]
     for table, schema in STORE_TABLES.items():
-        key = schema.fields[0].name
-        rows = (with_broken_rules(tables, table, with_repeats=False)
-                .select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
-                        F.explode("broken").alias("rule")))
-        repeats = repeated_keys(tables[table], key).select(
-            F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
-            F.lit("primary_key").alias("rule"))
-        part = rows.unionByName(repeats)
-        out = part if out is None else out.unionByName(part)
-    return out.distinct()
+        found.append(with_broken_rules(tables[table], table, faults, with_repeats=False).select(
+            F.lit(table).alias("table_name"), F.col(schema.fields[0].name).cast("string").alias("row_key"), F.explode("broken").alias("rule")))
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 # Reference SQL (DuckDB) of the violation report and of the snapshot quarantine counts.

@@ -1,11 +1,14 @@
 """Carts kept current per cart as cart events stream in.
 
 State is kept per cart with ``applyInPandasWithState``: the cart's lines and
-the seqs applied. Each batch hands a cart's new events, sorted by seq, to
-a small fold. A repeated delivery (also across batches and restarts) is skipped; an event
-that arrives after later ones were applied can no longer take its place and is listed by ``late_events``. Carts never expire unless an
-idle timeout is given. Each batch writes the carts it changed; the current
-carts are the latest version of each.
+the last seq applied, so it does not grow with the events. Each batch hands a
+cart's new events, sorted by seq, to a small fold. Events up to the last seq
+are skipped: they are repeated deliveries (also across batches and restarts),
+or they came after later ones were applied and can no longer take their place.
+The batches' outputs name the seqs applied and skipped; ``late_events`` tells
+the two kinds apart. Carts never expire unless an idle timeout is given. Each
+batch writes the carts it got events for; the current carts are the latest
+version of each.
 """
 
 from __future__ import annotations
@@ -22,23 +25,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopframe.sources.schemas import CART_EVENTS
 from shopframe.streaming.common import read_batches, read_feed, run_to_end, write_batch
 
-STATE_SCHEMA = "lines string, applied string"
-OUTPUT_SCHEMA = "cart_id long, line_count int, units long, subtotal string, lines string, late array<long>"
+STATE_SCHEMA = "lines string, last_seq long"
+OUTPUT_SCHEMA = "cart_id long, line_count int, units long, subtotal string, lines string, applied array<long>, skipped array<long>"
 LINES_SCHEMA = ("array<struct<product_id:string,name:string,price:decimal(18,2),"
                 "image:string,quantity:int>>")
 
 
-def apply_events(lines: list[dict], applied: set[int], events: pd.DataFrame) -> tuple[list[dict], list[int]]:
-    """Apply a cart's events (any order, repeats allowed); add their seqs to ``applied`` and return late seqs."""
-    last_seq, late = max(applied, default=-1), []
+def apply_events(lines: list[dict], last_seq: int | None, events: pd.DataFrame) -> tuple[list[dict], list[int], list[int]]:
+    """A cart's lines after its events (any order, repeats allowed), and the seqs applied and skipped."""
+    applied, skipped = [], []
     for row in events.sort_values("seq").drop_duplicates("seq").itertuples(index=False):
-        if row.seq in applied:
+        if last_seq is not None and row.seq <= last_seq:
+            skipped.append(int(row.seq))
             continue
-        if row.seq < last_seq:
-            late.append(int(row.seq))
-            continue
-        last_seq = row.seq
-        applied.add(int(row.seq))
+        applied.append(int(row.seq))
         if row.kind == "clear":
             lines = []
             continue
@@ -60,7 +60,7 @@ def apply_events(lines: list[dict], applied: set[int], events: pd.DataFrame) ->
                 lines = [line for line in lines if line["product_id"] != row.product_id]
             elif found is not None:
                 found["quantity"] = int(q)
-    return lines, late
+    return lines, applied, skipped
 
 
 def cart_fold(idle_timeout_ms: int | None = None):
@@ -71,20 +71,21 @@ def cart_fold(idle_timeout_ms: int | None = None):
         if state.hasTimedOut:
             state.remove()
             return
-        lines, applied = [], set()
+        lines, last_seq = [], None
         if state.exists:
-            saved, seqs = state.get
-            lines, applied = json.loads(saved), set(json.loads(seqs))
+            saved, last_seq = state.get
+            lines = json.loads(saved)
         events = pd.concat(list(batches), ignore_index=True)
-        lines, late = apply_events(lines, applied, events)
-        state.update((json.dumps(lines), json.dumps(sorted(applied))))
+        lines, applied, skipped = apply_events(lines, last_seq, events)
+        state.update((json.dumps(lines), applied[-1] if applied else last_seq))
         if idle_timeout_ms:
             state.setTimeoutDuration(idle_timeout_ms)
         units = sum(line["quantity"] for line in lines)
         subtotal = sum((Decimal(line["price"]) * line["quantity"] for line in lines
                         if line["price"] is not None), Decimal("0"))
         yield pd.DataFrame([{"cart_id": cart_id, "line_count": len(lines), "units": units,
-                             "subtotal": str(subtotal), "lines": json.dumps(lines), "late": late}])
+                             "subtotal": str(subtotal), "lines": json.dumps(lines),
+                             "applied": applied, "skipped": skipped}])
 
     return fold
 
@@ -110,7 +111,9 @@ def run_cart_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
 
 def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """cart_id and seq of the events that came too late to be applied."""
-    return read_batches(spark, out_dir).select("cart_id", F.explode("late").alias("seq")).distinct()
+    batches = read_batches(spark, out_dir)
+    skipped, applied = (batches.select("cart_id", F.explode(name).alias("seq")) for name in ("skipped", "applied"))
+    return skipped.distinct().join(applied, ["cart_id", "seq"], "left_anti")
 
 
 def current_carts(spark: SparkSession, out_dir: str) -> DataFrame:

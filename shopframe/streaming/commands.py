@@ -3,7 +3,7 @@
 Commands are de-duplicated by seq in the stream (the set of seen seqs is
 operator state, so a command delivered again in a later batch or after a
 restart is applied once). Each batch validates its commands against the
-stored orders and roles and writes, per batch: the validated commands, new
+stored orders that they name and writes, per batch: the validated commands, new
 status-log rows, refund and payout ledger rows, rejected commands, customer
 e-mails, and candidate automatic payments (first accepted delivery in the
 batch of an order without a stored payment).
@@ -29,20 +29,25 @@ OUTPUTS = ("commands", "order_status_log", "ledger", "auto_payment_candidates",
 
 def _apply_batch(store: Store, out_dir: str, shop_name: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        validated = commands.validate_commands(batch, store.shop_orders, store.profiles)
-        validated = validated.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Only rows of the batch's orders leave the scans of the large tables.
+        named = batch.select(F.col("order_id").alias("_named")).distinct()
+        orders = store.shop_orders.join(named, F.col("id") == F.col("_named"), "left_semi")
+        ledger = store.ledger.join(named, F.col("order_id") == F.col("_named"), "left_semi")
+        validated = commands.validate_commands(batch, orders, store.profiles).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(validated, f"{out_dir}/commands", batch_id)
             write_batch(commands.append_status_log(validated), f"{out_dir}/order_status_log", batch_id)
             money = (commands.record_refunds(validated).withColumn("type", F.lit("refund"))
                      .unionByName(commands.record_payouts(validated).withColumn("type", F.lit("payout"))))
             write_batch(money, f"{out_dir}/ledger", batch_id)
-            write_batch(commands.auto_payments(validated, store.ledger),
+            write_batch(commands.auto_payments(validated, ledger),
                         f"{out_dir}/auto_payment_candidates", batch_id)
             write_batch(commands.rejected(validated), f"{out_dir}/rejects", batch_id)
             write_batch(commands.status_notifications(validated, shop_name), f"{out_dir}/outbox", batch_id)
         finally:
             validated.unpersist()
+            batch.unpersist()
 
     return apply
 
