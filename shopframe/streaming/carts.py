@@ -1,8 +1,12 @@
 """Carts kept current per cart as cart events stream in.
 
 State is kept per cart with ``applyInPandasWithState``: the cart's lines and
-the last seq applied, so it does not grow with the events. Each batch hands a
-cart's new events, sorted by seq, to a small fold. Events up to the last seq
+the last seq applied, so it does not grow with the events. Most carts have a
+few events in a batch, and Spark's work for each call of the state function
+takes far longer than those, so carts are dealt over a fixed number of blocks,
+and the carts of a block share a call and a state row. Events come in and carts
+go out as one column of JSON for the same reason. Each batch hands a cart's new events, sorted by seq, to a
+small fold. Events up to the last seq
 are skipped: they are repeated deliveries (also across batches and restarts),
 or they came after later ones were applied and can no longer take their place.
 The batches' outputs name the seqs applied and skipped; ``late_events`` tells
@@ -14,6 +18,7 @@ version of each.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from decimal import Decimal
 
@@ -25,85 +30,102 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shopframe.sources.schemas import CART_EVENTS
 from shopframe.streaming.common import read_batches, read_feed, run_to_end, write_batch
 
-STATE_SCHEMA = "lines string, last_seq long"
-OUTPUT_SCHEMA = "cart_id long, line_count int, units long, subtotal string, lines string, applied array<long>, skipped array<long>"
+BLOCKS = 16_384
+STATE_SCHEMA = "carts string"
+CART_SCHEMA = "cart_id long, line_count int, units long, subtotal string, lines string, applied array<long>, skipped array<long>"
 LINES_SCHEMA = ("array<struct<product_id:string,name:string,price:decimal(18,2),"
                 "image:string,quantity:int>>")
 
 
-def apply_events(lines: list[dict], last_seq: int | None, events: pd.DataFrame) -> tuple[list[dict], list[int], list[int]]:
-    """A cart's lines after its events (any order, repeats allowed), and the seqs applied and skipped."""
+def apply_events(lines: list[dict], last_seq: int | None, events: list[dict]) -> tuple[list[dict], list[int], list[int]]:
+    """A cart's lines after its events (any order, repeats allowed), and the seqs applied and skipped. Null fields may be missing."""
     applied, skipped = [], []
-    for row in events.sort_values("seq").drop_duplicates("seq").itertuples(index=False):
-        if last_seq is not None and row.seq <= last_seq:
-            skipped.append(int(row.seq))
+    for seq, event in sorted({event["seq"]: event for event in events}.items()):
+        if last_seq is not None and seq <= last_seq:
+            skipped.append(seq)
             continue
-        applied.append(int(row.seq))
-        if row.kind == "clear":
+        applied.append(seq)
+        product_id, kind = event.get("product_id"), event["kind"]
+        if kind == "clear":
             lines = []
             continue
-        if row.product_id is None or pd.isna(row.product_id):
+        if product_id is None:
             continue
-        found = next((line for line in lines if line["product_id"] == row.product_id), None)
-        if row.kind == "add":
+        found = next((line for line in lines if line["product_id"] == product_id), None)
+        if kind == "add":
             if found is not None:
                 found["quantity"] += 1
             else:
-                price = None if row.price is None or pd.isna(row.price) else str(row.price)
-                image = None if row.image is None or pd.isna(row.image) else row.image
-                name = None if row.name is None or pd.isna(row.name) else row.name
-                lines.append({"product_id": row.product_id, "name": name, "price": price,
-                              "image": image, "quantity": 1})
-        elif row.kind == "set_quantity":
-            q = row.quantity
-            if q is None or pd.isna(q) or q <= 0:
-                lines = [line for line in lines if line["product_id"] != row.product_id]
+                lines.append({"product_id": product_id, "name": event.get("name"), "price": event.get("price"),
+                              "image": event.get("image"), "quantity": 1})
+        elif kind == "set_quantity":
+            q = event.get("quantity")
+            if q is None or q <= 0:
+                lines = [line for line in lines if line["product_id"] != product_id]
             elif found is not None:
-                found["quantity"] = int(q)
+                found["quantity"] = q
     return lines, applied, skipped
 
 
+def cart_after(cart_id: int, saved: dict | None, events: list[dict], now: int) -> tuple[dict, dict]:
+    """What is kept of a cart after its events, and the version to write."""
+    saved = saved or {"lines": [], "last_seq": None}
+    lines, applied, skipped = apply_events(saved["lines"], saved["last_seq"], events)
+    units = sum(line["quantity"] for line in lines)
+    subtotal = sum((Decimal(line["price"]) * line["quantity"] for line in lines if line["price"] is not None), Decimal("0"))
+    kept = {"lines": lines, "last_seq": applied[-1] if applied else saved["last_seq"], "active": now}
+    return kept, {"cart_id": cart_id, "line_count": len(lines), "units": units, "subtotal": str(subtotal),
+                  "lines": json.dumps(lines), "applied": applied, "skipped": skipped}
+
+
 def cart_fold(idle_timeout_ms: int | None = None):
-    """The per-cart state function; a cart idle longer than the timeout is dropped."""
+    """The state function for a block of carts; a cart idle longer than the timeout is dropped."""
 
     def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        cart_id = int(key[0])
-        if state.hasTimedOut:
+        now = state.getCurrentProcessingTimeMs()
+        carts = json.loads(state.get[0]) if state.exists else {}
+        events = defaultdict(list)
+        if not state.hasTimedOut:
+            for batch in batches:
+                for text in batch["event"].array:
+                    event = json.loads(text)
+                    events[event["cart_id"]].append(event)
+        versions = []
+        for cart_id, its_events in events.items():
+            carts[str(cart_id)], version = cart_after(cart_id, carts.get(str(cart_id)), its_events, now)
+            versions.append(json.dumps(version))
+        if idle_timeout_ms:
+            carts = {cart_id: cart for cart_id, cart in carts.items() if now - cart["active"] < idle_timeout_ms}
+        if not carts:
             state.remove()
             return
-        lines, last_seq = [], None
-        if state.exists:
-            saved, last_seq = state.get
-            lines = json.loads(saved)
-        events = pd.concat(list(batches), ignore_index=True)
-        lines, applied, skipped = apply_events(lines, last_seq, events)
-        state.update((json.dumps(lines), applied[-1] if applied else last_seq))
+        state.update((json.dumps(carts),))
         if idle_timeout_ms:
-            state.setTimeoutDuration(idle_timeout_ms)
-        units = sum(line["quantity"] for line in lines)
-        subtotal = sum((Decimal(line["price"]) * line["quantity"] for line in lines
-                        if line["price"] is not None), Decimal("0"))
-        yield pd.DataFrame([{"cart_id": cart_id, "line_count": len(lines), "units": units,
-                             "subtotal": str(subtotal), "lines": json.dumps(lines),
-                             "applied": applied, "skipped": skipped}])
+            state.setTimeoutDuration(min(cart["active"] for cart in carts.values()) + idle_timeout_ms - now)
+        if versions:
+            yield pd.DataFrame({"cart": versions})
 
     return fold
 
 
 def run_cart_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                    files_per_batch: int | None = 1, idle_timeout_ms: int | None = None):
-    """Process the landed cart events and write the carts each batch changed."""
+                    files_per_batch: int | None = 1, idle_timeout_ms: int | None = None, blocks: int = BLOCKS):
+    """Process the landed cart events and write the carts each batch changed.
+
+    A batch rewrites the state of every block it has events for, so a store with very many carts and small
+    batches needs more ``blocks``. Their number must stay the same for the life of a checkpoint.
+    """
     from shopframe.session import ship_package
 
     ship_package(spark)
     events = read_feed(spark, landing_dir, CART_EVENTS, files_per_batch)
     timeout = (GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms
                else GroupStateTimeout.NoTimeout)
-    carts = (events.select("seq", "cart_id", "kind", "product_id", "name",
-                           F.col("price").cast("string").alias("price"), "image", "quantity")
-             .groupBy("cart_id")
-             .applyInPandasWithState(cart_fold(idle_timeout_ms), OUTPUT_SCHEMA, STATE_SCHEMA,
-                                     "update", timeout))
+    event = F.struct("cart_id", "seq", "kind", "product_id", "name", F.col("price").cast("string").alias("price"), "image", "quantity")
+    carts = (events.select(F.pmod(F.xxhash64("cart_id"), F.lit(blocks)).alias("block"), F.to_json(event).alias("event"))
+             .groupBy("block")
+             .applyInPandasWithState(cart_fold(idle_timeout_ms), "cart string", STATE_SCHEMA, "update", timeout)
+             .select(F.from_json("cart", CART_SCHEMA).alias("cart")).select("cart.*"))
     writer = (carts.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: write_batch(df, out_dir, batch_id)))
     return run_to_end(writer, checkpoint_dir)

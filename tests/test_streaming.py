@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +85,44 @@ def test_a_cart_event_behind_applied_ones_is_reported(spark, small_dir, run_dir)
         cart_stream.run_cart_stream(spark, f"{run_dir}/in/*", f"{run_dir}/out", f"{run_dir}/ck")
     assert [tuple(r) for r in cart_stream.late_events(spark, f"{run_dir}/out").collect()] == [(7, 5)]
     assert [line.name for line in cart_stream.current_carts(spark, f"{run_dir}/out").first().lines] == ["First", "Last"]
+
+
+def test_carts_share_state_rows_and_expire_one_by_one(spark, run_dir):
+    """The carts are made up for the test: 320 of them with one event each take eight rows of state."""
+    events = spark.range(320).select(
+        F.col("id").alias("seq"), F.lit(dt.datetime(2026, 1, 1)).alias("ts"), F.col("id").alias("cart_id"), F.lit("add").alias("kind"), F.lit("p1").alias("product_id"),
+        F.lit("Cup").alias("name"), F.lit("2.50").cast("decimal(18,2)").alias("price"), F.lit("").alias("image"), F.lit(None).cast("int").alias("quantity"))
+    events.coalesce(1).write.parquet(f"{run_dir}/in/part-0")
+    query = cart_stream.run_cart_stream(spark, f"{run_dir}/in/*", f"{run_dir}/out", f"{run_dir}/ck", blocks=8)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 8
+    assert {(r.units, r.subtotal) for r in cart_stream.current_carts(spark, f"{run_dir}/out").collect()} == {(1, Decimal("2.50"))}
+
+    fold, kept = cart_stream.cart_fold(idle_timeout_ms=100), {}
+
+    class State:
+        exists = property(lambda self: bool(kept.get("value")))
+        get = property(lambda self: kept["value"])
+
+        def __init__(self, now, timed_out=False):
+            self.now, self.hasTimedOut = now, timed_out
+
+        def getCurrentProcessingTimeMs(self):
+            return self.now
+
+        def update(self, value):
+            kept["value"] = value
+
+        def setTimeoutDuration(self, ms):
+            kept["wait"] = ms
+
+        def remove(self):
+            kept.clear()
+
+    add = lambda cart, seq: pd.DataFrame({"event": [json.dumps({"cart_id": cart, "seq": seq, "kind": "add", "product_id": "p1", "price": "1.00"})]})
+    list(fold((0,), iter([add(1, 1)]), State(0)))
+    list(fold((0,), iter([add(2, 2)]), State(60)))
+    assert kept["wait"] == 40 and set(json.loads(kept["value"][0])) == {"1", "2"}
+    assert list(fold((0,), iter([]), State(100, True))) == []
+    assert kept["wait"] == 60 and set(json.loads(kept["value"][0])) == {"2"}
+    list(fold((0,), iter([]), State(160, True)))
+    assert not kept
