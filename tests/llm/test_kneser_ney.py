@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 from shopframe.llm import kneser_ney
@@ -85,3 +86,16 @@ def test_perplexity_equals_a_plain_model(spark, documents):
     found = sorted(r.perplexity for r in scores.collect())
     want = sorted(perplexity(t.split()) for t in (trusted | others).values())
     assert all(abs(a / b - 1) < 1e-4 for a, b in zip(found, want, strict=True))
+
+
+def test_model_leaves_no_shuffle_files(spark, documents):
+    env = spark.sparkContext._jvm.org.apache.spark.SparkEnv
+    shuffled = lambda: {name for name in env.get().blockManager().diskBlockManager().getAllBlocks().mkString(" ").split() if name.startswith("shuffle_")}
+    docs = documents({i: text(i) for i in range(20)})
+    before = shuffled()
+    entries, unknown = kneser_ney.train(spark, docs, new_run_dir(spark, "model-test"))
+    kneser_ney.perplexities(spark, docs, entries, unknown, new_run_dir(spark, "score-test"), frequent_entries=20)
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.2)
+    assert not shuffled() - before
